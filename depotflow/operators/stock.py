@@ -392,19 +392,16 @@ def fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield emit()
 
 
-def _fold_input(opening: DataFrame, requests: DataFrame) -> DataFrame:
-    names = [f.name for f in _FOLD_IN.fields]
-    o = opening.select(*[F.col(n).cast(t.dataType) if n in opening.columns else F.lit(None).cast(t.dataType).alias(n)
-                         for n, t in zip(names, _FOLD_IN.fields)])
-    r = requests.select(*[F.col(n).cast(t.dataType) if n in requests.columns else F.lit(None).cast(t.dataType).alias(n)
-                          for n, t in zip(names, _FOLD_IN.fields)])
-    return o.unionByName(r)
+def _shape(df: DataFrame) -> DataFrame:
+    """A frame in the fold's row layout (missing columns as typed nulls)."""
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in _FOLD_IN.fields])
 
 
 def run_fold(opening: DataFrame, requests: DataFrame) -> DataFrame:
     """Shuffle opening stock and requests by product, sort by (product, kind, seq)
     and fold. The result is checkpointed: it feeds outcomes, transfers and stock."""
-    rows = _fold_input(opening.withColumn("step", F.lit(0)), requests.withColumn("step", F.lit(1)))
+    rows = _shape(opening.withColumn("step", F.lit(0))).unionByName(_shape(requests.withColumn("step", F.lit(1))))
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = (rows.repartition(n, "product_id")
               .sortWithinPartitions("product_id", "step", "seq")
@@ -477,3 +474,30 @@ def post_approval_low_stock(stock: DataFrame, products: DataFrame, threshold: in
     return (stock.filter(F.col("quantity") < F.lit(threshold)).join(p, "product_id", "inner")
             .select("product_id", "name", "rdc_location", "quantity")
             .orderBy("quantity", "product_id", "rdc_location"))
+
+
+def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataFrame) -> DataFrame:
+    """Stock per non-null key after every set, upsert and decision event in seq
+    order (transfer requests move no stock). The batch form of the stock stream."""
+    ev = distinct_requests(events)
+    keys = key_rows(inventory)
+    rows_of = keys.select(F.col("id").alias("inventory_id"), F.col("product_id").alias("_p"),
+                          F.col("rdc_location").alias("_l"))
+    sets = (ev.filter(F.col("kind") == "set").join(rows_of, "inventory_id", "inner")
+            .select("seq", "ts", F.lit("set").alias("kind"), F.col("_p").alias("product_id"),
+                    F.col("_l").alias("rdc_location"), "quantity"))
+    ups = (upsert_requests(ev).filter(F.col("reason").isNull())
+           .select("seq", "ts", F.lit("set").alias("kind"), "product_id", "rdc_location", "quantity"))
+    dec = _decisions(transfers, ev).filter("_known").drop("_known")
+    requests = _shape(sets).unionByName(_shape(ups)).unionByName(_shape(dec))
+    products = requests.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
+    opening = keys.join(products, "product_id", "left_semi").select("product_id", "rdc_location", "quantity")
+    folded = run_fold(opening, requests.drop("step"))
+    balances = folded.filter(F.col("rec") == "balance").select(*KEY, F.col("quantity").alias("_q"),
+                                                               F.lit(True).alias("_hit"))
+    held = keys.select(*KEY, "quantity")
+    kept = held.join(balances, KEY, "left").select(
+        *KEY, F.when(F.col("_hit"), F.col("_q")).otherwise(F.col("quantity")).alias("quantity"))
+    new = (balances.join(held.select(*KEY), KEY, "left_anti").filter(F.col("rdc_location").isNotNull())
+           .select(*KEY, F.col("_q").alias("quantity")))
+    return kept.unionByName(new)

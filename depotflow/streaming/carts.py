@@ -19,7 +19,7 @@ from depotflow.session import work_dir
 from depotflow.streaming.common import read_stream, run_available
 
 OUT_SCHEMA = "cart_id long, product_id long, quantity long, version long"
-STATE_SCHEMA = "removed_at long, adds string, version long"
+STATE_SCHEMA = "removed_at long, adds string, version long"  # version counts updates of the line
 
 
 def _decode(adds: str) -> dict[int, int]:
@@ -33,14 +33,14 @@ def _encode(adds: dict[int, int]) -> str:
 
 
 def update_line(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    removed_at, adds, version = -1, {}, -1
+    removed_at, adds, version = -1, {}, 0
     if state.exists:
         removed_at, raw, version = state.get
         adds = _decode(raw)
+    version += 1
     for pdf in batches:
         for seq, action, qty in sorted(zip(pdf["seq"], pdf["action"], pdf["quantity"]), key=lambda t: t[0]):
             seq = int(seq)
-            version = max(version, seq)
             if action == "remove":
                 if seq > removed_at:
                     removed_at = seq

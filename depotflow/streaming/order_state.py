@@ -26,8 +26,9 @@ from depotflow.streaming.common import read_stream, run_available
 
 OUT_SCHEMA = ("rec string, order_id long, status_seq long, status string, pay_seq long, payment_status string, "
               "payment_reference string, reconciled_at string, dispatches long, version long, late_seq long")
+# last_seq is the highest applied seq; version counts the order's state updates.
 STATE_SCHEMA = ("status_seq long, status string, pay_seq long, payment_status string, payment_reference string, "
-                "reconciled_at string, dispatch_seqs string, version long")
+                "reconciled_at string, dispatch_seqs string, last_seq long, version long")
 
 
 def _v(x):
@@ -36,18 +37,20 @@ def _v(x):
 
 def update_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if state.exists:
-        s_seq, status, p_seq, p_status, p_ref, p_rec, raw, version = state.get
+        s_seq, status, p_seq, p_status, p_ref, p_rec, raw, last_seq, version = state.get
         dispatch = set(int(x) for x in raw.split(",") if x)
     else:
-        s_seq, status, p_seq, p_status, p_ref, p_rec, dispatch, version = -1, None, -1, None, None, None, set(), -1
+        s_seq, status, p_seq, p_status, p_ref, p_rec, dispatch, last_seq, version = (
+            -1, None, -1, None, None, None, set(), -1, 0)
+    version += 1
     late = []
     frames = [pdf for pdf in batches]
     events = pd.concat(frames).sort_values("seq") if frames else pd.DataFrame()
     for r in events.itertuples(index=False):
         seq = int(r.seq)
-        if seq <= version:
+        if seq <= last_seq:
             late.append(seq)
-        version = max(version, seq)
+        last_seq = max(last_seq, seq)
         if r.kind == "payment":
             if seq > p_seq:
                 p_seq, p_status, p_ref, p_rec = seq, _v(r.payment_status), _v(r.payment_reference), _v(r.reconciled_at)
@@ -56,7 +59,8 @@ def update_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
             dispatch.add(seq)
         if bool(r.changes_status) and seq > s_seq:
             s_seq, status = seq, _v(r.new_status)
-    state.update((s_seq, status, p_seq, p_status, p_ref, p_rec, ",".join(map(str, sorted(dispatch))), version))
+    state.update((s_seq, status, p_seq, p_status, p_ref, p_rec, ",".join(map(str, sorted(dispatch))), last_seq,
+                  version))
     rows = [("state", key[0], s_seq, status, p_seq, p_status, p_ref, p_rec, len(dispatch), version, None)]
     rows += [("late", key[0], None, None, None, None, None, None, None, version, s) for s in late]
     yield pd.DataFrame(rows, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
@@ -112,3 +116,24 @@ def order_state_stream(spark, root, max_files: int | None = None):
     run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders,
                                      f"{base}/states", f"{base}/checkpoint"))
     return current_orders(spark, f"{base}/states", orders)
+
+
+def order_state_batch(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """The same final state computed in one batch over all events."""
+    from depotflow.functions.requests import distinct_requests, last_by_seq
+
+    ev = prepare_events(distinct_requests(events), orders)
+    status = last_by_seq(ev.filter("changes_status"), ["order_id"], ["new_status"]).select(
+        F.col("order_id").alias("_s_id"), F.col("new_status").alias("_status"))
+    pay_cols = ["payment_status", "payment_reference", "reconciled_at"]
+    pay = last_by_seq(ev.filter(F.col("kind") == "payment"), ["order_id"], pay_cols).select(
+        F.col("order_id").alias("_p_id"), *[F.col(c).alias(f"_{c}") for c in pay_cols])
+    disp = ev.filter(F.col("kind") == "dispatch").groupBy(F.col("order_id").alias("_d_id")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    j = (orders.join(status, orders["id"] == status["_s_id"], "left")
+         .join(pay, orders["id"] == pay["_p_id"], "left")
+         .join(disp, orders["id"] == disp["_d_id"], "left"))
+    return j.select(
+        "id", F.when(F.col("_s_id").isNotNull(), F.col("_status")).otherwise(F.col("status")).alias("status"),
+        *[F.when(F.col("_p_id").isNotNull(), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in pay_cols],
+        F.coalesce("_n", F.lit(0)).cast("bigint").alias("dispatches"))
