@@ -1,83 +1,71 @@
 """Cart contents kept current from the cart event stream.
 
-State per (cart, product) line: the seq of its last remove and the adds after it
-(seq and quantity). Adds and removes commute in this form, so the final contents
-equal the batch ``cart_lines`` however the events are split into triggers, and
-an add whose seq is already held is not counted twice.
+The stream keeps, per (cart, product) line, the seq of its last remove and the
+adds it has seen, as a streaming aggregation whose state lives in the
+checkpoint. Each trigger commits the lines it changed, tagged with the trigger
+id, atomically (see ``common.commit_batch``); a replayed trigger is skipped.
+The current quantity is the sum of distinct adds after the last remove, which
+does not depend on how events are split into triggers, and a copy of an event
+is never counted twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from depotflow.session import work_dir
-from depotflow.streaming.common import read_stream, run_available
+from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
+                                        run_available)
 
-OUT_SCHEMA = "cart_id long, product_id long, quantity long, version long"
-STATE_SCHEMA = "removed_at long, adds string, version long"  # version counts updates of the line
+LINE = ["cart_id", "product_id"]
 
 
-def _decode(adds: str) -> dict[int, int]:
-    if not adds:
-        return {}
-    return {int(s): int(q) for s, q in (pair.split(":") for pair in adds.split(","))}
+def counted(events: DataFrame) -> DataFrame:
+    """Events that take part (the same rule as the batch cart lines)."""
+    return events.filter(F.col("cart_id").isNotNull() & F.col("product_id").isNotNull()
+                         & ((F.col("action") == "remove")
+                            | ((F.col("action") == "add") & (F.col("quantity") >= 1))))
 
 
-def _encode(adds: dict[int, int]) -> str:
-    return ",".join(f"{s}:{q}" for s, q in sorted(adds.items()))
+def line_state(events: DataFrame) -> DataFrame:
+    """Per line: the last remove seq and the adds seen (seq, quantity)."""
+    return (counted(events).groupBy(*LINE)
+            .agg(F.max(F.when(F.col("action") == "remove", F.col("seq"))).alias("removed_at"),
+                 F.collect_list(F.when(F.col("action") == "add", F.struct("seq", "quantity"))).alias("adds")))
 
 
-def update_line(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    removed_at, adds, version = -1, {}, 0
-    if state.exists:
-        removed_at, raw, version = state.get
-        adds = _decode(raw)
-    version += 1
-    for pdf in batches:
-        for seq, action, qty in sorted(zip(pdf["seq"], pdf["action"], pdf["quantity"]), key=lambda t: t[0]):
-            seq = int(seq)
-            if action == "remove":
-                if seq > removed_at:
-                    removed_at = seq
-                    adds = {s: q for s, q in adds.items() if s > seq}
-            elif seq > removed_at:
-                adds[seq] = int(qty)
-    state.update((removed_at, _encode(adds), version))
-    yield pd.DataFrame({"cart_id": [key[0]], "product_id": [key[1]],
-                        "quantity": [sum(adds.values())], "version": [version]})
+def line_quantity() -> F.Column:
+    """Sum of the distinct adds after the last remove."""
+    after = F.filter(F.array_distinct("adds"),
+                     lambda a: F.col("removed_at").isNull() | (a["seq"] > F.col("removed_at")))
+    return F.aggregate(after, F.lit(0).cast("bigint"), lambda acc, a: acc + a["quantity"])
 
 
-def counted(events: DataFrame) -> DataFrame:
-    """Events that take part (the same rule as the batch cart lines)."""
-    return events.filter(F.col("cart_id").isNotNull() & F.col("product_id").isNotNull()
-                         & ((F.col("action") == "remove")
-                            | ((F.col("action") == "add") & (F.col("quantity") >= 1))))
+def start_cart_stream(events: DataFrame, base: str):
+    """The streaming writer: line state in the checkpoint, changed lines committed per trigger."""
+    spark = events.sparkSession
 
+    def commit(changed: DataFrame, batch_id: int) -> None:
+        if not batch_committed(spark, base, batch_id):
+            commit_batch(spark, base, batch_id, {"lines": changed.withColumn("batch", F.lit(batch_id))})
 
-def start_cart_stream(events: DataFrame, sink: str, checkpoint: str):
-    """The streaming writer: state per line, versions appended to ``sink``."""
-    lines = (counted(events).select("seq", "cart_id", "product_id", "action", "quantity")
-             .groupBy("cart_id", "product_id")
-             .applyInPandasWithState(update_line, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-    return (lines.writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint))
+    return (line_state(events).writeStream.outputMode("update").foreachBatch(commit)
+            .option("checkpointLocation", f"{base}/checkpoint"))
 
 
-def current_carts(spark: SparkSession, sink: str) -> DataFrame:
-    """Latest version of every line written so far, lines of at least 1 unit."""
-    versions = spark.read.schema(OUT_SCHEMA).parquet(sink)
-    latest = (versions.groupBy("cart_id", "product_id")
-              .agg(F.max_by("quantity", "version").alias("quantity")))
-    return latest.filter(F.col("quantity") >= 1)
+def current_carts(spark: SparkSession, base: str) -> DataFrame:
+    """Latest committed state of every line, lines of at least 1 unit."""
+    folders = committed_folders(spark, base)
+    if not folders:
+        return spark.createDataFrame([], "cart_id long, product_id long, quantity long")
+    written = spark.read.parquet(*[f"{f}/lines" for f in folders])
+    latest = written.groupBy(*LINE).agg(F.max_by(F.struct("removed_at", "adds"), "batch").alias("s")) \
+        .select(*LINE, "s.removed_at", "s.adds")
+    return latest.select(*LINE, line_quantity().alias("quantity")).filter(F.col("quantity") >= 1)
 
 
 def cart_state_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "cart-stream")
-    run_available(start_cart_stream(read_stream(spark, root, "cart_events", max_files),
-                                    f"{base}/lines", f"{base}/checkpoint"))
-    return current_carts(spark, f"{base}/lines")
+    run_available(start_cart_stream(read_stream(spark, root, "cart_events", max_files), base))
+    return current_carts(spark, base)

@@ -45,3 +45,34 @@ def run_available(writer, timeout: float | None = None) -> None:
             query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def batch_committed(spark: SparkSession, base: str, batch_id: int) -> bool:
+    """Whether a trigger's output was already committed (a replayed trigger is skipped)."""
+    from depotflow.sources.snapshots import MARKER
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/batches/batch={batch_id}/attempt=*/{MARKER}")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(pattern))
+
+
+def commit_batch(spark: SparkSession, base: str, batch_id: int, parts: dict[str, DataFrame]) -> None:
+    """Write a trigger's outputs into a fresh attempt folder and mark it committed
+    last; readers ignore attempts without the marker."""
+    import uuid
+
+    from depotflow.sources.snapshots import write_marker
+    folder = f"{base}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
+    for part, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{part}")
+    write_marker(spark, folder, str(batch_id))
+
+
+def committed_folders(spark: SparkSession, base: str) -> list[str]:
+    """Folders of committed triggers, one per trigger."""
+    from depotflow.sources.snapshots import MARKER
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/batches/batch=*/attempt=*/{MARKER}")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
+    return sorted(str(st.getPath().getParent().toString()) for st in found)

@@ -35,6 +35,9 @@ def _v(x):
     return None if x is None or (not isinstance(x, str) and pd.isna(x)) else x
 
 
+_OUT_COLS = [c.split()[0] for c in OUT_SCHEMA.split(", ")]
+
+
 def update_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if state.exists:
         s_seq, status, p_seq, p_status, p_ref, p_rec, raw, last_seq, version = state.get
@@ -44,26 +47,29 @@ def update_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
             -1, None, -1, None, None, None, set(), -1, 0)
     version += 1
     late = []
-    frames = [pdf for pdf in batches]
-    events = pd.concat(frames).sort_values("seq") if frames else pd.DataFrame()
-    for r in events.itertuples(index=False):
-        seq = int(r.seq)
+    events = []
+    for pdf in batches:
+        events.extend(zip(pdf["seq"].tolist(), pdf["kind"].tolist(), pdf["changes_status"].tolist(),
+                          pdf["new_status"].tolist(), pdf["payment_status"].tolist(),
+                          pdf["payment_reference"].tolist(), pdf["reconciled_at"].tolist()))
+    events.sort(key=lambda e: e[0])
+    for seq, kind, changes, new_status, pay_status, pay_ref, pay_rec in events:
         if seq <= last_seq:
             late.append(seq)
         last_seq = max(last_seq, seq)
-        if r.kind == "payment":
+        if kind == "payment":
             if seq > p_seq:
-                p_seq, p_status, p_ref, p_rec = seq, _v(r.payment_status), _v(r.payment_reference), _v(r.reconciled_at)
+                p_seq, p_status, p_ref, p_rec = seq, _v(pay_status), _v(pay_ref), _v(pay_rec)
             continue
-        if r.kind == "dispatch":
+        if kind == "dispatch":
             dispatch.add(seq)
-        if bool(r.changes_status) and seq > s_seq:
-            s_seq, status = seq, _v(r.new_status)
+        if changes and seq > s_seq:
+            s_seq, status = seq, _v(new_status)
     state.update((s_seq, status, p_seq, p_status, p_ref, p_rec, ",".join(map(str, sorted(dispatch))), last_seq,
                   version))
     rows = [("state", key[0], s_seq, status, p_seq, p_status, p_ref, p_rec, len(dispatch), version, None)]
     rows += [("late", key[0], None, None, None, None, None, None, None, version, s) for s in late]
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
+    yield pd.DataFrame.from_records(rows, columns=_OUT_COLS)
 
 
 def prepare_events(events: DataFrame, orders: DataFrame) -> DataFrame:

@@ -51,10 +51,10 @@ def rows(df):
 
 
 def test_cart_stream_equals_batch(spark, sf001, scratch):
-    sink, ck = f"{scratch}/lines", f"{scratch}/ck"
-    _run_in_two_steps(spark, sf001, "cart_events", scratch, lambda s: carts.start_cart_stream(s, sink, ck))
+    base = f"{scratch}/carts"
+    _run_in_two_steps(spark, sf001, "cart_events", scratch, lambda s: carts.start_cart_stream(s, base))
     want = order_ops.cart_lines(read_table(spark, sf001, "cart_events"))
-    assert rows(carts.current_carts(spark, sink)) == rows(want.select("cart_id", "product_id", "quantity"))
+    assert rows(carts.current_carts(spark, base)) == rows(want.select("cart_id", "product_id", "quantity"))
 
 
 def test_order_state_stream_equals_batch(spark, sf001, scratch):
