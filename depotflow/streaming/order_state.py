@@ -1,75 +1,32 @@
 """Each order's current status and payment as events arrive on a stream.
 
 Events are joined to the stored orders (a stream-static join on the order id, so
-unknown orders drop out and each event carries the stored delivery code). State
-per order keeps the highest-seq accepted status change (a Delivered request
-needs the stored code; a dispatch sets In Transit), the highest-seq payment and
-the set of dispatch seqs. In this form events commute, so the final state equals
-applying all events at once in seq order however they are split into triggers,
-and a seq seen again is not counted twice. Events at or below an order's last
-applied seq are also reported as late.
+unknown orders drop out and each event carries the stored delivery code). Per
+order the state is the highest-seq accepted status change (a Delivered request
+needs the stored code; a dispatch sets In Transit), the highest-seq payment, the
+set of dispatch seqs and the last applied seq. In this form events commute, so
+the final state equals applying all events at once in seq order however they
+are split into triggers, and a seq seen again is not counted twice.
+
+Each trigger summarises its events per order with Spark aggregates, merges them
+with the committed state of the orders it touches, reports events at or below
+an order's last applied seq as late, and commits the merged states and the late
+events atomically (``common.commit_batch``); a replayed trigger is skipped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from depotflow.functions.columns import blank_to_null, iso_utc_millis
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
-from depotflow.streaming.common import read_stream, run_available
-
-OUT_SCHEMA = ("rec string, order_id long, status_seq long, status string, pay_seq long, payment_status string, "
-              "payment_reference string, reconciled_at string, dispatches long, version long, late_seq long")
-# last_seq is the highest applied seq; version counts the order's state updates.
-STATE_SCHEMA = ("status_seq long, status string, pay_seq long, payment_status string, payment_reference string, "
-                "reconciled_at string, dispatch_seqs string, last_seq long, version long")
-
+from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
+                                        run_available)
 
-def _v(x):
-    return None if x is None or (not isinstance(x, str) and pd.isna(x)) else x
-
-
-_OUT_COLS = [c.split()[0] for c in OUT_SCHEMA.split(", ")]
-
-
-def update_order(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        s_seq, status, p_seq, p_status, p_ref, p_rec, raw, last_seq, version = state.get
-        dispatch = set(int(x) for x in raw.split(",") if x)
-    else:
-        s_seq, status, p_seq, p_status, p_ref, p_rec, dispatch, last_seq, version = (
-            -1, None, -1, None, None, None, set(), -1, 0)
-    version += 1
-    late = []
-    events = []
-    for pdf in batches:
-        events.extend(zip(pdf["seq"].tolist(), pdf["kind"].tolist(), pdf["changes_status"].tolist(),
-                          pdf["new_status"].tolist(), pdf["payment_status"].tolist(),
-                          pdf["payment_reference"].tolist(), pdf["reconciled_at"].tolist()))
-    events.sort(key=lambda e: e[0])
-    for seq, kind, changes, new_status, pay_status, pay_ref, pay_rec in events:
-        if seq <= last_seq:
-            late.append(seq)
-        last_seq = max(last_seq, seq)
-        if kind == "payment":
-            if seq > p_seq:
-                p_seq, p_status, p_ref, p_rec = seq, _v(pay_status), _v(pay_ref), _v(pay_rec)
-            continue
-        if kind == "dispatch":
-            dispatch.add(seq)
-        if changes and seq > s_seq:
-            s_seq, status = seq, _v(new_status)
-    state.update((s_seq, status, p_seq, p_status, p_ref, p_rec, ",".join(map(str, sorted(dispatch))), last_seq,
-                  version))
-    rows = [("state", key[0], s_seq, status, p_seq, p_status, p_ref, p_rec, len(dispatch), version, None)]
-    rows += [("late", key[0], None, None, None, None, None, None, None, version, s) for s in late]
-    yield pd.DataFrame.from_records(rows, columns=_OUT_COLS)
+STATE = ["status_seq", "status", "pay_seq", "payment_status", "payment_reference", "reconciled_at",
+         "dispatch_seqs", "last_seq"]
 
 
 def prepare_events(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -88,40 +45,110 @@ def prepare_events(events: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(blank_to_null("reconciled_at"), iso_utc_millis("ts")).alias("reconciled_at"))
 
 
-def start_order_stream(events: DataFrame, orders: DataFrame, sink: str, checkpoint: str):
-    states = (prepare_events(events, orders).groupBy("order_id")
-              .applyInPandasWithState(update_order, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
-    return (states.writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", checkpoint))
+def summarize(events: DataFrame) -> DataFrame:
+    """One state row per order from a set of prepared events."""
+    changes = F.when(F.col("changes_status"), F.col("seq"))
+    paying = F.when(F.col("kind") == "payment", F.col("seq"))
+    return (events.groupBy("order_id")
+            .agg(F.max(changes).alias("status_seq"), F.max_by("new_status", changes).alias("status"),
+                 F.max(paying).alias("pay_seq"),
+                 F.max_by(F.struct("payment_status", "payment_reference", "reconciled_at"), paying).alias("_pay"),
+                 F.array_sort(F.collect_set(F.when(F.col("kind") == "dispatch", F.col("seq")))).alias("dispatch_seqs"),
+                 F.max("seq").alias("last_seq"))
+            .select("order_id", "status_seq", "status", "pay_seq", "_pay.*", "dispatch_seqs", "last_seq"))
+
 
+def merge_states(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """Combine two state rows per order: the higher seq wins each field."""
+    p = prior.select("order_id", *[F.col(c).alias(f"p_{c}") for c in STATE])
+    c = current.select("order_id", *[F.col(c).alias(f"c_{c}") for c in STATE])
+    j = p.join(c, "order_id", "full")
 
-def late_events(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(OUT_SCHEMA).parquet(sink).filter(F.col("rec") == "late") \
-        .select("order_id", F.col("late_seq").alias("seq")).distinct()
+    def newer(seq):
+        return F.coalesce(F.col(f"c_{seq}"), F.lit(-1)) > F.coalesce(F.col(f"p_{seq}"), F.lit(-1))
 
+    def pick(seq, col):
+        return F.when(newer(seq), F.col(f"c_{col}")).otherwise(F.col(f"p_{col}")).alias(col)
 
-def current_orders(spark: SparkSession, sink: str, orders: DataFrame) -> DataFrame:
-    """Stored orders overlaid with the latest state written by the stream."""
-    written = spark.read.schema(OUT_SCHEMA).parquet(sink).filter(F.col("rec") == "state")
-    fields = ["status_seq", "status", "pay_seq", "payment_status", "payment_reference", "reconciled_at", "dispatches"]
-    latest = written.groupBy("order_id").agg(F.max_by(F.struct(*fields), "version").alias("s"))
-    j = orders.join(latest, orders["id"] == latest["order_id"], "left")
-    paid = F.col("s.pay_seq") >= 0
+    return j.select(
+        "order_id", F.greatest("p_status_seq", "c_status_seq").alias("status_seq"), pick("status_seq", "status"),
+        F.greatest("p_pay_seq", "c_pay_seq").alias("pay_seq"), pick("pay_seq", "payment_status"),
+        pick("pay_seq", "payment_reference"), pick("pay_seq", "reconciled_at"),
+        F.array_sort(F.array_union(F.coalesce("p_dispatch_seqs", F.array().cast("array<bigint>")),
+                                   F.coalesce("c_dispatch_seqs", F.array().cast("array<bigint>")))).alias("dispatch_seqs"),
+        F.greatest("p_last_seq", "c_last_seq").alias("last_seq"))
+
+
+def committed_states(spark: SparkSession, base: str, orders: DataFrame | None = None) -> DataFrame | None:
+    """Latest committed state per order (optionally only the given order ids)."""
+    folders = committed_folders(spark, base)
+    if not folders:
+        return None
+    written = spark.read.parquet(*[f"{f}/states" for f in folders])
+    if orders is not None:
+        written = written.join(orders, "order_id", "left_semi")
+    return (written.groupBy("order_id").agg(F.max_by(F.struct(*STATE), "batch").alias("s"))
+            .select("order_id", "s.*"))
+
+
+def apply_trigger(spark: SparkSession, base: str, events: DataFrame, batch_id: int) -> None:
+    """Merge one trigger's prepared events into the committed state."""
+    if batch_committed(spark, base, batch_id):
+        return
+    current = summarize(events)
+    touched = current.select("order_id")
+    prior = committed_states(spark, base, touched)
+    copies = (events.groupBy("order_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select("order_id", "seq"))
+    if prior is None:
+        merged = merge_states(current.limit(0), current)
+        late = copies
+    else:
+        merged = merge_states(prior, current)
+        seen = events.join(prior.select("order_id", F.col("last_seq").alias("_done")), "order_id") \
+            .filter(F.col("seq") <= F.col("_done")).select("order_id", "seq")
+        late = seen.unionByName(copies).distinct()
+    commit_batch(spark, base, batch_id, {"states": merged.withColumn("batch", F.lit(batch_id)), "late": late})
+
+
+def start_order_stream(events: DataFrame, orders: DataFrame, base: str):
+    spark = events.sparkSession
+    prepared = prepare_events(events, orders)
+    return (prepared.writeStream.foreachBatch(lambda df, bid: apply_trigger(spark, base, df, bid))
+            .option("checkpointLocation", f"{base}/checkpoint"))
+
+
+def late_events(spark: SparkSession, base: str) -> DataFrame:
+    folders = committed_folders(spark, base)
+    return spark.read.parquet(*[f"{f}/late" for f in folders]).distinct()
+
+
+def current_orders(spark: SparkSession, base: str, orders: DataFrame) -> DataFrame:
+    """Stored orders overlaid with the latest committed state."""
+    state = committed_states(spark, base)
+    if state is None:
+        state = spark.createDataFrame([], "order_id long").select(
+            "order_id", *[F.lit(None).alias(c) for c in STATE])
+    j = orders.join(state.withColumnRenamed("status", "_status")
+                    .withColumnRenamed("payment_status", "_payment_status")
+                    .withColumnRenamed("payment_reference", "_payment_reference")
+                    .withColumnRenamed("reconciled_at", "_reconciled_at"),
+                    orders["id"] == state["order_id"], "left")
+    paid = F.coalesce(F.col("pay_seq"), F.lit(-1)) >= 0
     return j.select(
         "id",
-        F.when(F.col("s.status_seq") >= 0, F.col("s.status")).otherwise(F.col("status")).alias("status"),
-        F.when(paid, F.col("s.payment_status")).otherwise(F.col("payment_status")).alias("payment_status"),
-        F.when(paid, F.col("s.payment_reference")).otherwise(F.col("payment_reference")).alias("payment_reference"),
-        F.when(paid, F.col("s.reconciled_at")).otherwise(F.col("reconciled_at")).alias("reconciled_at"),
-        F.coalesce(F.col("s.dispatches"), F.lit(0)).cast("bigint").alias("dispatches"))
+        F.when(F.coalesce(F.col("status_seq"), F.lit(-1)) >= 0, F.col("_status")).otherwise(F.col("status"))
+        .alias("status"),
+        *[F.when(paid, F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
+          for c in ("payment_status", "payment_reference", "reconciled_at")],
+        F.coalesce(F.size("dispatch_seqs"), F.lit(0)).cast("bigint").alias("dispatches"))
 
 
 def order_state_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "order-stream")
     orders = read_table(spark, root, "shop_orders")
-    run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders,
-                                     f"{base}/states", f"{base}/checkpoint"))
-    return current_orders(spark, f"{base}/states", orders)
+    run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders, base))
+    return current_orders(spark, base, orders)
 
 
 def order_state_batch(orders: DataFrame, events: DataFrame) -> DataFrame:

@@ -59,11 +59,13 @@ def test_cart_stream_equals_batch(spark, sf001, scratch):
 
 def test_order_state_stream_equals_batch(spark, sf001, scratch):
     orders = read_table(spark, sf001, "shop_orders")
-    sink, ck = f"{scratch}/states", f"{scratch}/ck"
+    base = f"{scratch}/orders"
     _run_in_two_steps(spark, sf001, "order_events", scratch,
-                      lambda s: order_state.start_order_stream(s, orders, sink, ck))
+                      lambda s: order_state.start_order_stream(s, orders, base))
     want = order_state.order_state_batch(orders, read_table(spark, sf001, "order_events"))
-    assert rows(order_state.current_orders(spark, sink, orders)) == rows(want)
+    assert rows(order_state.current_orders(spark, base, orders)) == rows(want)
+    # Every request table delivers some rows twice; the copies are reported late.
+    assert order_state.late_events(spark, base).count() > 0
 
 
 def test_order_state_batch_agrees_with_single_rules(spark, sf001):
