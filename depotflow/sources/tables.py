@@ -41,7 +41,13 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
     """Read one raw table with its declared schema (column pruning and filter
-    pushdown still apply to whatever the caller selects)."""
+    pushdown still apply to whatever the caller selects).
+
+    Stored times are UTC, and calendar dates and labels are UTC dates, so the
+    session time zone is set to UTC when it is anything else.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     declared = TABLES[name]
     path = table_path(root, name)
     if strict:
