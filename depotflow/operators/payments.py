@@ -105,3 +105,20 @@ SELECT id,
        CASE WHEN total_amount IS NOT NULL THEN 'Rs ' || format('{:,.2f}', total_amount) END AS card_text
 FROM shop_orders
 """
+
+
+# Reading the stored time texts: ISO with a final 'Z', 'yyyy-MM-dd HH:mm:ss', or a bare date.
+TIME_TEXT_SQL = """CASE
+  WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z$')
+    THEN try_strptime({c}, ['%Y-%m-%dT%H:%M:%S.%fZ', '%Y-%m-%dT%H:%M:%SZ'])
+  WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$')
+    THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime({c}, '%Y-%m-%d') END"""
+
+RECONCILED_PAYMENTS_SQL = f"""
+SELECT o.id, o.total_amount, o.payment_method, o.payment_status, o.payment_reference,
+       {TIME_TEXT_SQL.format(c="o.reconciled_at")} AS reconciled_at, u.username AS customer_name
+FROM shop_orders o JOIN app_users u ON o.customer_id = u.id
+WHERE o.payment_status = 'Paid'
+ORDER BY 6 DESC NULLS LAST, o.id
+"""

@@ -312,3 +312,22 @@ def insert_missing(target: DataFrame, batch: DataFrame, key: str = "name", sourc
     by a batch row with a lower ``source`` id."""
     fresh = batch.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
     return first_by(fresh, [key], source)
+
+
+DATA_QUALITY_REPORT_SQL = f"""
+WITH orphans AS ({FIND_ORPHANS_SQL}),
+names(check_name) AS (VALUES {", ".join(f"('orphan:{c}')" for c in ORPHAN_CHECKS)}),
+o AS (SELECT 'orphan:' || "table" || '.' || "column" AS check_name, count(*) AS n FROM orphans GROUP BY 1)
+SELECT 'product_name' AS "check", count(*) AS groups, CAST(coalesce(sum(rows), 0) AS BIGINT) AS rows
+  FROM ({DUPLICATE_KEYS_SQL})
+UNION ALL SELECT 'similar_product_name', count(*), CAST(coalesce(sum(rows), 0) AS BIGINT)
+  FROM ({SIMILAR_PRODUCT_NAMES_SQL})
+UNION ALL SELECT 'inventory_key', count(*), CAST(coalesce(sum(rows), 0) AS BIGINT)
+  FROM ({DUPLICATE_QUANTITIES_SQL})
+UNION ALL SELECT 'order_item_key', count(*), CAST(coalesce(sum(n), 0) AS BIGINT)
+  FROM (SELECT count(*) AS n FROM order_items GROUP BY order_id, product_id HAVING count(*) > 1)
+UNION ALL SELECT 'username', count(*), CAST(coalesce(sum(users), 0) AS BIGINT)
+  FROM ({DUPLICATE_USERNAMES_SQL})
+UNION ALL SELECT names.check_name, coalesce(o.n, 0), coalesce(o.n, 0)
+  FROM names LEFT JOIN o ON o.check_name = names.check_name
+"""

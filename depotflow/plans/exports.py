@@ -71,3 +71,17 @@ def sales_csv_export(spark, root):
 def inventory_csv_export(spark, root):
     """The rows of the stock export, with inventory_id to identify them."""
     return inventory_rows(read_table(spark, root, "inventory"), read_table(spark, root, "products"))
+
+
+SALES_CSV_EXPORT_SQL = """
+SELECT o.id AS OrderID, u.username AS Customer, o.total_amount AS Amount, o.status AS Status,
+       o.payment_method AS PaymentMethod, date_trunc('second', o.created_at) AS Date
+FROM shop_orders o JOIN app_users u ON o.customer_id = u.id
+ORDER BY 6 DESC, 1 DESC
+"""
+
+INVENTORY_CSV_EXPORT_SQL = """
+SELECT i.id AS inventory_id, p.name AS Product, i.quantity AS Quantity, i.rdc_location AS Location
+FROM inventory i JOIN products p ON i.product_id = p.id
+ORDER BY Location ASC NULLS FIRST, Product ASC NULLS FIRST, inventory_id
+"""

@@ -380,3 +380,13 @@ def data_quality_report(spark, root):
 def load_raw_tables(spark, root):
     counts, _ = _load_raw_tables(spark, root)
     return counts
+
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+SELECT id, {payments.TIME_TEXT_SQL.format(c="reconciled_at")} AS reconciled_ts,
+       CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS created_date,
+       strftime(created_at AT TIME ZONE 'UTC', '%Y%m%d') AS day_code,
+       CAST(day(created_at AT TIME ZONE 'UTC') AS VARCHAR) || '/' ||
+       CAST(month(created_at AT TIME ZONE 'UTC') AS VARCHAR) AS label
+FROM shop_orders
+"""

@@ -80,3 +80,7 @@ def publish_typed_copies(frames: dict, out_root: str) -> None:
     """Write typed Parquet copies of the tables read by ``load_raw_tables``."""
     for n, df in frames.items():
         df.write.mode("errorifexists").parquet(table_path(out_root, n))
+
+
+LOAD_RAW_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", count(*) AS rows FROM {name}" for name in RAW_TABLES)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.operators.orders import CART_LINES_SQL
 from depotflow.session import work_dir
 from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
                                         run_available)
@@ -69,3 +70,7 @@ def cart_state_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "cart-stream")
     run_available(start_cart_stream(read_stream(spark, root, "cart_events", max_files), base))
     return current_carts(spark, base)
+
+
+# The stream's final contents equal the batch cart lines.
+CART_STATE_SQL = CART_LINES_SQL

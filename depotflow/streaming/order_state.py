@@ -170,3 +170,27 @@ def order_state_batch(orders: DataFrame, events: DataFrame) -> DataFrame:
         "id", F.when(F.col("_s_id").isNotNull(), F.col("_status")).otherwise(F.col("status")).alias("status"),
         *[F.when(F.col("_p_id").isNotNull(), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in pay_cols],
         F.coalesce("_n", F.lit(0)).cast("bigint").alias("dispatches"))
+
+
+ORDER_STATE_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM order_events
+           WHERE kind IN ('status', 'payment', 'dispatch') AND order_id IS NOT NULL),
+k AS (SELECT e.*, o.delivery_code AS stored_code FROM e JOIN shop_orders o ON o.id = e.order_id),
+s AS (SELECT order_id, arg_max_null(CASE WHEN kind = 'dispatch' THEN 'In Transit' ELSE status END, seq) AS status
+      FROM k WHERE kind = 'dispatch' OR (kind = 'status' AND (status IS DISTINCT FROM 'Delivered'
+                                          OR (code IS NOT NULL AND code = stored_code)))
+      GROUP BY order_id),
+p AS (SELECT order_id, arg_max_null(payment_status, seq) AS ps,
+             arg_max_null(nullif(payment_reference, ''), seq) AS pr,
+             arg_max_null(coalesce(nullif(reconciled_at, ''),
+                                   strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%g') || 'Z'), seq) AS ra
+      FROM k WHERE kind = 'payment' GROUP BY order_id),
+d AS (SELECT order_id, count(*) AS n FROM k WHERE kind = 'dispatch' GROUP BY order_id)
+SELECT o.id, CASE WHEN s.order_id IS NOT NULL THEN s.status ELSE o.status END AS status,
+       CASE WHEN p.order_id IS NOT NULL THEN p.ps ELSE o.payment_status END AS payment_status,
+       CASE WHEN p.order_id IS NOT NULL THEN p.pr ELSE o.payment_reference END AS payment_reference,
+       CASE WHEN p.order_id IS NOT NULL THEN p.ra ELSE o.reconciled_at END AS reconciled_at,
+       coalesce(d.n, 0) AS dispatches
+FROM shop_orders o LEFT JOIN s ON s.order_id = o.id LEFT JOIN p ON p.order_id = o.id
+LEFT JOIN d ON d.order_id = o.id
+"""
