@@ -53,9 +53,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; on a cluster it must name a shared folder")
     root = tempfile.mkdtemp(prefix="depotflow-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.conf.get(CHECKPOINT_CONF).rstrip("/")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else root
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
