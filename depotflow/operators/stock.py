@@ -501,3 +501,11 @@ def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataF
     new = (balances.join(held.select(*KEY), KEY, "left_anti").filter(F.col("rdc_location").isNotNull())
            .select(*KEY, F.col("_q").alias("quantity")))
     return kept.unionByName(new)
+
+
+def snapshot_inventory(inventory: DataFrame, path: str) -> bool:
+    """Save the deduplicated inventory (lowest id per key, nulls grouped) as a new
+    table at ``path`` unless it exists; returns whether it wrote."""
+    from depotflow.operators.quality import dedup_inventory
+    from depotflow.sources.snapshots import write_if_absent
+    return write_if_absent(dedup_inventory(inventory), path)

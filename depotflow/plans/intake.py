@@ -146,6 +146,16 @@ def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10,
     raise ValueError("could not draw unclashing delivery codes")
 
 
+def explode_order_items(placed: DataFrame) -> DataFrame:
+    """One line per (order, product) from the nested items of placed orders
+    (columns ``order_id`` and ``items``): quantities summed, the first line's
+    price, and ``_pos`` the first line's position for numbering."""
+    lines = placed.select("order_id", F.posexplode("items").alias("pos", "item"))
+    return (lines.groupBy("order_id", F.col("item.product_id").alias("product_id"))
+            .agg(F.min("pos").alias("_pos"), F.sum("item.quantity").cast("bigint").alias("quantity"),
+                 F.min_by("item.price", "pos").alias("price")))
+
+
 class Intake:
     """Everything one intake run produces."""
 
@@ -218,10 +228,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
                           F.lit(None).cast("string").alias("payment_reference"),
                           F.lit(None).cast("string").alias("reconciled_at")))
 
-    lines = placed.select(F.col("_order_id").alias("order_id"), F.posexplode("items").alias("pos", "item"))
-    merged = (lines.groupBy("order_id", F.col("item.product_id").alias("product_id"))
-              .agg(F.min("pos").alias("_pos"), F.sum("item.quantity").cast("bigint").alias("quantity"),
-                   F.min_by("item.price", "pos").alias("price")))
+    merged = explode_order_items(placed.select(F.col("_order_id").alias("order_id"), "items"))
     iid_base = last(items, "items")
     merged = with_last_id(merged, items, alias="_last_item")
     new_items = assign_ids(merged, [F.col("order_id").asc(), F.col("_pos").asc()],

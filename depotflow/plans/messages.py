@@ -29,6 +29,15 @@ SUBJECT_PREFIX = "Order Confirmation - #"
 MISSING = "Not provided"
 
 
+def confirmation_recipients(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Order id and recipient email for orders whose customer exists with a
+    non-empty email; other orders get no message."""
+    recipients = users.filter(blank_to_null("email").isNotNull()).select(F.col("id").alias("_cid"),
+                                                                         F.col("email").alias("recipient"))
+    return (orders.join(recipients, orders["customer_id"] == recipients["_cid"], "inner")
+            .select(F.col("id").alias("order_id"), "recipient"))
+
+
 def render_confirmations(orders: DataFrame, items: DataFrame, users: DataFrame) -> DataFrame:
     """One message per order whose customer has a non-empty email: recipient,
     subject and body listing code, address, contact, lines (by item id) and total.

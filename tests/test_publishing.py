@@ -42,3 +42,36 @@ def test_confirmation_log_blocks(spark, sf001, scratch):
     text = "\n".join(r.value for r in spark.read.text(f"{scratch}/log").collect())
     assert text.count("EMAIL TARGET: ") == 2 * msgs.count()
     assert text.count("SUBJECT: Order Confirmation - #") == 2 * msgs.count()
+
+
+def test_bulk_change_snapshots(spark, sf001, scratch):
+    from depotflow.plans import publish
+    from depotflow.sources.tables import read_table as rt
+    folder = publish.publish_transfer_decisions(spark, sf001, f"{scratch}/transfers")
+    assert is_published(spark, folder)
+    inv = spark.read.parquet(f"{folder}/inventory")
+    before = rt(spark, sf001, "inventory")
+    assert inv.select("id").distinct().count() == inv.count() >= before.count()
+    assert spark.read.parquet(f"{folder}/transfers").count() == rt(spark, sf001, "transfers").count()
+
+    folder = publish.publish_order_dispatch(spark, sf001, f"{scratch}/dispatch")
+    deliveries = spark.read.parquet(f"{folder}/deliveries")
+    assert deliveries.select("id").distinct().count() == deliveries.count()
+    dispatched = spark.read.parquet(f"{folder}/dispatched").select("order_id").distinct()
+    orders = spark.read.parquet(f"{folder}/shop_orders")
+    assert orders.join(dispatched, orders["id"] == dispatched["order_id"]) \
+        .filter(F.col("status") != "In Transit").count() == 0
+
+    for job in (publish.publish_order_status_updates, publish.publish_payment_reconciliation,
+                publish.publish_stock_changes, publish.publish_transfer_requests, publish.publish_user_changes):
+        assert is_published(spark, job(spark, sf001, f"{scratch}/{job.__name__}"))
+
+
+def test_order_totals_and_recipients(spark, sf001):
+    from depotflow.operators.orders import order_invoices, order_totals
+    o, i, u = (read_table(spark, sf001, n) for n in ("shop_orders", "order_items", "app_users"))
+    totals = {r.order_id: r.total for r in order_totals(i, "order_id").collect()}
+    inv = {r.order_id: r.items_total for r in order_invoices(o, i).collect()}
+    assert all(totals[k] == v for k, v in inv.items())
+    recipients = messages.confirmation_recipients(o, u)
+    assert recipients.count() == messages.render_confirmations(o, i, u).count()
