@@ -310,6 +310,9 @@ class StockBook:
         self.touched: set = set()
         self.created: set = set()
         self.status: dict = {}
+        # Approvals into a null location each create a row that no later lookup
+        # can find (null never equals a location); their quantities are kept here.
+        self.unkeyed: list = []
 
     def open(self, loc, qty):
         self.bal[loc] = qty
@@ -327,17 +330,20 @@ class StockBook:
             bal = self.bal
             if status != "Pending":
                 return "already_processed", None
-            if src not in bal or bal[src] is None or qty is None or bal[src] < qty:
+            if src is None or src not in bal or bal[src] is None or qty is None or bal[src] < qty:
                 return "insufficient_stock", None
             bal[src] = bal[src] - qty
             self.touched.add(src)
-            if dst in bal:
+            if dst is None:
+                self.unkeyed.append(qty)
+            elif dst in bal:
                 if bal[dst] is not None:
                     bal[dst] = bal[dst] + qty
             else:
                 bal[dst] = qty
                 self.created.add(dst)
-            self.touched.add(dst)
+            if dst is not None:
+                self.touched.add(dst)
             self.status[tid] = "Approved"
             return "approved", "Approved"
         self.status[tid] = decision
@@ -360,6 +366,8 @@ def fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         book, p = current["book"], current["product"]
         for loc in book.touched:
             out.append(("balance", None, None, None, None, None, p, loc, book.bal[loc], loc in book.created))
+        for qty in book.unkeyed:
+            out.append(("balance", None, None, None, None, None, p, None, qty, True))
 
     def emit():
         frame = pd.DataFrame(out, columns=cols)

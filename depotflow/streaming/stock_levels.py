@@ -91,6 +91,7 @@ def update_product(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     for loc in book.touched:
         rows.append(("balance", key[0], loc, book.bal[loc], loc in book.created, version, None))
     book.touched = set()
+    book.unkeyed = []
     state.update((_dump(book), version))
     yield pd.DataFrame(rows, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
 

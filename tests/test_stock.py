@@ -93,7 +93,9 @@ def _plain_loop(inventory, transfers, events):
             out[e.seq] = "insufficient_stock"
         else:
             bal[src] -= t.quantity
-            if dst in bal:
+            if t.to_rdc is None:
+                pass
+            elif dst in bal:
                 if bal[dst] is not None:
                     bal[dst] += t.quantity
             else:
@@ -142,3 +144,14 @@ def test_upsert_last_wins(spark):
     assert row.quantity == 0 and row.created is False
     after = {r.id: r.quantity for r in stock.apply_upserts(inv, ev).collect()}
     assert after == {1: 0}
+
+
+def test_null_locations_never_match(spark):
+    inv = _inventory(spark, [(1, 7, "A", 10)])
+    tr = _transfers(spark, [(1, 7, 4, "A", None, "Pending"), (2, 7, 1, None, "A", "Pending")])
+    ev = _decisions(spark, [(1, 1, "Approved"), (2, 2, "Approved")])
+    run = stock.transfer_decisions(tr, inv, ev)
+    assert {r.seq: r.outcome for r in run.outcomes.collect()} == {1: "approved", 2: "insufficient_stock"}
+    assert {r.rdc_location: r.quantity for r in run.stock.collect()} == {"A": 6}
+    rows = sorted((r.id, r.rdc_location, r.quantity) for r in run.inventory.collect())
+    assert rows == [(1, "A", 6), (2, None, 4)]
