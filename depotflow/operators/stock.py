@@ -517,3 +517,74 @@ def snapshot_inventory(inventory: DataFrame, path: str) -> bool:
     from depotflow.operators.quality import dedup_inventory
     from depotflow.sources.snapshots import write_if_absent
     return write_if_absent(dedup_inventory(inventory), path)
+
+
+# Reference SQL for the approval fold: a recursive query that advances every
+# product by one decision per step, carrying a map of key balances, a map of
+# transfer statuses and the list of keys that approvals created.
+_FOLD_SQL = """
+WITH RECURSIVE
+dec AS (SELECT DISTINCT ON (seq) seq, transfer_id, status AS dec_status FROM stock_events WHERE kind = 'decision'),
+steps AS (SELECT d.seq, d.transfer_id, d.dec_status, t.product_id, t.quantity AS q, t.from_rdc, t.to_rdc,
+                 t.status AS t0, row_number() OVER (PARTITION BY t.product_id ORDER BY d.seq) AS k
+          FROM dec d JOIN transfers t ON t.id = d.transfer_id),
+keys AS (SELECT product_id, rdc_location, arg_min_null(quantity, id) AS quantity FROM inventory
+         WHERE product_id IS NOT NULL AND rdc_location IS NOT NULL GROUP BY 1, 2),
+opening AS (SELECT p.product_id,
+                   CAST(coalesce(map_from_entries(list({'k': k.rdc_location, 'v': k.quantity})
+                                                  FILTER (WHERE k.rdc_location IS NOT NULL)), MAP {})
+                        AS MAP(VARCHAR, BIGINT)) AS bal
+            FROM (SELECT DISTINCT product_id FROM steps) p LEFT JOIN keys k ON k.product_id = p.product_id
+            GROUP BY p.product_id),
+r AS (
+  SELECT product_id, CAST(0 AS BIGINT) AS k, bal, CAST(MAP {} AS MAP(BIGINT, VARCHAR)) AS st,
+         CAST([] AS VARCHAR[]) AS made, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS transfer_id,
+         CAST(NULL AS VARCHAR) AS outcome
+  FROM opening
+  UNION ALL
+  SELECT s.product_id, s.k,
+         CASE WHEN x.outcome <> 'approved' OR s.from_rdc = s.to_rdc THEN r.bal
+              ELSE map_concat(r.bal, MAP {s.from_rdc: r.bal[s.from_rdc] - s.q},
+                              CASE WHEN s.to_rdc IS NULL THEN CAST(MAP {} AS MAP(VARCHAR, BIGINT))
+                                   WHEN map_contains(r.bal, s.to_rdc) AND r.bal[s.to_rdc] IS NULL
+                                     THEN CAST(MAP {} AS MAP(VARCHAR, BIGINT))
+                                   WHEN map_contains(r.bal, s.to_rdc) THEN MAP {s.to_rdc: r.bal[s.to_rdc] + s.q}
+                                   ELSE MAP {s.to_rdc: s.q} END) END,
+         CASE WHEN x.outcome = 'approved' THEN map_concat(r.st, MAP {s.transfer_id: 'Approved'})
+              WHEN x.outcome = 'set' THEN map_concat(r.st, MAP {s.transfer_id: s.dec_status})
+              ELSE r.st END,
+         CASE WHEN x.outcome = 'approved' AND s.to_rdc IS NOT NULL AND NOT map_contains(r.bal, s.to_rdc)
+              THEN list_append(r.made, s.to_rdc) ELSE r.made END,
+         s.seq, s.transfer_id, x.outcome
+  FROM r JOIN steps s ON s.product_id IS NOT DISTINCT FROM r.product_id AND s.k = r.k + 1,
+  LATERAL (SELECT CASE
+      WHEN s.dec_status IS DISTINCT FROM 'Approved' THEN 'set'
+      WHEN (CASE WHEN map_contains(r.st, s.transfer_id) THEN r.st[s.transfer_id] ELSE s.t0 END)
+           IS DISTINCT FROM 'Pending' THEN 'already_processed'
+      WHEN s.from_rdc IS NULL OR NOT map_contains(r.bal, s.from_rdc) OR r.bal[s.from_rdc] IS NULL
+           OR s.q IS NULL OR r.bal[s.from_rdc] < s.q THEN 'insufficient_stock'
+      ELSE 'approved' END AS outcome) x
+),
+fin AS (SELECT product_id, arg_max(bal, k) AS bal, arg_max(made, k) AS made FROM r GROUP BY product_id),
+after AS (
+  SELECT k.product_id, k.rdc_location, k.quantity, false AS created FROM keys k
+  WHERE k.product_id NOT IN (SELECT product_id FROM fin WHERE product_id IS NOT NULL)
+  UNION ALL
+  SELECT f.product_id, e.key AS rdc_location, e.value AS quantity, list_contains(f.made, e.key) AS created
+  FROM fin f, unnest(map_entries(f.bal)) AS u(e) WHERE f.product_id IS NOT NULL)
+"""
+
+TRANSFER_DECISIONS_SQL = _FOLD_SQL + """
+SELECT seq, transfer_id, outcome FROM r WHERE seq IS NOT NULL
+UNION ALL
+SELECT d.seq, d.transfer_id, 'not_found' FROM dec d WHERE NOT EXISTS (SELECT 1 FROM transfers t WHERE t.id = d.transfer_id)
+"""
+
+STOCK_AFTER_TRANSFERS_SQL = _FOLD_SQL + """
+SELECT product_id, rdc_location, quantity, created FROM after
+"""
+
+POST_APPROVAL_LOW_STOCK_SQL = _FOLD_SQL + """
+SELECT a.product_id, p.name, a.rdc_location, a.quantity FROM after a JOIN products p ON p.id = a.product_id
+WHERE a.quantity < 15 ORDER BY a.quantity, a.product_id, a.rdc_location
+"""
