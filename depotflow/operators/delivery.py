@@ -270,3 +270,31 @@ SELECT seq, (SELECT coalesce(max(id), 0) FROM deliveries) + row_number() OVER (O
        nullif(time_slot, '') AS time_slot, nullif(route_details, '') AS route_details
 FROM r
 """
+
+
+# Browser URI-component encoding in DuckDB: url_encode also encodes ! * ' ( ).
+_LINK_SQL = ("CASE WHEN {c} IS NULL OR {c} = '' THEN NULL ELSE '" + MAP_BASE + "' || "
+             "replace(replace(replace(replace(replace(url_encode({c}), '%21', '!'), '%2A', '*'), '%27', ''''), "
+             "'%28', '('), '%29', ')') END")
+
+STOP_MAP_LINKS_SQL = f"""
+WITH s AS ({DRIVER_DELIVERIES_SQL})
+SELECT delivery_id, id AS order_id, {_LINK_SQL.format(c="delivery_address")} AS link FROM s
+"""
+
+DRIVER_ROUTE_SHEETS_SQL = f"""
+WITH s AS ({DRIVER_DELIVERIES_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY id, delivery_id) AS stop FROM s),
+h AS (SELECT driver_id, count(*) AS stops FROM s GROUP BY driver_id)
+SELECT n.delivery_id, n.driver_id, n.stop, n.id AS order_id, 'RT-20261231' AS route_id, h.stops,
+       CAST((25 * h.stops + 30) // 60 AS VARCHAR) || 'h ' || CAST((25 * h.stops + 30) % 60 AS VARCHAR) || 'm'
+         AS est_time,
+       CASE WHEN n.contact_number IS NULL OR n.contact_number = '' THEN 'No Contact Provided'
+            ELSE n.contact_number END AS contact,
+       CASE WHEN n.delivery_address IS NULL OR n.delivery_address = '' THEN 'No Address Provided'
+            ELSE n.delivery_address END AS address,
+       CASE WHEN n.total_amount IS NOT NULL THEN 'Rs ' || format('{{:,.2f}}', n.total_amount) END AS amount_text,
+       CASE WHEN n.payment_method = 'Cash' THEN '(Cash on Delivery)' ELSE '(Paid (Card))' END AS payment_label,
+       {_LINK_SQL.format(c="n.delivery_address")} AS link
+FROM n JOIN h ON h.driver_id = n.driver_id
+"""

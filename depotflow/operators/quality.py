@@ -331,3 +331,39 @@ UNION ALL SELECT 'username', count(*), CAST(coalesce(sum(users), 0) AS BIGINT)
 UNION ALL SELECT names.check_name, coalesce(o.n, 0), coalesce(o.n, 0)
   FROM names LEFT JOIN o ON o.check_name = names.check_name
 """
+
+
+# The constraint rebuild as a one-row-at-a-time pass in id order, carrying the
+# usernames and emails of kept rows. {source} names the rows to rebuild.
+_USER_CONSTRAINTS_SQL = """
+WITH RECURSIVE u AS (SELECT *, row_number() OVER (ORDER BY id) AS k FROM ({source})),
+r AS (
+  SELECT CAST(0 AS BIGINT) AS k, CAST([] AS VARCHAR[]) AS names, CAST([] AS VARCHAR[]) AS mails, false AS kept
+  UNION ALL
+  SELECT u.k,
+         CASE WHEN x.ok AND u.username IS NOT NULL THEN list_append(r.names, u.username) ELSE r.names END,
+         CASE WHEN x.ok AND u.email IS NOT NULL THEN list_append(r.mails, u.email) ELSE r.mails END,
+         x.ok
+  FROM r JOIN u ON u.k = r.k + 1,
+  LATERAL (SELECT (u.role IS NULL OR u.role IN ('Customer', 'Driver', 'RDC', 'Manager'))
+                  AND (u.username IS NULL OR NOT list_contains(r.names, u.username))
+                  AND (u.email IS NULL OR NOT list_contains(r.mails, u.email)) AS ok) x
+)
+SELECT u.id, u.username, u.role, u.email FROM u JOIN r ON r.k = u.k WHERE r.kept
+"""
+
+ENFORCE_USER_CONSTRAINTS_SQL = _USER_CONSTRAINTS_SQL.format(source="SELECT * FROM app_users")
+
+NIGHTLY_CLEANUP_SQL = f"""
+WITH kept_users AS ({DEDUP_USERS_SQL}),
+clean_users AS ({_USER_CONSTRAINTS_SQL.format(
+    source="SELECT * FROM app_users WHERE id IN (SELECT id FROM kept_users WHERE kept)")})
+SELECT 'products' AS "table", (SELECT count(*) FROM products) AS rows_before,
+       (SELECT count(*) FROM (SELECT name FROM products GROUP BY name)) AS rows_after
+UNION ALL SELECT 'inventory', (SELECT count(*) FROM inventory), (SELECT count(*) FROM ({CONSOLIDATE_INVENTORY_SQL}))
+UNION ALL SELECT 'order_items', (SELECT count(*) FROM order_items),
+                 (SELECT count(*) FROM ({CONSOLIDATE_ORDER_ITEMS_SQL}))
+UNION ALL SELECT 'app_users', (SELECT count(*) FROM app_users), (SELECT count(*) FROM clean_users)
+UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders),
+                 (SELECT count(*) FROM ({ENFORCE_ORDER_CONSTRAINTS_SQL}))
+"""

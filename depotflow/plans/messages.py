@@ -74,3 +74,34 @@ def write_confirmation_log(messages: DataFrame, path: str, at=None) -> None:
 def order_confirmations(spark, root):
     o, i, u = (read_table(spark, root, n) for n in ("shop_orders", "order_items", "app_users"))
     return render_confirmations(o, i, u).drop("created_at")
+
+
+def _sql_text(template: str, exprs: list[str]) -> str:
+    """A SQL concatenation that fills the template's %s slots with ``exprs``
+    (null written as 'null', as the Spark formatter does)."""
+    parts = template.split("%s")
+    out = []
+    for i, part in enumerate(parts):
+        out.append("'" + part.replace("'", "''") + "'")
+        if i < len(exprs):
+            out.append(f"coalesce(CAST({exprs[i]} AS VARCHAR), 'null')")
+    return " || ".join(out)
+
+
+ORDER_CONFIRMATIONS_SQL = f"""
+WITH r AS (SELECT id AS cid, email FROM app_users WHERE email IS NOT NULL AND email <> ''),
+l AS (SELECT order_id, count(*) AS n,
+             string_agg({_sql_text(ITEM_LINE, ["'Product'", "quantity", "CAST(price AS DECIMAL(18,2))"])},
+                        chr(10) ORDER BY id) AS lines
+      FROM order_items GROUP BY order_id)
+SELECT o.id AS order_id, r.email AS recipient, '{SUBJECT_PREFIX}' || CAST(o.id AS VARCHAR) AS subject,
+       {_sql_text(BODY_TEMPLATE, [
+           "o.delivery_code",
+           f"CASE WHEN o.delivery_address IS NULL OR o.delivery_address = '' THEN '{MISSING}' "
+           "ELSE o.delivery_address END",
+           f"CASE WHEN o.contact_number IS NULL OR o.contact_number = '' THEN '{MISSING}' ELSE o.contact_number END",
+           "coalesce(l.lines, '')",
+           "CAST(o.total_amount AS DECIMAL(18,2))"])} AS body,
+       coalesce(l.n, 0) AS line_count
+FROM shop_orders o JOIN r ON o.customer_id = r.cid LEFT JOIN l ON l.order_id = o.id
+"""
