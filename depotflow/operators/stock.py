@@ -588,3 +588,67 @@ POST_APPROVAL_LOW_STOCK_SQL = _FOLD_SQL + """
 SELECT a.product_id, p.name, a.rdc_location, a.quantity FROM after a JOIN products p ON p.id = a.product_id
 WHERE a.quantity < 15 ORDER BY a.quantity, a.product_id, a.rdc_location
 """
+
+
+# Reference SQL for stock after every set, upsert and decision event in seq
+# order: the recursive fold above with 'put' steps that replace one key's
+# quantity (sets on a key's lowest-id row, valid upserts).
+STOCK_AFTER_EVENTS_SQL = """
+WITH RECURSIVE
+ev AS (SELECT DISTINCT ON (seq) * FROM stock_events),
+keyrows AS (SELECT product_id, rdc_location, arg_min_null(quantity, id) AS quantity, min(id) AS id FROM inventory
+            WHERE product_id IS NOT NULL AND rdc_location IS NOT NULL GROUP BY 1, 2),
+puts AS (SELECT e.seq, 'put' AS kind, CAST(NULL AS BIGINT) AS transfer_id, CAST(NULL AS VARCHAR) AS dec_status,
+                k.product_id, e.quantity AS q, k.rdc_location AS from_rdc, CAST(NULL AS VARCHAR) AS to_rdc,
+                CAST(NULL AS VARCHAR) AS t0
+         FROM ev e JOIN keyrows k ON k.id = e.inventory_id WHERE e.kind = 'set'
+         UNION ALL
+         SELECT seq, 'put', NULL, NULL, product_id, quantity, rdc_location, NULL, NULL FROM ev
+         WHERE kind = 'upsert' AND product_id IS NOT NULL AND product_id <> 0 AND rdc_location IS NOT NULL
+           AND rdc_location <> '' AND quantity IS NOT NULL AND quantity >= 0),
+decs AS (SELECT e.seq, 'decision' AS kind, e.transfer_id, e.status AS dec_status, t.product_id, t.quantity AS q,
+                t.from_rdc, t.to_rdc, t.status AS t0
+         FROM ev e JOIN transfers t ON t.id = e.transfer_id WHERE e.kind = 'decision'),
+steps AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY seq) AS k
+          FROM (SELECT * FROM puts UNION ALL SELECT * FROM decs)),
+opening AS (SELECT p.product_id,
+                   CAST(coalesce(map_from_entries(list({'k': k.rdc_location, 'v': k.quantity})
+                                                  FILTER (WHERE k.rdc_location IS NOT NULL)), MAP {})
+                        AS MAP(VARCHAR, BIGINT)) AS bal
+            FROM (SELECT DISTINCT product_id FROM steps) p LEFT JOIN keyrows k ON k.product_id = p.product_id
+            GROUP BY p.product_id),
+r AS (
+  SELECT product_id, CAST(0 AS BIGINT) AS k, bal, CAST(MAP {} AS MAP(BIGINT, VARCHAR)) AS st,
+         CAST(NULL AS VARCHAR) AS outcome
+  FROM opening
+  UNION ALL
+  SELECT s.product_id, s.k,
+         CASE WHEN s.kind = 'put' THEN map_concat(r.bal, MAP {s.from_rdc: s.q})
+              WHEN x.outcome <> 'approved' OR s.from_rdc = s.to_rdc THEN r.bal
+              ELSE map_concat(r.bal, MAP {s.from_rdc: r.bal[s.from_rdc] - s.q},
+                              CASE WHEN s.to_rdc IS NULL THEN CAST(MAP {} AS MAP(VARCHAR, BIGINT))
+                                   WHEN map_contains(r.bal, s.to_rdc) AND r.bal[s.to_rdc] IS NULL
+                                     THEN CAST(MAP {} AS MAP(VARCHAR, BIGINT))
+                                   WHEN map_contains(r.bal, s.to_rdc) THEN MAP {s.to_rdc: r.bal[s.to_rdc] + s.q}
+                                   ELSE MAP {s.to_rdc: s.q} END) END,
+         CASE WHEN x.outcome = 'approved' THEN map_concat(r.st, MAP {s.transfer_id: 'Approved'})
+              WHEN x.outcome = 'set' THEN map_concat(r.st, MAP {s.transfer_id: s.dec_status})
+              ELSE r.st END,
+         x.outcome
+  FROM r JOIN steps s ON s.product_id IS NOT DISTINCT FROM r.product_id AND s.k = r.k + 1,
+  LATERAL (SELECT CASE
+      WHEN s.kind = 'put' THEN 'put'
+      WHEN s.dec_status IS DISTINCT FROM 'Approved' THEN 'set'
+      WHEN (CASE WHEN map_contains(r.st, s.transfer_id) THEN r.st[s.transfer_id] ELSE s.t0 END)
+           IS DISTINCT FROM 'Pending' THEN 'already_processed'
+      WHEN s.from_rdc IS NULL OR NOT map_contains(r.bal, s.from_rdc) OR r.bal[s.from_rdc] IS NULL
+           OR s.q IS NULL OR r.bal[s.from_rdc] < s.q THEN 'insufficient_stock'
+      ELSE 'approved' END AS outcome) x
+),
+fin AS (SELECT product_id, arg_max(bal, k) AS bal FROM r GROUP BY product_id)
+SELECT k.product_id, k.rdc_location, k.quantity FROM keyrows k
+WHERE k.product_id NOT IN (SELECT product_id FROM fin WHERE product_id IS NOT NULL)
+UNION ALL
+SELECT f.product_id, e.key AS rdc_location, e.value AS quantity
+FROM fin f, unnest(map_entries(f.bal)) AS u(e) WHERE f.product_id IS NOT NULL
+"""

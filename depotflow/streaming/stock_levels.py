@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from depotflow.operators.stock import KEY, StockBook, key_rows
+from depotflow.operators.stock import KEY, STOCK_AFTER_EVENTS_SQL, StockBook, key_rows
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
 from depotflow.streaming.common import read_stream, run_available
@@ -154,3 +154,7 @@ def stock_levels_stream(spark, root, max_files: int | None = None):
     run_available(start_stock_stream(read_stream(spark, root, "stock_events", max_files), inventory, transfers,
                                      f"{base}/balances", f"{base}/checkpoint"))
     return current_stock(spark, f"{base}/balances", inventory)
+
+
+# The stream's final stock equals the batch fold over all events in seq order.
+STOCK_LEVELS_SQL = STOCK_AFTER_EVENTS_SQL
