@@ -268,3 +268,75 @@ def validate_order_requests(spark, root):
 def order_intake(spark, root):
     r, u, o, i = (read_table(spark, root, n) for n in ("order_requests", "app_users", "shop_orders", "order_items"))
     return place_orders(r, u, o, i).outcomes
+
+
+# Reference SQL for the channel checks. A body must be a JSON object whose
+# numeric fields (given as numbers or digit strings) read as their types and
+# whose items, when present, are an array of objects.
+_NUM = "({v} IS NOT NULL AND TRY_CAST({v} AS {t}) IS NULL)"
+VALIDATE_ORDER_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) * FROM order_requests),
+j AS (SELECT seq, channel,
+             CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS b FROM r),
+f AS (SELECT seq, channel, b,
+             b ->> '$.payment_method' AS pm, b ->> '$.payment_status' AS ps,
+             b ->> '$.delivery_address' AS addr, b ->> '$.contact_number' AS contact,
+             b ->> '$.customer_email' AS email,
+             CASE WHEN json_type(b, '$.items') = 'ARRAY' THEN json_array_length(b, '$.items') END AS n_items,
+             b IS NULL
+             OR {_NUM.format(v="b ->> '$.customer_id'", t="BIGINT")}
+             OR {_NUM.format(v="b ->> '$.total_amount'", t="DECIMAL(18,2)")}
+             OR coalesce(json_type(b, '$.items') NOT IN ('ARRAY', 'NULL'), false)
+             OR coalesce(list_bool_or(list_transform(
+                  CAST(json_extract(b, '$.items[*]') AS JSON[]),
+                  lambda x: json_type(x) <> 'OBJECT'
+                       OR {_NUM.format(v="x ->> '$.product_id'", t="BIGINT")}
+                       OR {_NUM.format(v="x ->> '$.quantity'", t="BIGINT")}
+                       OR {_NUM.format(v="x ->> '$.price'", t="DECIMAL(18,2)")})), false) AS malformed
+      FROM j),
+c AS (SELECT *,
+             CASE WHEN malformed THEN 'malformed'
+                  WHEN n_items IS NULL OR n_items = 0 THEN 'no_items'
+                  WHEN channel = 'web' AND (addr IS NULL OR addr = '' OR contact IS NULL OR contact = '')
+                    THEN 'missing_contact'
+                  WHEN channel = 'counter' AND (email IS NULL OR email = '' OR contact IS NULL OR contact = '')
+                    THEN 'missing_contact' END AS reason
+      FROM f)
+SELECT seq, reason IS NULL AS valid, reason,
+       CASE WHEN malformed THEN NULL WHEN channel = 'web' THEN pm WHEN channel = 'counter' THEN 'Cash'
+            ELSE coalesce(pm, 'Cash') END AS payment_method,
+       CASE WHEN malformed THEN NULL
+            WHEN channel = 'web' THEN CASE WHEN pm = 'Card' THEN 'Paid' ELSE 'Pending' END
+            WHEN channel = 'counter' THEN 'Pending' ELSE coalesce(ps, 'Pending') END AS payment_status,
+       CASE WHEN malformed THEN NULL
+            WHEN channel = 'counter' THEN CASE WHEN addr IS NULL OR addr = '' THEN '{COUNTER_ADDRESS}' ELSE addr END
+            ELSE addr END AS delivery_address
+FROM c
+"""
+
+
+ORDER_INTAKE_SQL = VALIDATE_ORDER_REQUESTS_SQL.split("\nSELECT seq, reason IS NULL AS valid")[0] + """,
+ok AS (SELECT c.*, TRY_CAST(b ->> '$.customer_id' AS BIGINT) AS cid,
+              nullif(b ->> '$.customer_email', '') AS em
+       FROM c WHERE NOT malformed AND n_items > 0),
+ids AS (SELECT identifier, min(id) AS uid FROM (
+          SELECT id, username AS identifier FROM app_users UNION ALL SELECT id, email FROM app_users)
+        WHERE identifier IS NOT NULL GROUP BY identifier),
+br AS (SELECT ok.*, ids.uid,
+              CASE WHEN cid IS NOT NULL AND cid <> 0 THEN 'given'
+                   WHEN em IS NOT NULL AND ids.uid IS NOT NULL THEN 'match'
+                   WHEN em IS NOT NULL THEN 'new' ELSE 'counter' END AS branch
+       FROM ok LEFT JOIN ids ON ids.identifier = ok.em),
+newc AS (SELECT em, (SELECT coalesce(max(id), 0) FROM app_users) + row_number() OVER (ORDER BY min(seq)) AS nid
+         FROM br WHERE branch = 'new' GROUP BY em),
+placed AS (SELECT br.seq, (SELECT coalesce(max(id), 0) FROM shop_orders) + row_number() OVER (ORDER BY br.seq)
+                    AS order_id,
+                  CASE branch WHEN 'given' THEN cid WHEN 'match' THEN uid WHEN 'new' THEN newc.nid ELSE 1 END
+                    AS customer_id,
+                  branch = 'new' AS new_customer
+           FROM br LEFT JOIN newc ON newc.em = br.em)
+SELECT c.seq, NOT c.malformed AND coalesce(c.n_items, 0) > 0 AS accepted,
+       CASE WHEN c.malformed THEN 'malformed' WHEN c.n_items IS NULL OR c.n_items = 0 THEN 'no_items' END AS reason,
+       placed.order_id, placed.customer_id, coalesce(placed.new_customer, false) AS new_customer
+FROM c LEFT JOIN placed ON placed.seq = c.seq
+"""
