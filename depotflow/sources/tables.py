@@ -50,9 +50,13 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     declared = TABLES[name]
     path = table_path(root, name)
-    if strict:
-        check_schema(spark.read.parquet(path).schema, declared, name)
-    return spark.read.schema(declared).parquet(path)
+    if not strict:
+        return spark.read.schema(declared).parquet(path)
+    # One listing: the relation read for the footer check is the one returned.
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, declared, name)
+    return stored.select(*[F.col(f.name).cast(f.dataType) if stored.schema[f.name].dataType != f.dataType
+                           else F.col(f.name) for f in declared.fields])
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
