@@ -367,3 +367,14 @@ UNION ALL SELECT 'app_users', (SELECT count(*) FROM app_users), (SELECT count(*)
 UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders),
                  (SELECT count(*) FROM ({ENFORCE_ORDER_CONSTRAINTS_SQL}))
 """
+
+
+def load_catalogue(products: DataFrame, batch: DataFrame, key: str = "name", source: str = "source_id") -> DataFrame:
+    """The catalogue with the new batch rows appended under new ids (after the
+    highest existing id, in ``source`` order); existing rows never change and
+    columns the batch lacks are null. Loading the same batch again adds nothing."""
+    from depotflow.operators.stock import append_rows
+    added = insert_missing(products, batch, key, source)
+    rows = added.select(*[F.col(c) if c in added.columns else F.lit(None).cast(t).alias(c)
+                          for c, t in products.dtypes if c != "id"], F.col(source))
+    return append_rows(products, rows, [F.col(source).asc()])

@@ -652,3 +652,10 @@ UNION ALL
 SELECT f.product_id, e.key AS rdc_location, e.value AS quantity
 FROM fin f, unnest(map_entries(f.bal)) AS u(e) WHERE f.product_id IS NOT NULL
 """
+
+
+def complete_inventory(inventory: DataFrame, products: DataFrame, centres: DataFrame | None = None,
+                       opening_quantity=0) -> DataFrame:
+    """Inventory with a new row (new id) for every product and centre that lacks one."""
+    missing = complete_stock_grid(inventory, products, centres, opening_quantity)
+    return append_rows(inventory, missing, [F.col("product_id").asc(), F.col("rdc_location").asc()])

@@ -64,3 +64,24 @@ def test_consolidation_survives_repartitioning(spark, sf001):
     a = sorted(quality.consolidate_order_items(items).collect(), key=str)
     b = sorted(quality.consolidate_order_items(items.repartition(7, "product_id")).collect(), key=str)
     assert a == b
+
+
+def test_catalogue_load_is_idempotent(spark):
+    prod = spark.createDataFrame([(1, "Tea", None, None, None, None, None), (2, "Rice", None, None, None, None, None)],
+                                 PRODUCTS)
+    batch = spark.createDataFrame([(10, "Rice"), (11, "Salt"), (12, "Salt"), (13, "Oil")], "source_id long, name string")
+    loaded = quality.load_catalogue(prod, batch)
+    assert sorted((r.id, r.name) for r in loaded.collect()) == [(1, "Tea"), (2, "Rice"), (3, "Salt"), (4, "Oil")]
+    again = quality.load_catalogue(loaded, batch)
+    assert again.count() == 4
+
+
+def test_completed_grid_has_every_pair(spark):
+    from depotflow.operators import stock
+    inv = spark.createDataFrame([(1, 1, "A", 5), (2, 2, "B", 1), (3, 2, "B", 2)], INVENTORY)
+    prod = spark.createDataFrame([(i, f"P{i}", None, None, None, None, None) for i in (1, 2, 3)], PRODUCTS)
+    full = stock.complete_inventory(inv, prod)
+    pairs = {(r.product_id, r.rdc_location) for r in full.collect()}
+    assert pairs == {(p, c) for p in (1, 2, 3) for c in ("A", "B")}
+    assert full.count() == 7 and full.select("id").distinct().count() == 7
+    assert stock.complete_stock_grid(full, prod).count() == 0
