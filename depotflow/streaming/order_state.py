@@ -1,22 +1,25 @@
 """Each order's current status and payment as events arrive on a stream.
 
 Events are joined to the stored orders (a stream-static join on the order id, so
-unknown orders drop out and each event carries the stored delivery code). Per
-order the state is the highest-seq accepted status change (a Delivered request
-needs the stored code; a dispatch sets In Transit), the highest-seq payment, the
-set of dispatch seqs and the last applied seq. In this form events commute, so
-the final state equals applying all events at once in seq order however they
-are split into triggers, and a seq seen again is not counted twice.
-
-Each trigger summarises its events per order with Spark aggregates, merges them
-with the committed state of the orders it touches, reports events at or below
-an order's last applied seq as late, and commits the merged states and the late
-events atomically (``common.commit_batch``); a replayed trigger is skipped.
+unknown orders drop out and each event carries the stored delivery code and its
+effect). A streaming aggregation keeps, per order, the list of its events in
+the state store; each trigger commits the lists of the orders it touched,
+tagged with the trigger id, atomically (``common.commit_batch``), and a replayed
+trigger is skipped. State lives in the checkpoint and each trigger reads and
+writes only the orders it touches.
+
+The current state follows from an order's events with order-free rules: the
+highest-seq accepted status change (a Delivered request needs the stored code; a
+dispatch sets In Transit), the highest-seq payment and the number of distinct
+dispatch seqs. So the result equals applying all events at once in seq order,
+however they are split into triggers, and a copy is never counted twice. An
+event is reported late when its seq is at or below the highest seq the order
+had received in earlier triggers, or when it repeats a seq already received.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotflow.functions.columns import blank_to_null, iso_utc_millis
@@ -25,8 +28,8 @@ from depotflow.sources.tables import read_table
 from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
                                         run_available)
 
-STATE = ["status_seq", "status", "pay_seq", "payment_status", "payment_reference", "reconciled_at",
-         "dispatch_seqs", "last_seq"]
+EVENT_FIELDS = ["seq", "kind", "changes_status", "new_status", "payment_status", "payment_reference",
+                "reconciled_at"]
 
 
 def prepare_events(events: DataFrame, orders: DataFrame) -> DataFrame:
@@ -45,103 +48,78 @@ def prepare_events(events: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce(blank_to_null("reconciled_at"), iso_utc_millis("ts")).alias("reconciled_at"))
 
 
-def summarize(events: DataFrame) -> DataFrame:
-    """One state row per order from a set of prepared events."""
-    changes = F.when(F.col("changes_status"), F.col("seq"))
-    paying = F.when(F.col("kind") == "payment", F.col("seq"))
-    return (events.groupBy("order_id")
-            .agg(F.max(changes).alias("status_seq"), F.max_by("new_status", changes).alias("status"),
-                 F.max(paying).alias("pay_seq"),
-                 F.max_by(F.struct("payment_status", "payment_reference", "reconciled_at"), paying).alias("_pay"),
-                 F.array_sort(F.collect_set(F.when(F.col("kind") == "dispatch", F.col("seq")))).alias("dispatch_seqs"),
-                 F.max("seq").alias("last_seq"))
-            .select("order_id", "status_seq", "status", "pay_seq", "_pay.*", "dispatch_seqs", "last_seq"))
+def event_lists(prepared: DataFrame) -> DataFrame:
+    """Per order, the list of its prepared events (the streaming state)."""
+    return prepared.groupBy("order_id").agg(
+        F.collect_list(F.struct(*[F.col(c) for c in EVENT_FIELDS])).alias("events"))
 
 
-def merge_states(prior: DataFrame, current: DataFrame) -> DataFrame:
-    """Combine two state rows per order: the higher seq wins each field."""
-    p = prior.select("order_id", *[F.col(c).alias(f"p_{c}") for c in STATE])
-    c = current.select("order_id", *[F.col(c).alias(f"c_{c}") for c in STATE])
-    j = p.join(c, "order_id", "full")
+def state_of(lists: DataFrame) -> DataFrame:
+    """Status, payment and dispatch count of each order from its event list."""
+    ev = F.col("events")
+    change = F.array_max(F.transform(F.filter(ev, lambda e: e["changes_status"]),
+                                     lambda e: F.struct(e["seq"].alias("seq"), e["new_status"].alias("status"))))
+    pay = F.array_max(F.transform(F.filter(ev, lambda e: e["kind"] == "payment"),
+                                  lambda e: F.struct(e["seq"].alias("seq"), e["payment_status"].alias("ps"),
+                                                     e["payment_reference"].alias("pr"),
+                                                     e["reconciled_at"].alias("ra"))))
+    dispatches = F.size(F.array_distinct(F.transform(F.filter(ev, lambda e: e["kind"] == "dispatch"),
+                                                     lambda e: e["seq"])))
+    return lists.select("order_id", change.alias("_change"), pay.alias("_pay"), dispatches.alias("_dispatches"))
 
-    def newer(seq):
-        return F.coalesce(F.col(f"c_{seq}"), F.lit(-1)) > F.coalesce(F.col(f"p_{seq}"), F.lit(-1))
 
-    def pick(seq, col):
-        return F.when(newer(seq), F.col(f"c_{col}")).otherwise(F.col(f"p_{col}")).alias(col)
+def start_order_stream(events: DataFrame, orders: DataFrame, base: str):
+    spark = events.sparkSession
 
-    return j.select(
-        "order_id", F.greatest("p_status_seq", "c_status_seq").alias("status_seq"), pick("status_seq", "status"),
-        F.greatest("p_pay_seq", "c_pay_seq").alias("pay_seq"), pick("pay_seq", "payment_status"),
-        pick("pay_seq", "payment_reference"), pick("pay_seq", "reconciled_at"),
-        F.array_sort(F.array_union(F.coalesce("p_dispatch_seqs", F.array().cast("array<bigint>")),
-                                   F.coalesce("c_dispatch_seqs", F.array().cast("array<bigint>")))).alias("dispatch_seqs"),
-        F.greatest("p_last_seq", "c_last_seq").alias("last_seq"))
+    def commit(changed: DataFrame, batch_id: int) -> None:
+        if not batch_committed(spark, base, batch_id):
+            commit_batch(spark, base, batch_id, {"orders": changed.withColumn("batch", F.lit(batch_id))})
+
+    return (event_lists(prepare_events(events, orders)).writeStream.outputMode("update").foreachBatch(commit)
+            .option("checkpointLocation", f"{base}/checkpoint"))
 
 
-def committed_states(spark: SparkSession, base: str, orders: DataFrame | None = None) -> DataFrame | None:
-    """Latest committed state per order (optionally only the given order ids)."""
+def _committed(spark: SparkSession, base: str) -> DataFrame | None:
     folders = committed_folders(spark, base)
     if not folders:
         return None
-    written = spark.read.parquet(*[f"{f}/states" for f in folders])
-    if orders is not None:
-        written = written.join(orders, "order_id", "left_semi")
-    return (written.groupBy("order_id").agg(F.max_by(F.struct(*STATE), "batch").alias("s"))
-            .select("order_id", "s.*"))
-
-
-def apply_trigger(spark: SparkSession, base: str, events: DataFrame, batch_id: int) -> None:
-    """Merge one trigger's prepared events into the committed state."""
-    if batch_committed(spark, base, batch_id):
-        return
-    current = summarize(events)
-    touched = current.select("order_id")
-    prior = committed_states(spark, base, touched)
-    copies = (events.groupBy("order_id", "seq").agg(F.count(F.lit(1)).alias("_n"))
-              .filter(F.col("_n") > 1).select("order_id", "seq"))
-    if prior is None:
-        merged = merge_states(current.limit(0), current)
-        late = copies
-    else:
-        merged = merge_states(prior, current)
-        seen = events.join(prior.select("order_id", F.col("last_seq").alias("_done")), "order_id") \
-            .filter(F.col("seq") <= F.col("_done")).select("order_id", "seq")
-        late = seen.unionByName(copies).distinct()
-    commit_batch(spark, base, batch_id, {"states": merged.withColumn("batch", F.lit(batch_id)), "late": late})
-
-
-def start_order_stream(events: DataFrame, orders: DataFrame, base: str):
-    spark = events.sparkSession
-    prepared = prepare_events(events, orders)
-    return (prepared.writeStream.foreachBatch(lambda df, bid: apply_trigger(spark, base, df, bid))
-            .option("checkpointLocation", f"{base}/checkpoint"))
+    return spark.read.parquet(*[f"{f}/orders" for f in folders])
 
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
-    folders = committed_folders(spark, base)
-    return spark.read.parquet(*[f"{f}/late" for f in folders]).distinct()
+    """(order_id, seq) of events that arrived at or below the order's highest seq
+    received in earlier triggers, and of repeated seqs."""
+    written = _committed(spark, base)
+    if written is None:
+        return spark.createDataFrame([], "order_id long, seq long")
+    seqs = written.select("order_id", "batch", F.explode(F.transform("events", lambda e: e["seq"])).alias("seq"))
+    firsts = seqs.groupBy("order_id", "seq").agg(F.min("batch").alias("batch"))
+    earlier = Window.partitionBy("order_id").orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
+    out_of_order = (firsts.withColumn("_before", F.max("seq").over(earlier))
+                    .filter(F.col("seq") <= F.col("_before")).select("order_id", "seq"))
+    latest = written.groupBy("order_id").agg(F.max_by("events", "batch").alias("events"))
+    repeated = (latest.select("order_id", F.explode(F.transform("events", lambda e: e["seq"])).alias("seq"))
+                .groupBy("order_id", "seq").count().filter(F.col("count") > 1).select("order_id", "seq"))
+    return out_of_order.unionByName(repeated).distinct()
 
 
 def current_orders(spark: SparkSession, base: str, orders: DataFrame) -> DataFrame:
-    """Stored orders overlaid with the latest committed state."""
-    state = committed_states(spark, base)
-    if state is None:
-        state = spark.createDataFrame([], "order_id long").select(
-            "order_id", *[F.lit(None).alias(c) for c in STATE])
-    j = orders.join(state.withColumnRenamed("status", "_status")
-                    .withColumnRenamed("payment_status", "_payment_status")
-                    .withColumnRenamed("payment_reference", "_payment_reference")
-                    .withColumnRenamed("reconciled_at", "_reconciled_at"),
-                    orders["id"] == state["order_id"], "left")
-    paid = F.coalesce(F.col("pay_seq"), F.lit(-1)) >= 0
+    """Stored orders overlaid with the state of their committed events."""
+    written = _committed(spark, base)
+    if written is None:
+        return orders.select("id", "status", "payment_status", "payment_reference", "reconciled_at",
+                             F.lit(0).cast("bigint").alias("dispatches"))
+    latest = written.groupBy("order_id").agg(F.max_by("events", "batch").alias("events"))
+    state = state_of(latest)
+    j = orders.join(state, orders["id"] == state["order_id"], "left")
+    paid = F.col("_pay").isNotNull()
     return j.select(
         "id",
-        F.when(F.coalesce(F.col("status_seq"), F.lit(-1)) >= 0, F.col("_status")).otherwise(F.col("status"))
-        .alias("status"),
-        *[F.when(paid, F.col(f"_{c}")).otherwise(F.col(c)).alias(c)
-          for c in ("payment_status", "payment_reference", "reconciled_at")],
-        F.coalesce(F.size("dispatch_seqs"), F.lit(0)).cast("bigint").alias("dispatches"))
+        F.when(F.col("_change").isNotNull(), F.col("_change.status")).otherwise(F.col("status")).alias("status"),
+        F.when(paid, F.col("_pay.ps")).otherwise(F.col("payment_status")).alias("payment_status"),
+        F.when(paid, F.col("_pay.pr")).otherwise(F.col("payment_reference")).alias("payment_reference"),
+        F.when(paid, F.col("_pay.ra")).otherwise(F.col("reconciled_at")).alias("reconciled_at"),
+        F.coalesce(F.col("_dispatches"), F.lit(0)).cast("bigint").alias("dispatches"))
 
 
 def order_state_stream(spark, root, max_files: int | None = None):
