@@ -63,3 +63,12 @@ def test_assign_ids_continue_after_last(spark):
     df = spark.createDataFrame([(s,) for s in [40, 3, 17, 99, 5]], "seq long")
     got = assign_ids(df, [F.col("seq").asc()], F.lit(100))
     assert sorted((r.seq, r.id) for r in got.collect()) == [(3, 101), (5, 102), (17, 103), (40, 104), (99, 105)]
+
+
+def test_cluster_settings_scale_with_input():
+    from depotflow.session import cluster_settings
+    small = cluster_settings(1 << 30, 8)
+    big = cluster_settings(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
