@@ -378,3 +378,13 @@ def load_catalogue(products: DataFrame, batch: DataFrame, key: str = "name", sou
     rows = added.select(*[F.col(c) if c in added.columns else F.lit(None).cast(t).alias(c)
                           for c, t in products.dtypes if c != "id"], F.col(source))
     return append_rows(products, rows, [F.col(source).asc()])
+
+
+def removed_users(users: DataFrame) -> DataFrame:
+    """Accounts removed by the username dedup, each with the account that survives it."""
+    return dedup_users(users).filter(~F.col("kept")).select("id", "survivor_id")
+
+
+REMOVED_USERS_SQL = f"""
+SELECT id, survivor_id FROM ({DEDUP_USERS_SQL}) WHERE NOT kept
+"""

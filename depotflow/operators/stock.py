@@ -524,8 +524,8 @@ def snapshot_inventory(inventory: DataFrame, path: str) -> bool:
 # transfer statuses and the list of keys that approvals created.
 _FOLD_SQL = """
 WITH RECURSIVE
-dec AS (SELECT DISTINCT ON (seq) seq, transfer_id, status AS dec_status FROM stock_events WHERE kind = 'decision'),
-steps AS (SELECT d.seq, d.transfer_id, d.dec_status, t.product_id, t.quantity AS q, t.from_rdc, t.to_rdc,
+dec AS (SELECT DISTINCT ON (seq) seq, ts, transfer_id, status AS dec_status FROM stock_events WHERE kind = 'decision'),
+steps AS (SELECT d.seq, d.ts, d.transfer_id, d.dec_status, t.product_id, t.quantity AS q, t.from_rdc, t.to_rdc,
                  t.status AS t0, row_number() OVER (PARTITION BY t.product_id ORDER BY d.seq) AS k
           FROM dec d JOIN transfers t ON t.id = d.transfer_id),
 keys AS (SELECT product_id, rdc_location, arg_min_null(quantity, id) AS quantity FROM inventory
@@ -539,7 +539,7 @@ opening AS (SELECT p.product_id,
 r AS (
   SELECT product_id, CAST(0 AS BIGINT) AS k, bal, CAST(MAP {} AS MAP(BIGINT, VARCHAR)) AS st,
          CAST([] AS VARCHAR[]) AS made, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS transfer_id,
-         CAST(NULL AS VARCHAR) AS outcome
+         CAST(NULL AS VARCHAR) AS outcome, CAST(NULL AS TIMESTAMPTZ) AS ts, CAST(NULL AS VARCHAR) AS dec_status
   FROM opening
   UNION ALL
   SELECT s.product_id, s.k,
@@ -555,7 +555,7 @@ r AS (
               ELSE r.st END,
          CASE WHEN x.outcome = 'approved' AND s.to_rdc IS NOT NULL AND NOT map_contains(r.bal, s.to_rdc)
               THEN list_append(r.made, s.to_rdc) ELSE r.made END,
-         s.seq, s.transfer_id, x.outcome
+         s.seq, s.transfer_id, x.outcome, s.ts, s.dec_status
   FROM r JOIN steps s ON s.product_id IS NOT DISTINCT FROM r.product_id AND s.k = r.k + 1,
   LATERAL (SELECT CASE
       WHEN s.dec_status IS DISTINCT FROM 'Approved' THEN 'set'
@@ -659,3 +659,21 @@ def complete_inventory(inventory: DataFrame, products: DataFrame, centres: DataF
     """Inventory with a new row (new id) for every product and centre that lacks one."""
     missing = complete_stock_grid(inventory, products, centres, opening_quantity)
     return append_rows(inventory, missing, [F.col("product_id").asc(), F.col("rdc_location").asc()])
+
+
+def transfers_after_decisions(transfers: DataFrame, inventory: DataFrame, events: DataFrame) -> DataFrame:
+    """Every transfer with its status and approval time after all decisions:
+    the last decision that took effect sets them (an approval stamps its time,
+    any other status clears it); transfers without one keep their stored values."""
+    return transfer_decisions(transfers, inventory, events).transfers
+
+
+TRANSFERS_AFTER_DECISIONS_SQL = _FOLD_SQL + """,
+eff AS (SELECT transfer_id, arg_max_null(CASE WHEN outcome = 'approved' THEN 'Approved' ELSE dec_status END, seq) AS st,
+               arg_max_null(CASE WHEN outcome = 'approved' THEN ts END, seq) AS at
+        FROM r WHERE outcome IN ('approved', 'set') GROUP BY transfer_id)
+SELECT t.id, t.product_id, t.quantity, t.from_rdc, t.to_rdc,
+       CASE WHEN eff.transfer_id IS NOT NULL THEN eff.st ELSE t.status END AS status, t.requested_date,
+       CASE WHEN eff.transfer_id IS NOT NULL THEN eff.at ELSE t.approved_date END AS approved_date
+FROM transfers t LEFT JOIN eff ON eff.transfer_id = t.id
+"""

@@ -253,6 +253,10 @@ def stock_after_transfers(spark, root):
     return _transfer_run(spark, root).stock
 
 
+def transfers_after_decisions(spark, root):
+    return _transfer_run(spark, root).transfers
+
+
 def post_approval_low_stock(spark, root, threshold: int = stock.LOW_STOCK_THRESHOLD):
     (p,) = _t(spark, root, "products")
     return stock.post_approval_low_stock(_transfer_run(spark, root).stock, p, threshold)
@@ -360,6 +364,11 @@ def dedup_users(spark, root):
     return quality.dedup_users(u)
 
 
+def removed_users(spark, root):
+    (u,) = _t(spark, root, "app_users")
+    return quality.removed_users(u)
+
+
 def enforce_user_constraints(spark, root):
     (u,) = _t(spark, root, "app_users")
     return quality.enforce_user_constraints(u).select("id", "username", "role", "email")
