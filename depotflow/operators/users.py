@@ -85,11 +85,11 @@ def register_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Da
     first = candidates.groupBy("email").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
     reason = (F.when(missing, F.lit("missing_fields"))
               .when(F.col("_first").isNull(), F.lit("taken")))
-    judged = checked.join(first, ["email", "seq"], "left").withColumn("reason", reason) \
+    marked = checked.join(first, ["email", "seq"], "left").withColumn("reason", reason) \
                     .withColumn("accepted", F.col("reason").isNull())
-    ok = with_last_id(judged.filter("accepted").select("seq"), users)
+    ok = with_last_id(marked.filter("accepted").select("seq"), users)
     ids = assign_ids(ok, [F.col("seq").asc()], F.col("_last_id")).select("seq", "id")
-    out = judged.join(ids, "seq", "left")
+    out = marked.join(ids, "seq", "left")
     role = F.when(F.col("role") == "Driver", F.lit("Driver")).otherwise(F.lit("Customer"))
     outcomes = out.select("seq", "accepted", "reason", "id",
                           F.when(F.col("accepted"), F.col("email")).alias("username"),
@@ -124,15 +124,15 @@ def change_roles(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     reqs = distinct_requests(requests, "role")
     valid = F.col("role").isNull() | F.col("role").isin(*USER_ROLES)
     known = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-    judged = reqs.join(known, "user_id", "left").withColumn(
+    marked = reqs.join(known, "user_id", "left").withColumn(
         "reason", F.when(~valid, F.lit("invalid_role")).when(F.col("_known").isNull(), F.lit("not_found")))
-    last = last_by_seq(judged.filter(F.col("reason").isNull()), ["user_id"], ["role"]).select(
+    last = last_by_seq(marked.filter(F.col("reason").isNull()), ["user_id"], ["role"]).select(
         F.col("user_id").alias("_uid"), F.col("role").alias("_role"), F.lit(True).alias("_hit"))
     j = users.join(last, users["id"] == last["_uid"], "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     updated = j.withColumn("role", F.when(hit, F.col("_role")).otherwise(F.col("role"))) \
                .withColumn("changed", hit).drop("_uid", "_role", "_hit")
-    return updated, judged.select("seq", "user_id", "role", "reason")
+    return updated, marked.select("seq", "user_id", "role", "reason")
 
 
 CHANGE_ROLES_SQL = """

@@ -1,4 +1,7 @@
-"""Cleaning jobs: the small cases that define them and idempotence on real tables."""
+"""Cleaning jobs: the small cases that define them and idempotence on real tables.
+
+User names and product names below are made up for the tests.
+"""
 
 from depotflow.operators import quality
 from depotflow.plans import cleanup

@@ -12,6 +12,7 @@ from depotflow.functions.requests import assign_ids, rank_within
 
 
 def test_uri_component_matches_browser_encoding(spark):
+    # Addresses made up for the test.
     texts = ["12 Temple Road, Kandy", "No. 5/A \"Lake\" View\nColombo", "a+b&c=d?e#f", "Ñuñoa !'()~*-_.", "",
              "über straße 9", "tab\there"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
