@@ -63,6 +63,11 @@ def _dump(book: StockBook) -> str:
                        "status": {str(k): v for k, v in book.status.items()}})
 
 
+_OUT_COLS = [c.split()[0] for c in OUT_SCHEMA.split(", ")]
+_IN_COLS = ["seq", "kind", "rdc_location", "quantity", "transfer_id", "status", "t_quantity", "from_rdc", "to_rdc",
+            "t_status"]
+
+
 def update_product(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if state.exists:
         raw, version = state.get
@@ -70,30 +75,31 @@ def update_product(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
         opened = True
     else:
         book, version, opened = StockBook(), -1, False
-    frames = [pdf for pdf in batches]
-    events = pd.concat(frames).sort_values("seq") if frames else pd.DataFrame()
-    rows = []
-    for r in events.itertuples(index=False):
-        if not opened:
-            for loc, qty in _pairs(r.opening):
+    events = []
+    for pdf in batches:
+        if not opened and len(pdf):
+            for loc, qty in _pairs(pdf["opening"].iloc[0]):
                 book.open(loc, _i(qty))
             opened = True
-        seq = int(r.seq)
+        events.extend(zip(*[pdf[c].tolist() for c in _IN_COLS]))
+    events.sort(key=lambda e: e[0])
+    rows = []
+    for seq, kind, loc, qty, tid, status, t_qty, src, dst, t_status in events:
+        seq = int(seq)
         if seq <= version:
             rows.append(("late", key[0], None, None, None, version, seq))
             continue
         version = seq
-        if r.kind in ("set", "upsert"):
-            book.put(_v(r.rdc_location), _i(r.quantity))
-        elif r.kind == "decision":
-            book.decide(int(r.transfer_id), _v(r.t_status), _v(r.status), _i(r.t_quantity),
-                        _v(r.from_rdc), _v(r.to_rdc))
+        if kind in ("set", "upsert"):
+            book.put(_v(loc), _i(qty))
+        elif kind == "decision":
+            book.decide(int(tid), _v(t_status), _v(status), _i(t_qty), _v(src), _v(dst))
     for loc in book.touched:
         rows.append(("balance", key[0], loc, book.bal[loc], loc in book.created, version, None))
     book.touched = set()
     book.unkeyed = []
     state.update((_dump(book), version))
-    yield pd.DataFrame(rows, columns=[c.split()[0] for c in OUT_SCHEMA.split(", ")])
+    yield pd.DataFrame.from_records(rows, columns=_OUT_COLS)
 
 
 def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame) -> DataFrame:
