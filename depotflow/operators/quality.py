@@ -289,7 +289,8 @@ def data_quality_report(products: DataFrame, inventory: DataFrame, users: DataFr
 
     checks = [
         dup("product_name", duplicate_keys(products, ["name"], "_n")),
-        dup("similar_product_name", similar_product_names(products).withColumnRenamed("rows", "_n")),
+        dup("similar_product_name", duplicate_keys(products.select(name_key("name").alias("name_key")),
+                                                   ["name_key"], "_n")),
         dup("inventory_key", duplicate_keys(inventory, INVENTORY_KEY, "_n")),
         dup("order_item_key", duplicate_keys(items, ITEM_KEY, "_n")),
         dup("username", duplicate_usernames(users).withColumnRenamed("users", "_n")),
