@@ -1,48 +1,37 @@
 """Order placement as a stream over order requests.
 
 Each trigger runs the batch intake (``plans.intake.place_orders``) on its
-requests and commits atomically: the trigger's outcomes, orders, lines, new
-customers and quarantined bodies are written into a fresh attempt folder under
-``batch=<id>``, and a ``_PUBLISHED`` marker is written last. A trigger that is
-replayed after a failure finds its marker and does nothing; a half-written
-attempt has no marker and is ignored by readers.
-
-Across triggers, a seq already placed is skipped, ids continue after the highest
-id issued so far (by the stored tables or earlier triggers), and a new email
-already given a customer by an earlier trigger keeps that customer, so the final
-outcomes equal one batch intake over all requests.
+requests and commits atomically (``common.commit_batch``): the trigger's
+outcomes, orders, lines, new customers, quarantined bodies and the last ids it
+issued are written into a fresh attempt folder, with the marker written last. A
+trigger replayed after a failure finds its marker and does nothing; a
+half-written attempt has no marker and is ignored by readers.
+
+Across triggers:
+
+- a seq already seen is dropped by the stream itself (``dropDuplicates`` on seq,
+  kept in the state store), so it is never placed twice;
+- ids continue after the last ids committed by the previous trigger (one row);
+- a new email that an earlier trigger already gave a customer keeps it;
+- delivery codes need no look-back: codes come from a bijection of (order id,
+  attempt), so codes of different new orders never collide, and only the stored
+  orders' codes are checked.
+
+The final outcomes therefore equal one batch intake over all requests.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotflow.plans.intake import place_orders
 from depotflow.session import work_dir
-from depotflow.sources.snapshots import MARKER, write_marker
 from depotflow.sources.tables import read_table
-from depotflow.streaming.common import read_stream, run_available
-
-PARTS = ("outcomes", "orders", "items", "users", "quarantine")
-
-
-def published_attempts(spark: SparkSession, base: str) -> list[str]:
-    """Folders of committed triggers."""
-    jvm = spark._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/batches/batch=*/attempt=*/{MARKER}")
-    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = fs.globStatus(pattern) or []
-    return sorted(str(st.getPath().getParent().toString()) for st in found)
+from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
+                                        run_available)
 
-
-def committed(spark: SparkSession, base: str, part: str, like: DataFrame) -> DataFrame:
-    folders = published_attempts(spark, base)
-    if not folders:
-        return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(*[f"{f}/{part}" for f in folders])
+ID_KEYS = ("orders", "items", "users")
 
 
 class IntakeStream:
@@ -54,52 +43,48 @@ class IntakeStream:
         self.orders = read_table(spark, root, "shop_orders")
         self.items = read_table(spark, root, "order_items")
 
-    def _batch_done(self, batch_id: int) -> bool:
-        jvm = self.spark._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.base}/batches/batch={batch_id}/attempt=*/{MARKER}")
-        fs = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.globStatus(pattern))
+    def _last_ids(self, folders: list[str]) -> dict:
+        """Last ids issued: from the committed triggers, else the stored tables' highest."""
+        if folders:
+            ids = self.spark.read.parquet(*[f"{f}/ids" for f in folders])
+            top = ids.agg(*[F.max(k).alias(k) for k in ID_KEYS]).first()
+        else:
+            stored = {"orders": self.orders, "items": self.items, "users": self.users}
+            top = {k: stored[k].agg(F.max("id")).first()[0] for k in ID_KEYS}
+        return {k: int(top[k] or 0) for k in ID_KEYS}
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
-        if self._batch_done(batch_id):
-            return
         spark = self.spark
-        folders = published_attempts(spark, self.base)
-
-        def prior(part):
-            return spark.read.parquet(*[f"{f}/{part}" for f in folders]) if folders else None
-
-        done = prior("outcomes")
-        if done is not None:
-            requests = requests.join(done.select("seq"), "seq", "left_anti")
-        orders, items, users = self.orders, self.items, self.users
-        created = None
-        if folders:
-            orders = orders.unionByName(prior("orders"))
-            items = items.unionByName(prior("items"))
-            created = prior("users").select("email", "id")
-            all_users = users.unionByName(prior("users"))
-            tops = {"orders": orders, "items": items, "users": all_users}
-            last = {k: df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for k, df in tops.items()}
-        else:
-            last = None
-        result = place_orders(requests, self.users, orders, items, last_ids=last, created=created)
-        folder = f"{self.base}/batches/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        for part, df in zip(PARTS, (result.outcomes, result.orders, result.items, result.users, result.quarantine)):
-            df.write.mode("errorifexists").parquet(f"{folder}/{part}")
-        write_marker(spark, folder, str(batch_id))
+        if batch_committed(spark, self.base, batch_id):
+            return
+        # Materialise the trigger's requests once: the frame comes out of the
+        # stream's dedup state, which should not be re-read by every step.
+        requests = requests.checkpoint()
+        folders = committed_folders(spark, self.base)
+        created = (spark.read.parquet(*[f"{f}/users" for f in folders]).select("email", "id")
+                   if folders else None)
+        last = self._last_ids(folders)
+        result = place_orders(requests, self.users, self.orders, self.items, last_ids=last, created=created)
+        issued = {"orders": result.orders, "items": result.items, "users": result.users}
+        ids = None
+        for k in ID_KEYS:
+            one = issued[k].agg(F.greatest(F.lit(last[k]), F.coalesce(F.max("id"), F.lit(0))).cast("bigint").alias(k))
+            ids = one if ids is None else ids.crossJoin(one)
+        commit_batch(spark, self.base, batch_id, {
+            "outcomes": result.outcomes, "orders": result.orders, "items": result.items, "users": result.users,
+            "quarantine": result.quarantine, "ids": ids})
 
 
 def start_intake_stream(spark: SparkSession, root: str, base: str, max_files: int | None = None,
                         source: str | None = None):
     job = IntakeStream(spark, root, base)
-    stream = read_stream(spark, root, "order_requests", max_files, path=source)
+    stream = read_stream(spark, root, "order_requests", max_files, path=source).dropDuplicates(["seq"])
     return (stream.writeStream.foreachBatch(lambda df, bid: job.process(df, bid))
             .option("checkpointLocation", f"{base}/checkpoint"))
 
 
 def intake_outcomes(spark: SparkSession, base: str) -> DataFrame:
-    folders = published_attempts(spark, base)
+    folders = committed_folders(spark, base)
     return spark.read.parquet(*[f"{f}/outcomes" for f in folders]).select(
         "seq", "accepted", "reason", "order_id", "customer_id", "new_customer")
 
