@@ -195,39 +195,49 @@ FROM k LEFT JOIN s ON k.key = s.key
 """
 
 
-def enforce_user_constraints(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Rebuild users under valid role, unique username and unique email, in id order;
-    only kept rows block later ones (nulls never clash).
-
-    Each round accepts every candidate that has the lowest id among remaining
-    candidates for both its username and its email (nothing earlier can block it),
-    then drops candidates that share a username or email with an accepted row.
-    Rounds repeat until no candidate remains; each round's state is checkpointed
-    to the shared folder so lineage stays short.
+def keep_first_unique(df: DataFrame, keys: list[str], order: str = "id", max_rounds: int = 1000) -> DataFrame:
+    """Rows of ``df`` kept when taken in ``order``: a row is dropped when any of its
+    ``keys`` equals that key of a row already kept; nulls never clash. Only kept
+    rows block later ones, so for (a, x), (b, x), (b, y) the first and third stay.
+
+    Each round accepts every remaining row that has the lowest ``order`` among
+    remaining rows for each of its keys (nothing earlier can block it), then
+    drops remaining rows that share a key with an accepted row. Rounds repeat
+    until no row remains; each round's state is checkpointed to the shared folder
+    so lineage stays short. The number of rounds is the length of the longest
+    chain of clashing rows.
     """
-    ensure_checkpoint_dir(users.sparkSession)
-    valid = F.col("role").isNull() | F.col("role").isin(*USER_ROLES)
-    cand = users.filter(valid).select("id", "username", "email").checkpoint()
+    ensure_checkpoint_dir(df.sparkSession)
+    cand = df.select(order, *keys).checkpoint()
     kept = None
     for _ in range(max_rounds):
         if cand.isEmpty():
             break
-        by_user = cand.filter(F.col("username").isNotNull()).groupBy("username").agg(F.min("id").alias("_mu"))
-        by_mail = cand.filter(F.col("email").isNotNull()).groupBy("email").agg(F.min("id").alias("_me"))
-        marked = cand.join(by_user, "username", "left").join(by_mail, "email", "left")
-        accepted = marked.filter((F.col("_mu").isNull() | (F.col("_mu") == F.col("id")))
-                                 & (F.col("_me").isNull() | (F.col("_me") == F.col("id")))) \
-                         .select("id", "username", "email").checkpoint()
+        marked = cand
+        lowest = F.lit(True)
+        for i, k in enumerate(keys):
+            first = cand.filter(F.col(k).isNotNull()).groupBy(k).agg(F.min(order).alias(f"_m{i}"))
+            marked = marked.join(first, k, "left")
+            lowest = lowest & (F.col(f"_m{i}").isNull() | (F.col(f"_m{i}") == F.col(order)))
+        accepted = marked.filter(lowest).select(order, *keys).checkpoint()
         kept = accepted if kept is None else kept.unionByName(accepted)
-        rest = cand.join(accepted.select("id"), "id", "left_anti")
-        taken_u = accepted.filter(F.col("username").isNotNull()).select("username").distinct()
-        taken_e = accepted.filter(F.col("email").isNotNull()).select("email").distinct()
-        cand = rest.join(taken_u, "username", "left_anti").join(taken_e, "email", "left_anti").checkpoint()
+        rest = cand.join(accepted.select(order), order, "left_anti")
+        for k in keys:
+            taken = accepted.filter(F.col(k).isNotNull()).select(k).distinct()
+            rest = rest.join(taken, k, "left_anti")
+        cand = rest.checkpoint()
     else:
-        raise RuntimeError("user constraint rebuild did not settle")
+        raise RuntimeError("unique-key rebuild did not settle")
     if kept is None:
-        return users.limit(0)
-    return users.join(kept.select("id"), "id", "left_semi")
+        return df.limit(0)
+    return df.join(kept.select(order), order, "left_semi")
+
+
+def enforce_user_constraints(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """Rebuild users under valid role, unique username and unique email, in id order;
+    only kept rows block later ones (nulls never clash)."""
+    valid = F.col("role").isNull() | F.col("role").isin(*USER_ROLES)
+    return keep_first_unique(users.filter(valid), ["username", "email"], "id", max_rounds)
 
 
 def find_orphans(products: DataFrame, inventory: DataFrame, users: DataFrame, orders: DataFrame,
@@ -308,11 +318,22 @@ def data_quality_report(products: DataFrame, inventory: DataFrame, users: DataFr
     return report.unionByName(orphan_rows)
 
 
-def insert_missing(target: DataFrame, batch: DataFrame, key: str = "name", source: str = "source_id") -> DataFrame:
-    """Idempotent load: batch rows whose ``key`` is new to ``target`` and not taken
-    by a batch row with a lower ``source`` id."""
-    fresh = batch.join(target.select(key).filter(F.col(key).isNotNull()).distinct(), key, "left_anti")
-    return first_by(fresh, [key], source)
+def insert_missing(target: DataFrame, batch: DataFrame, key="name", source: str = "source_id") -> DataFrame:
+    """Idempotent load: batch rows whose unique key (or keys) are new to ``target``
+    and not taken by a batch row with a lower ``source`` id.
+
+    One key is a left anti join and a first row per key. Several unique keys
+    (e.g. username and email) are anti-joined one by one, and the batch is then
+    rebuilt with ``keep_first_unique`` so that only rows actually loaded block
+    later ones.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    fresh = batch
+    for k in keys:
+        fresh = fresh.join(target.select(k).filter(F.col(k).isNotNull()).distinct(), k, "left_anti")
+    if len(keys) == 1:
+        return first_by(fresh, keys, source)
+    return keep_first_unique(fresh, keys, source)
 
 
 DATA_QUALITY_REPORT_SQL = f"""

@@ -88,3 +88,12 @@ def test_completed_grid_has_every_pair(spark):
     assert pairs == {(p, c) for p in (1, 2, 3) for c in ("A", "B")}
     assert full.count() == 7 and full.select("id").distinct().count() == 7
     assert stock.complete_stock_grid(full, prod).count() == 0
+
+
+def test_load_with_two_unique_keys(spark):
+    users = _users(spark, [(1, "ann", "Customer", "ann@example.test")])
+    batch = spark.createDataFrame([(10, "bob", "x@example.test"), (11, "cat", "x@example.test"),
+                                   (12, "cat", "y@example.test"), (13, "ann", "z@example.test"),
+                                   (14, None, None)], "source_id long, username string, email string")
+    added = sorted(r.source_id for r in quality.insert_missing(users, batch, ["username", "email"]).collect())
+    assert added == [10, 12, 14]
