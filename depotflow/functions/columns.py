@@ -133,3 +133,13 @@ def map_link(address, base: str) -> Column:
     """Search link for an address; null when the address is null or empty."""
     a = col(address)
     return F.when(blank_to_null(a).isNotNull(), F.concat(F.lit(base), uri_component(a)))
+
+
+def normalize_timestamps(df, text_cols=(), time_cols=()):
+    """Read stored time texts into UTC timestamps (``<col>_ts``) and derive the date,
+    'yyyyMMdd' code and 'd/M' label of timestamp columns (``<col>_date``,
+    ``<col>_code``, ``<col>_label``)."""
+    out = {f"{c}_ts": parse_time_text(c) for c in text_cols}
+    for c in time_cols:
+        out.update({f"{c}_date": F.to_date(col(c)), f"{c}_code": day_code(c), f"{c}_label": day_label(c)})
+    return df.withColumns(out)

@@ -165,16 +165,29 @@ class Intake:
 
 
 def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items: DataFrame,
-                 last_ids: dict | None = None, created: DataFrame | None = None) -> Intake:
+                 last_ids: dict | None = None, created: DataFrame | None = None,
+                 channel_checks: bool = False) -> Intake:
     """Place every readable request that has items (see module notes).
 
     ``last_ids`` may pass the last issued order, item and user ids in (keys
     ``orders``, ``items``, ``users``); by default the tables' highest ids are used.
     ``created`` (columns ``email``, ``id``) lists customers an earlier run already
-    created for new emails; their requests reuse those ids.
+    created for new emails; their requests reuse those ids. With
+    ``channel_checks`` the shop and counter rules of ``validate_requests`` also
+    refuse requests and fill their payment and address defaults.
     """
     ensure_checkpoint_dir(requests.sparkSession)
-    parsed = parse_order_requests(requests).withColumn("reason", _base_reason()).checkpoint()
+    parsed = parse_order_requests(requests)
+    if channel_checks:
+        checked = validate_requests(parsed).select(
+            "seq", "reason", F.col("payment_method").alias("_pm"), F.col("payment_status").alias("_ps"),
+            F.col("delivery_address").alias("_addr"))
+        parsed = (parsed.join(checked, "seq")
+                  .withColumn("payment_method", F.col("_pm")).withColumn("payment_status", F.col("_ps"))
+                  .withColumn("delivery_address", F.col("_addr")).drop("_pm", "_ps", "_addr"))
+    else:
+        parsed = parsed.withColumn("reason", _base_reason())
+    parsed = parsed.checkpoint()
     quarantine = parsed.filter("malformed").select("seq", "ts", "body")
     accepted = parsed.filter(F.col("reason").isNull())
     resolved = resolve_customers(accepted, users)

@@ -73,3 +73,10 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_normalize_timestamps_on_any_columns(spark):
+    df = spark.createDataFrame([("2025-01-09 13:23:46", datetime.datetime(2025, 7, 3, 23, 0))], "t string, at timestamp")
+    row = C.normalize_timestamps(df, ["t"], ["at"]).first()
+    assert row.t_ts == datetime.datetime(2025, 1, 9, 13, 23, 46)
+    assert (row.at_date, row.at_code, row.at_label) == (datetime.date(2025, 7, 3), "20250703", "3/7")

@@ -124,3 +124,18 @@ def test_snapshot_is_published_last(spark, scratch):
     folder = publish_snapshot(spark, {"a": df, "b": df}, f"{scratch}/snaps")
     assert is_published(spark, folder)
     assert spark.read.parquet(f"{folder}/a").count() == 3
+
+
+def test_channel_checks_refuse_and_fill_defaults(spark):
+    web = {"items": [{"product_id": 1, "quantity": 1, "price": 1}], "payment_method": "Card"}
+    counter = {"items": [{"product_id": 1, "quantity": 1, "price": 1}], "customer_email": "c@example.test",
+               "contact_number": "070-1111111"}
+    reqs = _requests(spark, [json.dumps(web)]).unionByName(
+        _requests(spark, [json.dumps(counter)], "counter").withColumn("seq", F.lit(2).cast("bigint")))
+    result = intake.place_orders(reqs, _users(spark), _empty(spark, SHOP_ORDERS), _empty(spark, ORDER_ITEMS),
+                                 channel_checks=True)
+    out = {r.seq: r.reason for r in result.outcomes.collect()}
+    assert out == {1: "missing_contact", 2: None}
+    order = result.orders.collect()[0]
+    assert (order.payment_method, order.payment_status, order.delivery_address) == ("Cash", "Pending",
+                                                                                    "Counter Pickup")
