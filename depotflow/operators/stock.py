@@ -484,9 +484,7 @@ def post_approval_low_stock(stock: DataFrame, products: DataFrame, threshold: in
             .orderBy("quantity", "product_id", "rdc_location"))
 
 
-def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataFrame) -> DataFrame:
-    """Stock per non-null key after every set, upsert and decision event in seq
-    order (transfer requests move no stock). The batch form of the stock stream."""
+def _events_fold(inventory: DataFrame, transfers: DataFrame, events: DataFrame):
     ev = distinct_requests(events)
     keys = key_rows(inventory)
     rows_of = keys.select(F.col("id").alias("inventory_id"), F.col("product_id").alias("_p"),
@@ -496,11 +494,18 @@ def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataF
                     F.col("_l").alias("rdc_location"), "quantity"))
     ups = (upsert_requests(ev).filter(F.col("reason").isNull())
            .select("seq", "ts", F.lit("set").alias("kind"), "product_id", "rdc_location", "quantity"))
-    dec = _decisions(transfers, ev).filter("_known").drop("_known")
-    requests = _shape(sets).unionByName(_shape(ups)).unionByName(_shape(dec))
+    dec = _decisions(transfers, ev)
+    requests = _shape(sets).unionByName(_shape(ups)).unionByName(_shape(dec.filter("_known").drop("_known")))
     products = requests.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     opening = keys.join(products, "product_id", "left_semi").select("product_id", "rdc_location", "quantity")
-    folded = run_fold(opening, requests.drop("step"))
+    unknown = dec.filter(~F.col("_known")).select("seq", "transfer_id", F.lit("not_found").alias("outcome"))
+    return keys, run_fold(opening, requests.drop("step")), unknown
+
+
+def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataFrame) -> DataFrame:
+    """Stock per non-null key after every set, upsert and decision event in seq
+    order (transfer requests move no stock). The batch form of the stock stream."""
+    keys, folded, _ = _events_fold(inventory, transfers, events)
     balances = folded.filter(F.col("rec") == "balance").select(*KEY, F.col("quantity").alias("_q"),
                                                                F.lit(True).alias("_hit"))
     held = keys.select(*KEY, "quantity")
@@ -511,6 +516,14 @@ def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataF
     return kept.unionByName(new)
 
 
+def stock_event_outcomes(inventory: DataFrame, transfers: DataFrame, events: DataFrame) -> DataFrame:
+    """Outcome of every decision when sets and upserts are applied in the same seq
+    order (the batch form of the stock stream's decision outcomes)."""
+    _, folded, unknown = _events_fold(inventory, transfers, events)
+    return (folded.filter(F.col("rec") == "outcome").select("seq", "transfer_id", "outcome")
+            .unionByName(unknown))
+
+
 def snapshot_inventory(inventory: DataFrame, path: str) -> bool:
     """Save the deduplicated inventory (lowest id per key, nulls grouped) as a new
     table at ``path`` unless it exists; returns whether it wrote."""
@@ -593,7 +606,7 @@ WHERE a.quantity < 15 ORDER BY a.quantity, a.product_id, a.rdc_location
 # Reference SQL for stock after every set, upsert and decision event in seq
 # order: the recursive fold above with 'put' steps that replace one key's
 # quantity (sets on a key's lowest-id row, valid upserts).
-STOCK_AFTER_EVENTS_SQL = """
+_EVENTS_FOLD_SQL = """
 WITH RECURSIVE
 ev AS (SELECT DISTINCT ON (seq) * FROM stock_events),
 keyrows AS (SELECT product_id, rdc_location, arg_min_null(quantity, id) AS quantity, min(id) AS id FROM inventory
@@ -619,7 +632,7 @@ opening AS (SELECT p.product_id,
             GROUP BY p.product_id),
 r AS (
   SELECT product_id, CAST(0 AS BIGINT) AS k, bal, CAST(MAP {} AS MAP(BIGINT, VARCHAR)) AS st,
-         CAST(NULL AS VARCHAR) AS outcome
+         CAST(NULL AS VARCHAR) AS outcome, CAST(NULL AS BIGINT) AS seq, CAST(NULL AS BIGINT) AS transfer_id
   FROM opening
   UNION ALL
   SELECT s.product_id, s.k,
@@ -634,7 +647,7 @@ r AS (
          CASE WHEN x.outcome = 'approved' THEN map_concat(r.st, MAP {s.transfer_id: 'Approved'})
               WHEN x.outcome = 'set' THEN map_concat(r.st, MAP {s.transfer_id: s.dec_status})
               ELSE r.st END,
-         x.outcome
+         x.outcome, s.seq, s.transfer_id
   FROM r JOIN steps s ON s.product_id IS NOT DISTINCT FROM r.product_id AND s.k = r.k + 1,
   LATERAL (SELECT CASE
       WHEN s.kind = 'put' THEN 'put'
@@ -646,6 +659,9 @@ r AS (
       ELSE 'approved' END AS outcome) x
 ),
 fin AS (SELECT product_id, arg_max(bal, k) AS bal FROM r GROUP BY product_id)
+"""
+
+STOCK_AFTER_EVENTS_SQL = _EVENTS_FOLD_SQL + """
 SELECT k.product_id, k.rdc_location, k.quantity FROM keyrows k
 WHERE k.product_id NOT IN (SELECT product_id FROM fin WHERE product_id IS NOT NULL)
 UNION ALL
@@ -677,3 +693,11 @@ SELECT t.id, t.product_id, t.quantity, t.from_rdc, t.to_rdc,
        CASE WHEN eff.transfer_id IS NOT NULL THEN eff.at ELSE t.approved_date END AS approved_date
 FROM transfers t LEFT JOIN eff ON eff.transfer_id = t.id
 """
+
+
+STOCK_EVENT_OUTCOMES_SQL = _EVENTS_FOLD_SQL + """
+SELECT seq, transfer_id, outcome FROM r WHERE outcome IS NOT NULL AND outcome <> 'put'
+UNION ALL
+SELECT e.seq, e.transfer_id, 'not_found' FROM ev e
+WHERE e.kind = 'decision' AND NOT EXISTS (SELECT 1 FROM transfers t WHERE t.id = e.transfer_id)
+"""

@@ -22,12 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from depotflow.operators.stock import KEY, STOCK_AFTER_EVENTS_SQL, StockBook, key_rows
+from depotflow.operators.stock import KEY, STOCK_AFTER_EVENTS_SQL, STOCK_EVENT_OUTCOMES_SQL, StockBook, key_rows
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
 from depotflow.streaming.common import read_stream, run_available
 
-OUT_SCHEMA = "rec string, product_id long, rdc_location string, quantity long, created boolean, version long, seq long"
+OUT_SCHEMA = ("rec string, product_id long, rdc_location string, quantity long, created boolean, version long, "
+              "seq long, transfer_id long, outcome string")
 STATE_SCHEMA = "book string, version long"
 
 
@@ -87,15 +88,18 @@ def update_product(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     for seq, kind, loc, qty, tid, status, t_qty, src, dst, t_status in events:
         seq = int(seq)
         if seq <= version:
-            rows.append(("late", key[0], None, None, None, version, seq))
+            rows.append(("late", key[0], None, None, None, version, seq, None, None))
             continue
         version = seq
         if kind in ("set", "upsert"):
             book.put(_v(loc), _i(qty))
         elif kind == "decision":
-            book.decide(int(tid), _v(t_status), _v(status), _i(t_qty), _v(src), _v(dst))
+            outcome, _ = book.decide(int(tid), _v(t_status), _v(status), _i(t_qty), _v(src), _v(dst))
+            rows.append(("outcome", key[0], None, None, None, version, seq, int(tid), outcome))
+        elif kind == "unknown":
+            rows.append(("outcome", key[0], None, None, None, version, seq, _i(tid), "not_found"))
     for loc in book.touched:
-        rows.append(("balance", key[0], loc, book.bal[loc], loc in book.created, version, None))
+        rows.append(("balance", key[0], loc, book.bal[loc], loc in book.created, version, None, None, None))
     book.touched = set()
     book.unkeyed = []
     state.update((_dump(book), version))
@@ -118,8 +122,10 @@ def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame
     t = transfers.select(F.col("id").alias("transfer_id"), F.col("product_id").alias("_t_product"),
                          F.col("quantity").alias("t_quantity"), F.col("from_rdc").alias("_from"),
                          F.col("to_rdc").alias("_to"), F.col("status").alias("t_status"))
+    # Decisions naming no stored transfer are kept as 'unknown' (reported not_found).
     decisions = (events.filter(F.col("kind") == "decision").drop("product_id", "from_rdc", "to_rdc")
-                 .join(t, "transfer_id", "inner")
+                 .join(t.withColumn("_known", F.lit(True)), "transfer_id", "left")
+                 .withColumn("kind", F.when(F.col("_known"), F.lit("decision")).otherwise(F.lit("unknown")))
                  .withColumnRenamed("_t_product", "product_id").withColumnRenamed("_from", "from_rdc")
                  .withColumnRenamed("_to", "to_rdc"))
     cols = [("product_id", "bigint"), ("seq", "bigint"), ("kind", "string"), ("rdc_location", "string"),
@@ -153,6 +159,22 @@ def current_stock(spark: SparkSession, sink: str, inventory: DataFrame) -> DataF
     return kept.unionByName(new)
 
 
+def decision_outcomes(spark: SparkSession, sink: str) -> DataFrame:
+    """Outcome of every decision the stream applied (late ones are not applied)."""
+    written = spark.read.schema(OUT_SCHEMA).parquet(sink).filter(F.col("rec") == "outcome")
+    return written.select("seq", "transfer_id", "outcome").distinct()
+
+
+def stock_decision_outcomes_stream(spark, root, max_files: int | None = None):
+    """Per-decision outcomes of the stock stream over the stock events."""
+    base = work_dir(spark, "stock-outcomes")
+    inventory = read_table(spark, root, "inventory")
+    transfers = read_table(spark, root, "transfers")
+    run_available(start_stock_stream(read_stream(spark, root, "stock_events", max_files), inventory, transfers,
+                                     f"{base}/balances", f"{base}/checkpoint"))
+    return decision_outcomes(spark, f"{base}/balances")
+
+
 def stock_levels_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "stock-stream")
     inventory = read_table(spark, root, "inventory")
@@ -164,3 +186,6 @@ def stock_levels_stream(spark, root, max_files: int | None = None):
 
 # The stream's final stock equals the batch fold over all events in seq order.
 STOCK_LEVELS_SQL = STOCK_AFTER_EVENTS_SQL
+
+# The stream's decision outcomes equal the batch fold's over all events in seq order.
+STOCK_DECISION_OUTCOMES_SQL = STOCK_EVENT_OUTCOMES_SQL

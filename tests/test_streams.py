@@ -89,8 +89,11 @@ def test_stock_stream_equals_batch(spark, sf001, scratch):
     sink, ck = f"{scratch}/balances", f"{scratch}/ck"
     _run_in_two_steps(spark, sf001, "stock_events", scratch,
                       lambda s: stock_levels.start_stock_stream(s, inv, tr, sink, ck))
-    want = stock.stock_after_events(inv, tr, read_table(spark, sf001, "stock_events"))
+    ev = read_table(spark, sf001, "stock_events")
+    want = stock.stock_after_events(inv, tr, ev)
     assert rows(stock_levels.current_stock(spark, sink, inv)) == rows(want)
+    outcomes = stock.stock_event_outcomes(inv, tr, ev)
+    assert rows(stock_levels.decision_outcomes(spark, sink)) == rows(outcomes)
 
 
 def test_intake_stream_equals_batch(spark, sf001, scratch):
