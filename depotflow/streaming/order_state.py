@@ -122,6 +122,14 @@ def current_orders(spark: SparkSession, base: str, orders: DataFrame) -> DataFra
         F.coalesce(F.col("_dispatches"), F.lit(0)).cast("bigint").alias("dispatches"))
 
 
+def order_state_late_events(spark, root, max_files: int | None = None):
+    """Events the order-state stream reported late over the order events."""
+    base = work_dir(spark, "order-late")
+    orders = read_table(spark, root, "shop_orders")
+    run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders, base))
+    return late_events(spark, base)
+
+
 def order_state_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "order-stream")
     orders = read_table(spark, root, "shop_orders")
@@ -172,3 +180,12 @@ SELECT o.id, CASE WHEN s.order_id IS NOT NULL THEN s.status ELSE o.status END AS
 FROM shop_orders o LEFT JOIN s ON s.order_id = o.id LEFT JOIN p ON p.order_id = o.id
 LEFT JOIN d ON d.order_id = o.id
 """
+
+
+# With every event arriving in one trigger, the late events are the repeated
+# deliveries of a seq for a known order.
+ORDER_STATE_LATE_EVENTS_SQL = """
+SELECT e.order_id, e.seq FROM order_events e JOIN shop_orders o ON o.id = e.order_id
+WHERE e.kind IN ('status', 'payment', 'dispatch')
+GROUP BY e.order_id, e.seq HAVING count(*) > 1
+"""
