@@ -96,17 +96,19 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str =
 def assign_ids(df: DataFrame, order: list[Column], last_id: Column, out: str = "id") -> DataFrame:
     """Surrogate ids ``last_id + 1, last_id + 2, ...`` in ``order``.
 
-    ``last_id`` is a Column over a one-row frame cross-joined in (for example the
-    maximum id of the target table), so ids never reuse an issued id.
+    ``last_id`` is a Column, for example the literal highest id of the target
+    table (``with_last_id``), so ids never reuse an issued id.
     """
     ranked = rank_within(df, [], order, out="_rank")
     return ranked.withColumn(out, (last_id + F.col("_rank")).cast("bigint")).drop("_rank")
 
 
-def with_last_id(df: DataFrame, table: DataFrame, id_col: str = "id", alias: str = "_last_id") -> DataFrame:
-    """Attach the highest issued id of ``table`` (0 when empty) as a column.
+def last_issued_id(table: DataFrame, id_col: str = "id") -> int:
+    """The highest id issued in ``table`` (0 when empty): one scalar, read once."""
+    top = table.agg(F.max(id_col)).first()[0]
+    return int(top or 0)
 
-    The right side is a single aggregated row, so the broadcast is bounded.
-    """
-    top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias(alias))
-    return df.crossJoin(F.broadcast(top))
+
+def with_last_id(df: DataFrame, table: DataFrame, id_col: str = "id", alias: str = "_last_id") -> DataFrame:
+    """Attach the highest issued id of ``table`` (0 when empty) as a literal column."""
+    return df.withColumn(alias, F.lit(last_issued_id(table, id_col)).cast("bigint"))

@@ -17,10 +17,15 @@ DELIVERED = ("Delivered", "Completed")
 def overview_stats(orders: DataFrame, users: DataFrame) -> DataFrame:
     """Headline figures in one row: order count, revenue (0.00 when none) and the
     number of Customer accounts. Orphan and junk-status orders count."""
-    o = orders.agg(F.count(F.lit(1)).alias("total_orders"),
-                   F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue"))
-    u = users.agg(F.count(F.when(F.col("role") == "Customer", 1)).alias("total_customers"))
-    return o.crossJoin(u)
+    # One aggregate over both tables (no join): each row counts toward its own figure.
+    o = orders.select(F.lit(1).alias("_order"), F.col("total_amount").alias("_amount"),
+                      F.lit(None).cast("string").alias("_role"))
+    u = users.select(F.lit(0).alias("_order"), F.lit(None).cast("decimal(18,2)").alias("_amount"),
+                     F.col("role").alias("_role"))
+    return o.unionByName(u).agg(
+        F.coalesce(F.sum("_order"), F.lit(0)).cast("bigint").alias("total_orders"),
+        F.coalesce(F.sum("_amount"), F.lit(0)).cast("decimal(18,2)").alias("total_revenue"),
+        F.count(F.when(F.col("_role") == "Customer", 1)).alias("total_customers"))
 
 
 OVERVIEW_STATS_SQL = """
@@ -78,10 +83,13 @@ def sales_dashboard(orders: DataFrame, users: DataFrame, days: int = 30, chart_d
     daily = daily_sales(orders, days)
     chart = sales_vs_peak(daily, chart_days).select("date", "pct", "label")
     stats = overview_stats(orders, users)
-    return (daily.join(chart, "date", "left")
-            .crossJoin(F.broadcast(stats))
-            .select("date", "orders", "total", "pct", "label",
-                    "total_orders", "total_revenue", "total_customers")
+    totals = ["total_orders", "total_revenue", "total_customers"]
+    # At most 30 day rows and one totals row: the totals are spread over the
+    # day rows with a window over that small set, then the totals row is dropped.
+    rows = daily.join(chart, "date", "left").unionByName(stats, allowMissingColumns=True)
+    whole = Window.partitionBy()
+    return (rows.select("date", "orders", "total", "pct", "label", *[F.max(c).over(whole).alias(c) for c in totals])
+            .filter(F.col("date").isNotNull())
             .orderBy(F.desc("date")))
 
 

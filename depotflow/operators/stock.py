@@ -28,8 +28,8 @@ from depotflow.functions.requests import assign_ids, distinct_requests, first_by
 
 KEY = ["product_id", "rdc_location"]
 LOW_STOCK_THRESHOLD = 15
-# Above this many centres the grid is built without broadcasting the centre list.
-BROADCAST_CENTRES_LIMIT = 100_000
+# The most centres the stock grid expands each product with.
+BROADCAST_CENTRES_LIMIT = 10_000
 
 
 def key_rows(inventory: DataFrame) -> DataFrame:
@@ -122,14 +122,20 @@ def complete_stock_grid(inventory: DataFrame, products: DataFrame, centres: Data
     """Missing (product, centre) rows with the opening quantity. ``centres``
     (column ``rdc_location``) defaults to every distinct non-null location held.
 
-    The output is by definition products x centres minus existing keys. The centre
-    list is broadcast only after its size is checked against a bound.
+    The output is by definition every product at every listed centre, minus the
+    keys inventory holds. The centre list is a handful of names: it is checked
+    against a bound, read once, and each product row is expanded with it inside
+    its own task (no join); the missing pairs then come from an anti join with
+    the held keys.
     """
     if centres is None:
         centres = inventory.filter(F.col("rdc_location").isNotNull()).select("rdc_location").distinct()
-    n_centres = centres.count()
-    right = F.broadcast(centres) if n_centres <= BROADCAST_CENTRES_LIMIT else centres
-    grid = products.select(F.col("id").alias("product_id")).crossJoin(right)
+    listed = centres.limit(BROADCAST_CENTRES_LIMIT + 1).collect()
+    if len(listed) > BROADCAST_CENTRES_LIMIT:
+        raise ValueError(f"more than {BROADCAST_CENTRES_LIMIT} centres; pass the centre list explicitly")
+    names = sorted(r.rdc_location for r in listed)
+    grid = products.select(F.col("id").alias("product_id"),
+                           F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")).alias("rdc_location"))
     held = inventory.select(*KEY).filter(F.col("product_id").isNotNull() & F.col("rdc_location").isNotNull())
     qty = opening_quantity if hasattr(opening_quantity, "alias") else F.lit(opening_quantity)
     return (grid.join(held, KEY, "left_anti")

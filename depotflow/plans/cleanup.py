@@ -35,13 +35,19 @@ def clean_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Da
 
 
 def row_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    out = None
+    # One aggregate over all inputs and outputs: each row counts for its table and side.
+    tagged = None
     for name in CLEANED:
-        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        one = b.crossJoin(a).select(F.lit(name).alias("table"), "rows_before", "rows_after")
-        out = one if out is None else out.unionByName(one)
-    return out
+        for side, frames in (("rows_before", before), ("rows_after", after)):
+            one = frames[name].select(F.lit(name).alias("table"), F.lit(side).alias("_side"))
+            tagged = one if tagged is None else tagged.unionByName(one)
+    counts = tagged.groupBy("table").agg(
+        F.count(F.when(F.col("_side") == "rows_before", 1)).alias("rows_before"),
+        F.count(F.when(F.col("_side") == "rows_after", 1)).alias("rows_after"))
+    names = tagged.sparkSession.createDataFrame([(n,) for n in CLEANED], "table string")
+    return names.join(counts, "table", "left").select(
+        "table", F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        F.coalesce("rows_after", F.lit(0)).alias("rows_after"))
 
 
 def load(spark, root) -> dict[str, DataFrame]:

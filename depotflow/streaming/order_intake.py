@@ -66,10 +66,8 @@ class IntakeStream:
         last = self._last_ids(folders)
         result = place_orders(requests, self.users, self.orders, self.items, last_ids=last, created=created)
         issued = {"orders": result.orders, "items": result.items, "users": result.users}
-        ids = None
-        for k in ID_KEYS:
-            one = issued[k].agg(F.greatest(F.lit(last[k]), F.coalesce(F.max("id"), F.lit(0))).cast("bigint").alias(k))
-            ids = one if ids is None else ids.crossJoin(one)
+        tops = [max(last[k], int(issued[k].agg(F.max("id")).first()[0] or 0)) for k in ID_KEYS]
+        ids = spark.createDataFrame([tuple(tops)], ", ".join(f"{k} bigint" for k in ID_KEYS))
         commit_batch(spark, self.base, batch_id, {
             "outcomes": result.outcomes, "orders": result.orders, "items": result.items, "users": result.users,
             "quarantine": result.quarantine, "ids": ids})
