@@ -76,3 +76,23 @@ def committed_folders(spark: SparkSession, base: str) -> list[str]:
     fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
     found = fs.globStatus(pattern) or []
     return sorted(str(st.getPath().getParent().toString()) for st in found)
+
+
+class StaticSides:
+    """Static inputs of stream-static joins, kept (memory, spilling to disk) for
+    the life of one stream run so that triggers do not re-read and re-shuffle
+    them; ``release`` drops them when the run ends."""
+
+    def __init__(self):
+        self.frames: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.frames.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self.frames:
+            df.unpersist()
+        self.frames.clear()

@@ -25,16 +25,19 @@ from pyspark.sql import functions as F
 from depotflow.functions.columns import blank_to_null, iso_utc_millis
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
-from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
-                                        run_available)
+from depotflow.streaming.common import (StaticSides, batch_committed, commit_batch, committed_folders,
+                                        read_stream, run_available)
 
 EVENT_FIELDS = ["seq", "kind", "changes_status", "new_status", "payment_status", "payment_reference",
                 "reconciled_at"]
 
 
-def prepare_events(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order events of the three kinds for known orders, with each one's effect."""
+def prepare_events(events: DataFrame, orders: DataFrame, keep=None) -> DataFrame:
+    """Order events of the three kinds for known orders, with each one's effect.
+    ``keep`` (e.g. ``StaticSides.keep``) holds the stored-orders side across triggers."""
     o = orders.select(F.col("id").alias("order_id"), F.col("delivery_code").alias("_stored_code"))
+    if keep is not None:
+        o = keep(o)
     ev = events.filter(F.col("kind").isin("status", "payment", "dispatch") & F.col("order_id").isNotNull())
     ev = ev.join(o, "order_id", "inner")
     accepted = (F.col("status") != "Delivered") | F.col("status").isNull() | \
@@ -68,14 +71,14 @@ def state_of(lists: DataFrame) -> DataFrame:
     return lists.select("order_id", change.alias("_change"), pay.alias("_pay"), dispatches.alias("_dispatches"))
 
 
-def start_order_stream(events: DataFrame, orders: DataFrame, base: str):
+def start_order_stream(events: DataFrame, orders: DataFrame, base: str, keep=None):
     spark = events.sparkSession
 
     def commit(changed: DataFrame, batch_id: int) -> None:
         if not batch_committed(spark, base, batch_id):
             commit_batch(spark, base, batch_id, {"orders": changed.withColumn("batch", F.lit(batch_id))})
 
-    return (event_lists(prepare_events(events, orders)).writeStream.outputMode("update").foreachBatch(commit)
+    return (event_lists(prepare_events(events, orders, keep)).writeStream.outputMode("update").foreachBatch(commit)
             .option("checkpointLocation", f"{base}/checkpoint"))
 
 
@@ -126,14 +129,24 @@ def order_state_late_events(spark, root, max_files: int | None = None):
     """Events the order-state stream reported late over the order events."""
     base = work_dir(spark, "order-late")
     orders = read_table(spark, root, "shop_orders")
-    run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders, base))
+    sides = StaticSides()
+    try:
+        run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders, base,
+                                         sides.keep))
+    finally:
+        sides.release()
     return late_events(spark, base)
 
 
 def order_state_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "order-stream")
     orders = read_table(spark, root, "shop_orders")
-    run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders, base))
+    sides = StaticSides()
+    try:
+        run_available(start_order_stream(read_stream(spark, root, "order_events", max_files), orders, base,
+                                         sides.keep))
+    finally:
+        sides.release()
     return current_orders(spark, base, orders)
 
 

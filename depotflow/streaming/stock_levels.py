@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from depotflow.operators.stock import KEY, STOCK_AFTER_EVENTS_SQL, STOCK_EVENT_OUTCOMES_SQL, StockBook, key_rows
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
-from depotflow.streaming.common import read_stream, run_available
+from depotflow.streaming.common import StaticSides, read_stream, run_available
 
 OUT_SCHEMA = ("rec string, product_id long, rdc_location string, quantity long, created boolean, version long, "
               "seq long, transfer_id long, outcome string")
@@ -106,11 +106,13 @@ def update_product(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     yield pd.DataFrame.from_records(rows, columns=_OUT_COLS)
 
 
-def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Stream rows keyed by product, each carrying the product's opening stock."""
-    lowest = key_rows(inventory)
-    opening = lowest.groupBy("product_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("rdc_location", "quantity"))).alias("opening"))
+def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame, keep=None) -> DataFrame:
+    """Stream rows keyed by product, each carrying the product's opening stock.
+    ``keep`` (e.g. ``StaticSides.keep``) holds the stored sides across triggers."""
+    keep = keep or (lambda df: df)
+    lowest = keep(key_rows(inventory))
+    opening = keep(lowest.groupBy("product_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("rdc_location", "quantity"))).alias("opening")))
     rows_of = lowest.select(F.col("id").alias("inventory_id"), F.col("product_id").alias("_row_product"),
                             F.col("rdc_location").alias("_row_location"))
     sets = (events.filter(F.col("kind") == "set").drop("product_id", "rdc_location")
@@ -119,9 +121,9 @@ def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame
     ups = events.filter((F.col("kind") == "upsert") & F.col("product_id").isNotNull() & (F.col("product_id") != 0)
                         & F.col("rdc_location").isNotNull() & (F.col("rdc_location") != "")
                         & F.col("quantity").isNotNull() & (F.col("quantity") >= 0))
-    t = transfers.select(F.col("id").alias("transfer_id"), F.col("product_id").alias("_t_product"),
-                         F.col("quantity").alias("t_quantity"), F.col("from_rdc").alias("_from"),
-                         F.col("to_rdc").alias("_to"), F.col("status").alias("t_status"))
+    t = keep(transfers.select(F.col("id").alias("transfer_id"), F.col("product_id").alias("_t_product"),
+                              F.col("quantity").alias("t_quantity"), F.col("from_rdc").alias("_from"),
+                              F.col("to_rdc").alias("_to"), F.col("status").alias("t_status")))
     # Decisions naming no stored transfer are kept as 'unknown' (reported not_found).
     decisions = (events.filter(F.col("kind") == "decision").drop("product_id", "from_rdc", "to_rdc")
                  .join(t.withColumn("_known", F.lit(True)), "transfer_id", "left")
@@ -139,8 +141,9 @@ def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame
     return typed.join(opening, "product_id", "left")
 
 
-def start_stock_stream(events: DataFrame, inventory: DataFrame, transfers: DataFrame, sink: str, checkpoint: str):
-    states = (prepare_events(events, inventory, transfers).groupBy("product_id")
+def start_stock_stream(events: DataFrame, inventory: DataFrame, transfers: DataFrame, sink: str, checkpoint: str,
+                       keep=None):
+    states = (prepare_events(events, inventory, transfers, keep).groupBy("product_id")
               .applyInPandasWithState(update_product, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
     return (states.writeStream.format("parquet").outputMode("append")
             .option("path", sink).option("checkpointLocation", checkpoint))
@@ -170,8 +173,12 @@ def stock_decision_outcomes_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "stock-outcomes")
     inventory = read_table(spark, root, "inventory")
     transfers = read_table(spark, root, "transfers")
-    run_available(start_stock_stream(read_stream(spark, root, "stock_events", max_files), inventory, transfers,
-                                     f"{base}/balances", f"{base}/checkpoint"))
+    sides = StaticSides()
+    try:
+        run_available(start_stock_stream(read_stream(spark, root, "stock_events", max_files), inventory, transfers,
+                                         f"{base}/balances", f"{base}/checkpoint", sides.keep))
+    finally:
+        sides.release()
     return decision_outcomes(spark, f"{base}/balances")
 
 
@@ -179,8 +186,12 @@ def stock_levels_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "stock-stream")
     inventory = read_table(spark, root, "inventory")
     transfers = read_table(spark, root, "transfers")
-    run_available(start_stock_stream(read_stream(spark, root, "stock_events", max_files), inventory, transfers,
-                                     f"{base}/balances", f"{base}/checkpoint"))
+    sides = StaticSides()
+    try:
+        run_available(start_stock_stream(read_stream(spark, root, "stock_events", max_files), inventory, transfers,
+                                         f"{base}/balances", f"{base}/checkpoint", sides.keep))
+    finally:
+        sides.release()
     return current_stock(spark, f"{base}/balances", inventory)
 
 
