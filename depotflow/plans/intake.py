@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotflow.functions.columns import blank_to_null
-from depotflow.functions.requests import assign_ids, distinct_requests, with_last_id
+from depotflow.functions.requests import assign_ids, distinct_requests, last_issued_id
 from depotflow.operators.users import identifiers
 from depotflow.session import ensure_checkpoint_dir
 from depotflow.sources.schemas import MONEY, ORDER_BODY_TEXT, ORDER_ITEM
@@ -192,10 +192,10 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     accepted = parsed.filter(F.col("reason").isNull())
     resolved = resolve_customers(accepted, users)
 
-    def last(table, key):
-        if last_ids and key in last_ids:
-            return F.lit(last_ids[key]).cast("bigint")
-        return None
+    def last(table, key) -> F.Column:
+        """The last issued id: given by the caller, else the table's highest id (one scalar)."""
+        value = last_ids[key] if last_ids and key in last_ids else last_issued_id(table)
+        return F.lit(value).cast("bigint")
 
     # New customers: one per new email, created in order of its first request.
     new_rows = resolved.filter(F.col("_branch") == "new")
@@ -206,10 +206,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     firsts = new_rows.groupBy("_email").agg(
         F.min("seq").alias("_first_seq"),
         F.min_by(named, F.when(named.isNotNull(), F.col("seq"))).alias("_name"))
-    firsts = with_last_id(firsts, users, alias="_last_user")
-    uid_base = last(users, "users")
-    new_users = assign_ids(firsts, [F.col("_first_seq").asc()],
-                           uid_base if uid_base is not None else F.col("_last_user"), out="_new_uid")
+    new_users = assign_ids(firsts, [F.col("_first_seq").asc()], last(users, "users"), out="_new_uid")
     new_users = new_users.select("_email", "_new_uid", "_name").checkpoint()
 
     all_new = new_users.select("_email", "_new_uid")
@@ -222,11 +219,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
             .otherwise(F.lit(COUNTER_ACCOUNT).cast("bigint")))
     resolved = resolved.withColumn("_cust", cust).withColumn("_new", F.col("_branch") == "new")
 
-    oid_base = last(orders, "orders")
-    staged = with_last_id(resolved, orders, alias="_last_order")
-    placed = assign_ids(staged, [F.col("seq").asc()],
-                        oid_base if oid_base is not None else F.col("_last_order"), out="_order_id")
-    placed = placed.drop("_last_order").checkpoint()
+    placed = assign_ids(resolved, [F.col("seq").asc()], last(orders, "orders"), out="_order_id").checkpoint()
 
     codes = delivery_codes(placed.select(F.col("_order_id").alias("id")), orders)
     new_orders = (placed.join(codes, placed["_order_id"] == codes["id"], "inner")
@@ -242,10 +235,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
                           F.lit(None).cast("string").alias("reconciled_at")))
 
     merged = explode_order_items(placed.select(F.col("_order_id").alias("order_id"), "items"))
-    iid_base = last(items, "items")
-    merged = with_last_id(merged, items, alias="_last_item")
-    new_items = assign_ids(merged, [F.col("order_id").asc(), F.col("_pos").asc()],
-                           iid_base if iid_base is not None else F.col("_last_item"))
+    new_items = assign_ids(merged, [F.col("order_id").asc(), F.col("_pos").asc()], last(items, "items"))
     new_items = new_items.select("id", "order_id", "product_id", "quantity", "price")
 
     users_out = new_users.select(F.col("_new_uid").alias("id"), F.col("_email").alias("username"),

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from depotflow.plans.intake import place_orders
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
-from depotflow.streaming.common import (batch_committed, commit_batch, committed_folders, read_stream,
-                                        run_available)
+from depotflow.streaming.common import (StaticSides, batch_committed, commit_batch, committed_folders,
+                                        read_stream, run_available)
 
 ID_KEYS = ("orders", "items", "users")
 
@@ -37,11 +37,15 @@ ID_KEYS = ("orders", "items", "users")
 class IntakeStream:
     """State of one streaming intake: stored tables and the output folder."""
 
-    def __init__(self, spark: SparkSession, root: str, base: str):
+    def __init__(self, spark: SparkSession, root: str, base: str, keep=None):
+        keep = keep or (lambda df: df)
         self.spark, self.base = spark, base
-        self.users = read_table(spark, root, "app_users")
-        self.orders = read_table(spark, root, "shop_orders")
-        self.items = read_table(spark, root, "order_items")
+        # Only what the intake reads from the stored tables: identifiers of
+        # accounts, held delivery codes and ids.
+        self.users = keep(read_table(spark, root, "app_users").select("id", "username", "email", "role",
+                                                                       "credential_digest"))
+        self.orders = keep(read_table(spark, root, "shop_orders").select("id", "delivery_code"))
+        self.items = read_table(spark, root, "order_items").select("id")
 
     def _last_ids(self, folders: list[str]) -> dict:
         """Last ids issued: from the committed triggers, else the stored tables' highest."""
@@ -74,8 +78,8 @@ class IntakeStream:
 
 
 def start_intake_stream(spark: SparkSession, root: str, base: str, max_files: int | None = None,
-                        source: str | None = None):
-    job = IntakeStream(spark, root, base)
+                        source: str | None = None, keep=None):
+    job = IntakeStream(spark, root, base, keep)
     stream = read_stream(spark, root, "order_requests", max_files, path=source).dropDuplicates(["seq"])
     return (stream.writeStream.foreachBatch(lambda df, bid: job.process(df, bid))
             .option("checkpointLocation", f"{base}/checkpoint"))
@@ -89,5 +93,9 @@ def intake_outcomes(spark: SparkSession, base: str) -> DataFrame:
 
 def order_intake_stream(spark, root, max_files: int | None = None):
     base = work_dir(spark, "intake-stream")
-    run_available(start_intake_stream(spark, root, base, max_files))
+    sides = StaticSides()
+    try:
+        run_available(start_intake_stream(spark, root, base, max_files, keep=sides.keep))
+    finally:
+        sides.release()
     return intake_outcomes(spark, base)
