@@ -52,3 +52,45 @@ def test_rank_within_matches_row_number(spark, rows, parts):
     want = df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(F.col("t").asc(),
                                                                                    F.col("id").desc())))
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+
+
+cart_events = st.lists(st.tuples(st.sampled_from([1, 2, None]), st.sampled_from(["add", "remove", "ADD", None]),
+                                 st.sampled_from([5, 6, None]), st.one_of(st.none(), st.integers(-1, 4))),
+                       min_size=1, max_size=25)
+
+
+@settings(max_examples=6, deadline=None)
+@given(cart_events)
+def test_cart_lines_match_loop(spark, rows):
+    from depotflow.operators.orders import cart_lines
+    from depotflow.sources.schemas import CART_EVENTS
+    events = [(n + 1, T0, cart, action, product, qty) for n, (cart, action, product, qty) in enumerate(rows)]
+    df = spark.createDataFrame(events + events[:3], CART_EVENTS)  # a few copies delivered twice
+    lines: dict = {}
+    for seq, _, cart, action, product, qty in events:
+        if cart is None or product is None:
+            continue
+        if action == "remove":
+            lines.pop((cart, product), None)
+        elif action == "add" and qty is not None and qty >= 1:
+            lines[(cart, product)] = lines.get((cart, product), 0) + qty
+    got = {(r.cart_id, r.product_id): r.quantity for r in cart_lines(df).collect()}
+    assert got == {k: v for k, v in lines.items() if v >= 1}
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", None]), st.sampled_from(["x", "y", "z", None])),
+                min_size=1, max_size=15))
+def test_first_kept_wins_matches_loop(spark, rows):
+    from depotflow.operators.quality import keep_first_unique
+    df = spark.createDataFrame([(i + 1, u, e) for i, (u, e) in enumerate(rows)], "id long, u string, e string")
+    kept, us, es = [], set(), set()
+    for i, (u, e) in enumerate(rows):
+        if (u is not None and u in us) or (e is not None and e in es):
+            continue
+        kept.append(i + 1)
+        if u is not None:
+            us.add(u)
+        if e is not None:
+            es.add(e)
+    assert sorted(r.id for r in keep_first_unique(df, ["u", "e"]).collect()) == kept
