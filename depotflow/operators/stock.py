@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from depotflow.functions.columns import blank_to_null
 from depotflow.functions.requests import assign_ids, distinct_requests, first_by, last_by_seq, with_last_id
+from depotflow.session import ship_package
 
 KEY = ["product_id", "rdc_location"]
 LOW_STOCK_THRESHOLD = 15
@@ -415,6 +416,7 @@ def _shape(df: DataFrame) -> DataFrame:
 def run_fold(opening: DataFrame, requests: DataFrame) -> DataFrame:
     """Shuffle opening stock and requests by product, sort by (product, kind, seq)
     and fold. The result is checkpointed: it feeds outcomes, transfers and stock."""
+    ship_package(opening.sparkSession)
     rows = _shape(opening.withColumn("step", F.lit(0))).unionByName(_shape(requests.withColumn("step", F.lit(1))))
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     folded = (rows.repartition(n, "product_id")

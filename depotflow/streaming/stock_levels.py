@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from depotflow.operators.stock import KEY, STOCK_AFTER_EVENTS_SQL, STOCK_EVENT_OUTCOMES_SQL, StockBook, key_rows
-from depotflow.session import work_dir
+from depotflow.session import ship_package, work_dir
 from depotflow.sources.tables import read_table
 from depotflow.streaming.common import StaticSides, read_stream, run_available
 
@@ -143,6 +143,7 @@ def prepare_events(events: DataFrame, inventory: DataFrame, transfers: DataFrame
 
 def start_stock_stream(events: DataFrame, inventory: DataFrame, transfers: DataFrame, sink: str, checkpoint: str,
                        keep=None):
+    ship_package(events.sparkSession)
     states = (prepare_events(events, inventory, transfers, keep).groupBy("product_id")
               .applyInPandasWithState(update_product, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
     return (states.writeStream.format("parquet").outputMode("append")
