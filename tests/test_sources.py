@@ -43,3 +43,25 @@ def test_evolving_orders_adds_missing_columns(spark, sf001):
     assert evolved.schema == SHOP_ORDERS or [f.name for f in evolved.schema] == [f.name for f in SHOP_ORDERS]
     assert evolved.filter(F.col("reconciled_at").isNotNull()).count() == 0
     assert evolve_schema(evolved, SHOP_ORDERS).count() == old.count()
+
+
+def test_python_on_executors_needs_no_install(data_dir, scratch):
+    """The approval fold runs Python on executors; from a working directory
+    outside the repository the workers must get the package from the session."""
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from depotflow.session import build_session
+from depotflow.plans import jobs
+spark = build_session("local[2]", shuffle_partitions=2)
+spark.sparkContext.setCheckpointDir({scratch!r})
+print("outcomes", jobs.transfer_decisions(spark, {os.path.join(data_dir, 'sf0.001')!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True,
+                          timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert "outcomes " in done.stdout
