@@ -7,8 +7,8 @@ chance agreement estimates the similarity of a pair. Pairs that may reach the th
 confirmed on their texts.
 
 Only links between groups that are still apart matter for the result. So each round asks
-every class for its most similar partner outside its own group and outside the pairs that
-failed before, confirms these pairs, and joins groups. The first rounds look at one member
+every class for its most similar partners outside its own group and outside the pairs that
+failed before, confirms these pairs, and joins groups. The first round looks at one member
 of each bucket, chosen anew for each band; later ones compare all members of buckets that
 still hold several groups. A group of thousands of copies takes a few pairs for each copy.
 """
@@ -18,14 +18,16 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotflow.session import ship_package, work_dir
 
 BANDS, ROWS, BITS = 42, 6, 4
-#: Pairs whose estimate lies this far below the threshold are not confirmed: five standard errors.
-SLACK = 0.14
+#: Pairs whose estimate lies this far below the threshold are not confirmed: over four standard errors.
+SLACK = 0.12
+#: So many candidates of a class are confirmed in one round; the next round takes the others.
+PARTNERS = 64
 _MASK = np.uint64(0x1111111111111111)
 
 
@@ -125,29 +127,45 @@ def _estimated(pairs: DataFrame, least: float) -> DataFrame:
 
 
 def _cross_pairs(members: DataFrame, failed: DataFrame, least: float) -> DataFrame:
-    """For each member of a bucket with several groups, its most similar partner in another group."""
+    """For each member of a bucket with several groups, its ``PARTNERS`` most similar ones in other groups."""
     mixed = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("bucket")
     refuted = failed.groupBy("class").agg(F.collect_set("other").alias("failed"))
     rows = members.join(mixed, "bucket", "left_semi").join(refuted, "class", "left")
 
-    def partners(frame):
-        classes, groups = frame["class"].to_numpy(), frame["group"].to_numpy()
-        signatures = np.frombuffer(b"".join(frame["signature"]), np.uint64).reshape(len(frame), -1)
+    def partners(classes, signatures, groups, refuted):
+        classes, groups = np.array(classes), np.array(groups)
+        signatures = np.frombuffer(b"".join(signatures), np.uint64).reshape(len(classes), -1)
         place = {c: i for i, c in enumerate(classes.tolist())}
-        out = []
-        for i, out_of in enumerate(frame["failed"]):
-            found = np.where(groups == groups[i], -1.0, similarity(signatures[i], signatures))
-            if out_of is not None:
-                found[[place[c] for c in out_of if c in place]] = -1.0
-            best = int(found.argmax())
-            if found[best] >= least:
-                out.append((classes[i], classes[best], found[best]))
-        import pandas as pd
+        for at in range(0, len(classes), 128):
+            mine = slice(at, at + 128)
+            found = similarity(signatures[mine, None], signatures)
+            found[groups[mine, None] <= groups] = -1.0  # each pair once, from the greater group
+            for i, out in enumerate(refuted[mine]):
+                if out:
+                    found[i, [place[c] for c in out if c in place]] = -1.0
+            if found.shape[1] > PARTNERS:
+                found[found < np.partition(found, -PARTNERS)[:, -PARTNERS, None]] = -1.0
+            i, j = np.nonzero(found >= least)
+            yield classes[mine][i], classes[j], found[i, j]
 
-        return pd.DataFrame(out, columns=["class", "other", "estimate"])
+    def estimated(batches):
+        def closed():
+            if len(set(group[2])) > 1:
+                for columns in partners(*group):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "other", "estimate"])
+
+        bucket, group = None, ([], [], [], [])
+        for batch in batches:
+            for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
+                if key != bucket:
+                    yield from closed()
+                    bucket, group = key, ([], [], [], [])
+                for column, value in zip(group, row):
+                    column.append(value)
+        yield from closed()
 
-    return (rows.select("bucket", "class", "signature", "group", "failed").groupBy("bucket")
-            .applyInPandas(partners, "class long, other long, estimate double"))
+    return (rows.select("bucket", "class", "signature", "group", "failed").repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(estimated, "class long, other long, estimate double"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -174,6 +192,8 @@ def _joined(groups: DataFrame, links: DataFrame, save) -> DataFrame:
     """``groups`` (class, group) after joining the groups that ``links`` connect, named by their least."""
     ends = links.join(groups, "class").select("other", F.col("group").alias("a"))
     ends = ends.join(groups.withColumnRenamed("class", "other"), "other").select("a", F.col("group").alias("b"))
+    if links.isEmpty():
+        return groups
     edges = save(ends.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
                  .select("e.*").distinct())
     names = save(edges.select("a").distinct().withColumn("least", F.col("a")))
@@ -220,28 +240,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
              .join(groups.select("class"), "class", "left_semi").dropDuplicates(["class"]))
     texts = save(texts)
 
-    least, failed, hubs = percent / 100 - SLACK, None, True
+    least = percent / 100 - SLACK
+    pairs = _estimated(_hub_pairs(members.join(groups, "class")).dropDuplicates(["class", "other"]), least)
+    failed = spark.createDataFrame([], "class long, other long")
+    kept = 3
     while True:
-        grouped = members.join(groups, "class")
-        if hubs:
-            pairs = _estimated(_hub_pairs(grouped).dropDuplicates(["class", "other"]), least)
-            if failed is not None:
-                pairs = pairs.join(failed, ["class", "other"], "left_anti")
-        else:
-            pairs = _cross_pairs(grouped, failed, least)
-        best = pairs.groupBy("class").agg(F.max_by("other", F.struct("estimate", "other")).alias("other"))
+        order = Window.partitionBy("class").orderBy(F.desc("estimate"), "other")
+        best = pairs.dropDuplicates(["class", "other"]).withColumn("n", F.row_number().over(order)).where(F.col("n") <= kept)
         tested = save(_confirmed(best, texts, width, percent))
         if tested.isEmpty():
-            if not hubs:
-                break
-            hubs = False
-        else:
-            wrong = tested.where("not linked").select("class", "other")
-            wrong = wrong.unionByName(wrong.select(F.col("other").alias("class"), F.col("class").alias("other")))
-            failed = wrong if failed is None else failed.unionByName(wrong)
-            groups = _joined(groups, tested.where("linked"), save)
-        if failed is None:
-            failed = tested.select("class", "other")
+            break
+        wrong = tested.where("not linked").select("class", "other")
+        failed = failed.unionByName(wrong)
+        groups = _joined(groups, tested.where("linked"), save)
+        if kept == PARTNERS and tested.groupBy("class").count().where(F.col("count") >= kept).isEmpty():
+            break  # no candidates were left for another round
+        pairs, kept = _cross_pairs(members.join(groups, "class"), failed, least), PARTNERS
 
     named = features.select("doc_id", "n_shingles", "class").join(groups, "class", "left")
     named = named.withColumn("group", F.coalesce("group", "class"))
