@@ -6,11 +6,12 @@ bits are kept, packed into a signature; counting equal groups of bits and correc
 chance agreement estimates the similarity of a pair. Pairs that may reach the threshold are
 confirmed on their texts.
 
-Only links between groups that are still apart matter for the result. So each round asks
-every class for its most similar partners outside its own group and outside the pairs that
-failed before, confirms these pairs, and joins groups. The first round looks at one member
-of each bucket, chosen anew for each band; later ones compare all members of buckets that
-still hold several groups. A group of thousands of copies takes a few pairs for each copy.
+Only links between groups that are still apart matter for the result. Two rounds compare
+each class with one member of each of its buckets and join most groups of copies. Then the
+signatures tell which members of a bucket may still be linked across groups; their full
+sets are compared in one task for each bucket, which returns only links that join groups.
+So a group of thousands of copies, or of documents that share a long passage, gives a few
+rows for each member and never all its pairs.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from depotflow.session import ship_package, work_dir
 BANDS, ROWS, BITS = 42, 6, 4
 #: Pairs whose estimate lies this far below the threshold are not confirmed: over four standard errors.
 SLACK = 0.12
-#: So many candidates of a class are confirmed in one round; the next round takes the others.
-PARTNERS = 64
+#: Rounds that compare one member of each bucket with the others, before all are compared.
+HUB_ROUNDS = 2
+#: Members of a bucket whose full sets one task holds.
+BLOCK = 4_000
 _MASK = np.uint64(0x1111111111111111)
 
 
@@ -104,12 +107,14 @@ def _features(docs: DataFrame, width: int) -> DataFrame:
         features, "doc_id long, n_shingles long, class long, signature binary, buckets array<long>")
 
 
-def _hub_pairs(members: DataFrame) -> DataFrame:
-    """Each member of a bucket with one other, which a hash of member and bucket chooses."""
+def _hub_pairs(members: DataFrame, signatures: DataFrame, seed: int) -> DataFrame:
+    """Each member of a bucket with one other in another group, which a hash of class and bucket chooses."""
     hubs = members.groupBy("bucket").agg(
-        F.min_by(F.struct("class", "signature", "group"), F.xxhash64("class", F.pmod("bucket", F.lit(8)))).alias("hub"))
-    pairs = members.join(hubs, "bucket").where(F.col("group") != F.col("hub.group"))
-    return pairs.select("class", "signature", F.col("hub.class").alias("other"), F.col("hub.signature").alias("other_signature"))
+        F.min_by(F.struct("class", "group"), F.xxhash64("class", F.pmod("bucket", F.lit(4)), F.lit(seed))).alias("hub"))
+    pairs = (members.join(hubs, "bucket").where(F.col("group") != F.col("hub.group"))
+             .select("class", F.col("hub.class").alias("other")).distinct())
+    other = signatures.select(F.col("class").alias("other"), F.col("signature").alias("other_signature"))
+    return pairs.join(signatures, "class").join(other, "other").select("class", "signature", "other", "other_signature")
 
 
 def _estimated(pairs: DataFrame, least: float) -> DataFrame:
@@ -126,46 +131,89 @@ def _estimated(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(estimated, "class long, other long, estimate double")
 
 
-def _cross_pairs(members: DataFrame, failed: DataFrame, least: float) -> DataFrame:
-    """For each member of a bucket with several groups, its ``PARTNERS`` most similar ones in other groups."""
+def _in_groups(batches, n_keys: int):
+    """The rows of sorted Arrow batches as (key, columns), one key after another."""
+    last, columns = None, None
+    for batch in batches:
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[:n_keys] != last:
+                if last is not None:
+                    yield last, columns
+                last, columns = row[:n_keys], [[] for _ in row[n_keys:]]
+            for column, value in zip(columns, row[n_keys:]):
+                column.append(value)
+    if last is not None:
+        yield last, columns
+
+
+def _searching(groups: list) -> tuple[np.ndarray, np.ndarray]:
+    """Members in the order of their groups' sizes, and those outside the largest group, who search it."""
+    _, number, sizes = np.unique(np.array(groups), return_inverse=True, return_counts=True)
+    order = np.lexsort((np.arange(len(sizes)), sizes)).argsort()[number]
+    return order, np.flatnonzero(order < order.max())
+
+
+def _open_members(members: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
+    """The bucket members that may be linked with a member of another group, by their signatures."""
     mixed = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("bucket")
-    refuted = failed.groupBy("class").agg(F.collect_set("other").alias("failed"))
-    rows = members.join(mixed, "bucket", "left_semi").join(refuted, "class", "left")
-
-    def partners(classes, signatures, groups, refuted):
-        classes, groups = np.array(classes), np.array(groups)
-        signatures = np.frombuffer(b"".join(signatures), np.uint64).reshape(len(classes), -1)
-        place = {c: i for i, c in enumerate(classes.tolist())}
-        for at in range(0, len(classes), 128):
-            mine = slice(at, at + 128)
-            found = similarity(signatures[mine, None], signatures)
-            found[groups[mine, None] <= groups] = -1.0  # each pair once, from the greater group
-            for i, out in enumerate(refuted[mine]):
-                if out:
-                    found[i, [place[c] for c in out if c in place]] = -1.0
-            if found.shape[1] > PARTNERS:
-                found[found < np.partition(found, -PARTNERS)[:, -PARTNERS, None]] = -1.0
-            i, j = np.nonzero(found >= least)
-            yield classes[mine][i], classes[j], found[i, j]
+    rows = members.join(mixed, "bucket", "left_semi").join(signatures, "class")
+
+    def found(batches):
+        for (bucket,), (classes, groups, packed) in _in_groups(batches, 1):
+            order, searching = _searching(groups)
+            packed = np.frombuffer(b"".join(packed), np.uint64).reshape(len(classes), -1)
+            near = np.zeros(len(classes), bool)
+            for at in range(0, len(searching), 128):
+                mine = searching[at:at + 128]
+                close = (similarity(packed[mine, None], packed) >= least) & (order[mine, None] != order)
+                near |= close.any(axis=0)
+                near[mine] |= close.any(axis=1)
+            if near.any():
+                keep = np.array(classes)[near]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bucket] * len(keep)), pa.array(keep), pa.array(np.array(groups)[near])], ["bucket", "class", "group"])
 
-    def estimated(batches):
-        def closed():
-            if len(set(group[2])) > 1:
-                for columns in partners(*group):
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "other", "estimate"])
+    return (rows.select("bucket", "class", "group", "signature").repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(found, "bucket long, class long, group long"))
 
-        bucket, group = None, ([], [], [], [])
-        for batch in batches:
-            for key, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != bucket:
-                    yield from closed()
-                    bucket, group = key, ([], [], [], [])
-                for column, value in zip(group, row):
-                    column.append(value)
-        yield from closed()
 
-    return (rows.select("bucket", "class", "signature", "group", "failed").repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(estimated, "class long, other long, estimate double"))
+def _remaining_links(open_members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that join the groups within each bucket, by comparing full sets of all its open members.
+
+    Each task holds the sets of one bucket and counts overlaps by an index of their shingles;
+    it returns no more links than the bucket has groups. Buckets above ``BLOCK`` members are
+    compared block by block, each pair of blocks in a task of its own.
+    """
+    counts = open_members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
+    rows = (open_members.join(counts, "bucket").withColumn("block", block)
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("bucket", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"), "class", "group")
+            .join(texts, "class"))
+
+    def linked(batches):
+        for _, (classes, groups, texts) in _in_groups(batches, 3):
+            order, searching = _searching(groups)
+            sets = [shingle_set(t, width) for t in texts]
+            sizes = np.array([len(x) for x in sets])
+            _, code = np.unique(np.concatenate(sets), return_inverse=True)
+            owner = np.repeat(np.arange(len(sets)), sizes)[np.argsort(code, kind="stable")]
+            ends = np.cumsum(np.bincount(code))
+            first = np.cumsum(sizes) - sizes
+            root, out = order.copy(), []
+            for i in searching:
+                mine = code[first[i]:first[i] + sizes[i]]
+                both = np.bincount(np.concatenate([owner[ends[c - 1] if c else 0:ends[c]] for c in mine]), minlength=len(sets))
+                near = 100 * both >= percent * (sizes[i] + sizes - both)
+                for j in np.flatnonzero(near & (root != root[i])):
+                    if root[i] != root[j]:
+                        root[root == root[j]] = root[i]
+                        out.append((classes[i], classes[j]))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["class", "other"])
+
+    return (rows.select("bucket", "a", "b", "class", "group", "text").repartition("bucket", "a", "b")
+            .sortWithinPartitions("bucket", "a", "b").mapInArrow(linked, "class long, other long"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -192,8 +240,6 @@ def _joined(groups: DataFrame, links: DataFrame, save) -> DataFrame:
     """``groups`` (class, group) after joining the groups that ``links`` connect, named by their least."""
     ends = links.join(groups, "class").select("other", F.col("group").alias("a"))
     ends = ends.join(groups.withColumnRenamed("class", "other"), "other").select("a", F.col("group").alias("b"))
-    if links.isEmpty():
-        return groups
     edges = save(ends.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
                  .select("e.*").distinct())
     names = save(edges.select("a").distinct().withColumn("least", F.col("a")))
@@ -230,32 +276,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         return spark.read.schema(frame.schema).parquet(f"{folder}/{saved[0]}")
 
     features = save(_features(docs, width))
-    classes = features.where("class is not null").groupBy("class").agg(
-        F.first("signature").alias("signature"), F.first("buckets").alias("buckets"))
-    bucketed = classes.select("class", "signature", F.explode("buckets").alias("bucket"))
+    classes = features.where("class is not null")
+    bucketed = classes.select("class", F.explode("buckets").alias("bucket")).distinct()
     shared = bucketed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = save(bucketed.join(shared, "bucket", "left_semi"))
     groups = save(members.select("class").distinct().withColumn("group", F.col("class")))
+    signatures = save(classes.select("class", "signature").join(groups.select("class"), "class", "left_semi").dropDuplicates(["class"]))
     texts = (docs.select("text").mapInArrow(lambda batches: (_with_class(b, width) for b in batches), "class long, text string")
              .join(groups.select("class"), "class", "left_semi").dropDuplicates(["class"]))
     texts = save(texts)
 
     least = percent / 100 - SLACK
-    pairs = _estimated(_hub_pairs(members.join(groups, "class")).dropDuplicates(["class", "other"]), least)
-    failed = spark.createDataFrame([], "class long, other long")
-    kept = 3
-    while True:
+    for seed in range(HUB_ROUNDS):
+        pairs = _estimated(_hub_pairs(members.join(groups, "class"), signatures, seed), least)
         order = Window.partitionBy("class").orderBy(F.desc("estimate"), "other")
-        best = pairs.dropDuplicates(["class", "other"]).withColumn("n", F.row_number().over(order)).where(F.col("n") <= kept)
-        tested = save(_confirmed(best, texts, width, percent))
-        if tested.isEmpty():
-            break
-        wrong = tested.where("not linked").select("class", "other")
-        failed = failed.unionByName(wrong)
-        groups = _joined(groups, tested.where("linked"), save)
-        if kept == PARTNERS and tested.groupBy("class").count().where(F.col("count") >= kept).isEmpty():
-            break  # no candidates were left for another round
-        pairs, kept = _cross_pairs(members.join(groups, "class"), failed, least), PARTNERS
+        best = pairs.withColumn("n", F.row_number().over(order)).where("n <= 2")
+        groups = _joined(groups, save(_confirmed(best, texts, width, percent)).where("linked"), save)
+    left = save(_open_members(members.join(groups, "class"), signatures, least))
+    groups = _joined(groups, save(_remaining_links(left, texts, width, percent)), save)
 
     named = features.select("doc_id", "n_shingles", "class").join(groups, "class", "left")
     named = named.withColumn("group", F.coalesce("group", "class"))
