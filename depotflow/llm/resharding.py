@@ -70,9 +70,9 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int) -> tuple[DataFrame,
         F.expr(old_shard).alias("_old"), F.xxhash64("doc_id", "text").alias("_row"))
     files = sorted(((r.n, r._old) for r in rows.groupBy("_old").agg(F.sum("size").alias("n")).collect()),
                    key=lambda x: (-x[0], x[1]))
-    total = sum(n for n, _ in files)
+    total, names = sum(n for n, _ in files), [c for c in docs.columns if c not in ("size", "shard", "slot")]
     if not total:
-        return rows.select(*docs.columns, "size", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")), []
+        return rows.select(*names, "size", F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot")), []
     # Files beyond the first n_shards all go; to the flow they are one source, the last.
     homes = {name: i for i, (_, name) in enumerate(files[:n_shards])}
     home = F.lit(n_shards)
@@ -128,7 +128,6 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int) -> tuple[DataFrame,
     rank = F.row_number().over(Window.partitionBy("_home", "_block", "shard").orderBy("doc_id", "_row"))
     rows = (rows.withColumn("_rank", rank).join(F.broadcast(table), ["shard", "_home", "_block"])
             .withColumn("slot", F.col("_before") + F.col("_rank") - 1))
-    names = [c for c in docs.columns if c not in ("size", "shard", "slot")]
     return rows.select(*names, "size", "shard", "slot"), sorted(moved - {n_shards})
 
 

@@ -145,11 +145,13 @@ def main_text(page: Node, frame_paths: set[str] = frozenset()) -> str:
             line.append(node)
         elif node.tag == "br":
             line.append(" ")
-        elif node.kind != "frame" and (in_article or node.path not in frame_paths):
+        elif node.kind != "frame":
             if node.tag in BLOCKS:
                 close()
                 todo.append((None, in_article))
-            todo += [(c, in_article) for c in reversed(node.inside)]
+            # A branch goes if all its nodes are part of the frame; each answers for its own text.
+            own = in_article or node.path not in frame_paths
+            todo += [(c, in_article) for c in reversed(node.inside) if own or isinstance(c, Node)]
     close()
     return "\n".join(lines)
 
