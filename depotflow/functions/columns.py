@@ -40,7 +40,7 @@ def ascii_lower(c) -> Column:
 
 def trim_spaces(c) -> Column:
     """Remove leading and trailing U+0020 spaces only (tabs and other blanks stay)."""
-    return F.regexp_replace(col(c), r"^ +| +$", "")
+    return F.trim(col(c))
 
 
 def name_key(c, trim: bool = True) -> Column:

@@ -51,14 +51,6 @@ def first_by(df: DataFrame, keys: list[str], order: str = "id") -> DataFrame:
             .select("_first.*"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column | None:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str = "rn",
                 partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 1, 2, ... per group of ``keys`` in ``order`` (which must make rows
@@ -103,10 +95,17 @@ def assign_ids(df: DataFrame, order: list[Column], last_id: Column, out: str = "
     return ranked.withColumn(out, (last_id + F.col("_rank")).cast("bigint")).drop("_rank")
 
 
-def last_issued_id(table: DataFrame, id_col: str = "id") -> int:
-    """The highest id issued in ``table`` (0 when empty): one scalar, read once."""
-    top = table.agg(F.max(id_col)).first()[0]
-    return int(top or 0)
+def last_issued_id(table: DataFrame, id_col: str = "id", referring: tuple[DataFrame, str] | None = None) -> int:
+    """The highest id issued in ``table`` (0 when empty): one scalar, read once.
+
+    ``referring`` names a table and its column that points to these ids. An id that it
+    still holds counts as issued even if its row is gone, so that no new row takes over
+    the old one's lines.
+    """
+    ids = table.select(F.col(id_col).alias("id"))
+    if referring:
+        ids = ids.unionByName(referring[0].select(F.col(referring[1]).alias("id")))
+    return int(ids.agg(F.max("id")).first()[0] or 0)
 
 
 def with_last_id(df: DataFrame, table: DataFrame, id_col: str = "id", alias: str = "_last_id") -> DataFrame:

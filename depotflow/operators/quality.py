@@ -195,7 +195,7 @@ FROM k LEFT JOIN s ON k.key = s.key
 """
 
 
-def keep_first_unique(df: DataFrame, keys: list[str], order: str = "id", max_rounds: int = 1000) -> DataFrame:
+def keep_first_unique(df: DataFrame, keys: list[str], order: str = "id") -> DataFrame:
     """Rows of ``df`` kept when taken in ``order``: a row is dropped when any of its
     ``keys`` equals that key of a row already kept; nulls never clash. Only kept
     rows block later ones, so for (a, x), (b, x), (b, y) the first and third stay.
@@ -205,14 +205,12 @@ def keep_first_unique(df: DataFrame, keys: list[str], order: str = "id", max_rou
     drops remaining rows that share a key with an accepted row. Rounds repeat
     until no row remains; each round's state is checkpointed to the shared folder
     so lineage stays short. The number of rounds is the length of the longest
-    chain of clashing rows.
+    chain of clashing rows. Rows without an ``order`` value have no place and are dropped.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    cand = df.select(order, *keys).checkpoint()
+    cand = df.filter(F.col(order).isNotNull()).select(order, *keys).checkpoint()
     kept = None
-    for _ in range(max_rounds):
-        if cand.isEmpty():
-            break
+    while not cand.isEmpty():
         marked = cand
         lowest = F.lit(True)
         for i, k in enumerate(keys):
@@ -226,18 +224,16 @@ def keep_first_unique(df: DataFrame, keys: list[str], order: str = "id", max_rou
             taken = accepted.filter(F.col(k).isNotNull()).select(k).distinct()
             rest = rest.join(taken, k, "left_anti")
         cand = rest.checkpoint()
-    else:
-        raise RuntimeError("unique-key rebuild did not settle")
     if kept is None:
         return df.limit(0)
     return df.join(kept.select(order), order, "left_semi")
 
 
-def enforce_user_constraints(users: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def enforce_user_constraints(users: DataFrame) -> DataFrame:
     """Rebuild users under valid role, unique username and unique email, in id order;
     only kept rows block later ones (nulls never clash)."""
     valid = F.col("role").isNull() | F.col("role").isin(*USER_ROLES)
-    return keep_first_unique(users.filter(valid), ["username", "email"], "id", max_rounds)
+    return keep_first_unique(users.filter(valid), ["username", "email"], "id")
 
 
 def find_orphans(products: DataFrame, inventory: DataFrame, users: DataFrame, orders: DataFrame,

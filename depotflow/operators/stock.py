@@ -29,8 +29,8 @@ from depotflow.session import ship_package
 
 KEY = ["product_id", "rdc_location"]
 LOW_STOCK_THRESHOLD = 15
-# The most centres the stock grid expands each product with.
-BROADCAST_CENTRES_LIMIT = 10_000
+# Centres that the stock grid keeps in one row while it pairs them with products.
+CENTRES_PER_LIST = 1_000
 
 
 def key_rows(inventory: DataFrame) -> DataFrame:
@@ -124,19 +124,21 @@ def complete_stock_grid(inventory: DataFrame, products: DataFrame, centres: Data
     (column ``rdc_location``) defaults to every distinct non-null location held.
 
     The output is by definition every product at every listed centre, minus the
-    keys inventory holds. The centre list is a handful of names: it is checked
-    against a bound, read once, and each product row is expanded with it inside
-    its own task (no join); the missing pairs then come from an anti join with
-    the held keys.
+    keys inventory holds. Centres are gathered into lists of about
+    ``CENTRES_PER_LIST``; each product meets each list by its number and is expanded
+    with it, and the missing pairs come from an anti join with the held keys.
     """
     if centres is None:
         centres = inventory.filter(F.col("rdc_location").isNotNull()).select("rdc_location").distinct()
-    listed = centres.limit(BROADCAST_CENTRES_LIMIT + 1).collect()
-    if len(listed) > BROADCAST_CENTRES_LIMIT:
-        raise ValueError(f"more than {BROADCAST_CENTRES_LIMIT} centres; pass the centre list explicitly")
-    names = sorted(r.rdc_location for r in listed)
-    grid = products.select(F.col("id").alias("product_id"),
-                           F.explode(F.array(*[F.lit(n) for n in names]).cast("array<string>")).alias("rdc_location"))
+    n_lists = -(-centres.count() // CENTRES_PER_LIST) or 1
+    # Copies of the lists keep products spread over tasks when there are few lists.
+    copies = int(centres.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = (centres.groupBy(F.pmod(F.xxhash64("rdc_location"), F.lit(n_lists)).alias("_list"))
+             .agg(F.collect_list("rdc_location").alias("_centres"))
+             .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))))
+    grid = (products.select(F.col("id").alias("product_id"), F.pmod(F.xxhash64("id"), F.lit(copies)).cast("int").alias("_copy"),
+                            F.explode(F.expr(f"sequence(0L, {n_lists - 1}L)")).alias("_list"))
+            .join(lists, ["_list", "_copy"]).select("product_id", F.explode("_centres").alias("rdc_location")))
     held = inventory.select(*KEY).filter(F.col("product_id").isNotNull() & F.col("rdc_location").isNotNull())
     qty = opening_quantity if hasattr(opening_quantity, "alias") else F.lit(opening_quantity)
     return (grid.join(held, KEY, "left_anti")

@@ -19,6 +19,9 @@ Steps, all distributed:
 
 from __future__ import annotations
 
+from decimal import Decimal
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +49,9 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     """Typed order requests: body fields as columns, items as an array of structs,
     and ``malformed`` telling whether the body could not be read."""
     reqs = distinct_requests(requests)
-    j = F.from_json("body", _BODY_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    j = F.from_json("body", _BODY_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    # from_json stops after the first value; as the only member of an array it must be all there is.
+    more_than_one = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))), F.lit(0)) != 1
     p = reqs.withColumn("_j", j)
     b = F.col("_j")
     items_typed = F.transform(b["items"], lambda x: F.struct(
@@ -56,7 +61,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
                         | _unreadable(x["product_id"], x["product_id"].try_cast("bigint"))
                         | _unreadable(x["quantity"], x["quantity"].try_cast("bigint"))
                         | _unreadable(x["price"], x["price"].try_cast(MONEY)))
-    malformed = (b.isNull() | b["_corrupt"].isNotNull()
+    malformed = (b.isNull() | b["_corrupt"].isNotNull() | more_than_one
                  | _unreadable(b["customer_id"], b["customer_id"].try_cast("bigint"))
                  | _unreadable(b["total_amount"], b["total_amount"].try_cast(MONEY))
                  | F.coalesce(bad_item, F.lit(False)))
@@ -112,30 +117,36 @@ def resolve_customers(accepted: DataFrame, users: DataFrame) -> DataFrame:
     return staged.withColumn("_branch", branch)
 
 
-def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10, attempts: int = 8,
+def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10, draws: int = 8,
                    key_a: int = 2654435761, key_b: int = 40503) -> DataFrame:
-    """A unique ``digits``-wide numeric code per new order id (column ``id``).
+    """A unique numeric code per new order id (column ``id``), of ``digits`` digits or more.
 
-    code = 10^(digits-1) + (a * (id * attempts + k) + b) mod 9 * 10^(digits-1), an
+    code = 10^(w-1) + (a * (id * draws + k) + b) mod 9 * 10^(w-1) for a width of w digits, an
     affine permutation (a is coprime to the space), so distinct (id, k) give distinct
-    codes. Attempt k rises only for ids whose code an existing order already holds.
-    The codes are predictable: they identify, they are not secrets.
+    codes. Draw k rises only for ids whose code an existing order already holds. The width
+    grows with the id, and by one more digit after each ``draws`` clashes, so codes never
+    run out. They are predictable: they identify, they are not secrets.
     """
-    space = 9 * 10 ** (digits - 1)
-    low = 10 ** (digits - 1)
     held = existing.filter(F.col("delivery_code").isNotNull()).select(F.col("delivery_code").alias("_code")).distinct()
-    top = new_orders.agg(F.max("id")).first()[0]
-    if top is not None and (top + 1) * attempts > space:
-        raise ValueError(f"delivery code space of {digits} digits cannot hold order id {top}")
+    top = (new_orders.agg(F.max("id")).first()[0] or 0) + 1
+    widest = digits
+    while top * draws > 9 * 10 ** (widest - 1):
+        widest += 1
 
     def code(k: int) -> F.Column:
-        x = (F.col("id").cast("decimal(38,0)") * F.lit(attempts) + F.lit(k))
-        perm = F.pmod(x * F.lit(key_a) + F.lit(key_b), F.lit(space).cast("decimal(38,0)"))
-        return (perm + F.lit(low)).cast("bigint").cast("string")
+        x = F.col("id").cast("decimal(20,0)") * F.lit(draws) + F.lit(k % draws)
+        out = None
+        for width in range(widest, digits - 1, -1):  # the smallest width that holds the id counts
+            wide = width + k // draws
+            space, low = (F.lit(Decimal(n)).cast("decimal(38,0)") for n in (9 * 10 ** (wide - 1), 10 ** (wide - 1)))
+            drawn = (F.pmod((x * F.lit(key_a) + F.lit(key_b)).cast("decimal(38,0)"), space) + low).cast("decimal(38,0)").cast("string")
+            fits = (F.col("id") + 1).cast("decimal(38,0)") * F.lit(draws) <= F.lit(Decimal(9 * 10 ** (width - 1))).cast("decimal(38,0)")
+            out = drawn if out is None else F.when(fits, drawn).otherwise(out)
+        return out
 
     done = None
     pending = new_orders.select("id")
-    for k in range(attempts):
+    for k in count():
         drawn = pending.withColumn("delivery_code", code(k)).checkpoint()
         clash = drawn.join(held, drawn["delivery_code"] == held["_code"], "left_semi").select("id")
         ok = drawn.join(clash, "id", "left_anti")
@@ -143,7 +154,6 @@ def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10,
         if clash.isEmpty():
             return done
         pending = clash
-    raise ValueError("could not draw unclashing delivery codes")
 
 
 def explode_order_items(placed: DataFrame) -> DataFrame:
@@ -170,7 +180,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     """Place every readable request that has items (see module notes).
 
     ``last_ids`` may pass the last issued order, item and user ids in (keys
-    ``orders``, ``items``, ``users``); by default the tables' highest ids are used.
+    ``orders``, ``items``, ``users``); by default the highest ids are used that the tables hold or refer to.
     ``created`` (columns ``email``, ``id``) lists customers an earlier run already
     created for new emails; their requests reuse those ids. With
     ``channel_checks`` the shop and counter rules of ``validate_requests`` also
@@ -192,9 +202,9 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     accepted = parsed.filter(F.col("reason").isNull())
     resolved = resolve_customers(accepted, users)
 
-    def last(table, key) -> F.Column:
-        """The last issued id: given by the caller, else the table's highest id (one scalar)."""
-        value = last_ids[key] if last_ids and key in last_ids else last_issued_id(table)
+    def last(table, key, referring=None) -> F.Column:
+        """The last issued id: given by the caller, else the highest that any table holds (one scalar)."""
+        value = last_ids[key] if last_ids and key in last_ids else last_issued_id(table, referring=referring)
         return F.lit(value).cast("bigint")
 
     # New customers: one per new email, created in order of its first request.
@@ -206,7 +216,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     firsts = new_rows.groupBy("_email").agg(
         F.min("seq").alias("_first_seq"),
         F.min_by(named, F.when(named.isNotNull(), F.col("seq"))).alias("_name"))
-    new_users = assign_ids(firsts, [F.col("_first_seq").asc()], last(users, "users"), out="_new_uid")
+    new_users = assign_ids(firsts, [F.col("_first_seq").asc()], last(users, "users", (orders, "customer_id")), out="_new_uid")
     new_users = new_users.select("_email", "_new_uid", "_name").checkpoint()
 
     all_new = new_users.select("_email", "_new_uid")
@@ -219,7 +229,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
             .otherwise(F.lit(COUNTER_ACCOUNT).cast("bigint")))
     resolved = resolved.withColumn("_cust", cust).withColumn("_new", F.col("_branch") == "new")
 
-    placed = assign_ids(resolved, [F.col("seq").asc()], last(orders, "orders"), out="_order_id").checkpoint()
+    placed = assign_ids(resolved, [F.col("seq").asc()], last(orders, "orders", (items, "order_id")), out="_order_id").checkpoint()
 
     codes = delivery_codes(placed.select(F.col("_order_id").alias("id")), orders)
     new_orders = (placed.join(codes, placed["_order_id"] == codes["id"], "inner")
@@ -330,9 +340,11 @@ br AS (SELECT ok.*, ids.uid,
                    WHEN em IS NOT NULL AND ids.uid IS NOT NULL THEN 'match'
                    WHEN em IS NOT NULL THEN 'new' ELSE 'counter' END AS branch
        FROM ok LEFT JOIN ids ON ids.identifier = ok.em),
-newc AS (SELECT em, (SELECT coalesce(max(id), 0) FROM app_users) + row_number() OVER (ORDER BY min(seq)) AS nid
+newc AS (SELECT em, (SELECT coalesce(max(id), 0) FROM (SELECT id FROM app_users UNION ALL
+                                                       SELECT customer_id FROM shop_orders)) + row_number() OVER (ORDER BY min(seq)) AS nid
          FROM br WHERE branch = 'new' GROUP BY em),
-placed AS (SELECT br.seq, (SELECT coalesce(max(id), 0) FROM shop_orders) + row_number() OVER (ORDER BY br.seq)
+placed AS (SELECT br.seq, (SELECT coalesce(max(id), 0) FROM (SELECT id FROM shop_orders UNION ALL
+                                                            SELECT order_id FROM order_items)) + row_number() OVER (ORDER BY br.seq)
                     AS order_id,
                   CASE branch WHEN 'given' THEN cid WHEN 'match' THEN uid WHEN 'new' THEN newc.nid ELSE 1 END
                     AS customer_id,

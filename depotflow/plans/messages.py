@@ -12,15 +12,13 @@ from depotflow.sources.tables import read_table
 # The confirmation body, as sent to customers. Placeholders in order: delivery
 # code, address, contact, item lines, total amount.
 BODY_TEMPLATE = (
-    "\nOrder Confirmed! \n\n"
-    "Thank you for your order. We are processing it right now.\n\n"
-    "DELIVERY VERIFICATION CODE: %s\n"
-    "(Show this code to the driver upon delivery)\n\n"
-    "DELIVERY DETAILS:\n"
+    "We have your order and are packing it.\n"
+    "Delivery code: %s - the driver asks for it at the door.\n"
+    "\n"
     "Address: %s\n"
-    "Contact: %s\n\n"
-    "ORDER SUMMARY:\n"
-    "%s\n\n"
+    "Contact: %s\n"
+    "\n"
+    "%s\n"
     "TOTAL AMOUNT: Rs. %s\n"
 )
 # One item line: product name ('Product' when none is stored), quantity and unit price.

@@ -88,6 +88,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
      .option("quote", '"')
      .option("escape", '"')
      .option("escapeQuotes", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", None)
      .option("emptyValue", '""')
      .option("lineSep", "\n")
@@ -95,19 +97,27 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
      .csv(path))
 
 
+#: Stands for a quoted empty field while a file is read, to tell it from a null.
+_EMPTY = "\x00empty"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an export back with its schema (multi-line quoted fields allowed)."""
-    return (spark.read.schema(schema)
+    """Read an export back with its schema: text as written, an empty field as null and a
+    quoted empty one as empty text (multi-line quoted fields allowed)."""
+    rows = (spark.read.schema(schema)
             .option("header", True)
             .option("multiLine", True)
             .option("quote", '"')
             .option("escape", '"')
+            .option("emptyValue", _EMPTY)
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
             .csv(path))
+    return rows.select(*[F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+                         if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema])
 
 
-RULE = "=" * 60
-THIN_RULE = "-" * 60
+#: The line that opens each entry of the confirmation log.
+RULE = "~" * 40
 
 
 def append_text_log(blocks: DataFrame, path: str) -> None:
@@ -118,10 +128,6 @@ def append_text_log(blocks: DataFrame, path: str) -> None:
 def confirmation_log_blocks(messages: DataFrame, at) -> DataFrame:
     """Ruled audit block per message: recipient, subject, time and body.
     ``at`` is the time Column to print (the run time or the order time)."""
-    block = F.concat_ws(
-        "\n", F.lit(""), F.lit(RULE),
-        F.concat(F.lit("EMAIL TARGET: "), F.col("recipient")),
-        F.concat(F.lit("SUBJECT: "), F.col("subject")),
-        F.concat(F.lit("DATE: "), F.date_format(at, "yyyy-MM-dd HH:mm:ss")),
-        F.lit(THIN_RULE), F.col("body"), F.lit(RULE))
+    sent = F.concat(F.date_format(at, "yyyy-MM-dd HH:mm:ss"), F.lit(" to "), F.col("recipient"))
+    block = F.concat_ws("\n", F.lit(RULE), sent, F.col("subject"), F.lit(""), F.col("body"))
     return messages.select(block.alias("block"))

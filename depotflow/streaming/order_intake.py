@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotflow.functions.requests import last_issued_id
 from depotflow.plans.intake import place_orders
 from depotflow.session import work_dir
 from depotflow.sources.tables import read_table
@@ -44,17 +45,18 @@ class IntakeStream:
         # accounts, held delivery codes and ids.
         self.users = keep(read_table(spark, root, "app_users").select("id", "username", "email", "role",
                                                                        "credential_digest"))
-        self.orders = keep(read_table(spark, root, "shop_orders").select("id", "delivery_code"))
-        self.items = read_table(spark, root, "order_items").select("id")
+        self.orders = keep(read_table(spark, root, "shop_orders").select("id", "customer_id", "delivery_code"))
+        self.items = read_table(spark, root, "order_items").select("id", "order_id")
 
     def _last_ids(self, folders: list[str]) -> dict:
-        """Last ids issued: from the committed triggers, else the stored tables' highest."""
+        """Last ids issued: from the committed triggers, else the highest that stored tables hold or refer to."""
         if folders:
             ids = self.spark.read.parquet(*[f"{f}/ids" for f in folders])
             top = ids.agg(*[F.max(k).alias(k) for k in ID_KEYS]).first()
         else:
-            stored = {"orders": self.orders, "items": self.items, "users": self.users}
-            top = {k: stored[k].agg(F.max("id")).first()[0] for k in ID_KEYS}
+            top = {"orders": last_issued_id(self.orders, referring=(self.items, "order_id")),
+                   "items": last_issued_id(self.items),
+                   "users": last_issued_id(self.users, referring=(self.orders, "customer_id"))}
         return {k: int(top[k] or 0) for k in ID_KEYS}
 
     def process(self, requests: DataFrame, batch_id: int) -> None:
@@ -86,7 +88,11 @@ def start_intake_stream(spark: SparkSession, root: str, base: str, max_files: in
 
 
 def intake_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each request so far; no rows before the first trigger."""
     folders = committed_folders(spark, base)
+    if not folders:
+        return spark.createDataFrame([], "seq bigint, accepted boolean, reason string, order_id bigint, "
+                                         "customer_id bigint, new_customer boolean")
     return spark.read.parquet(*[f"{f}/outcomes" for f in folders]).select(
         "seq", "accepted", "reason", "order_id", "customer_id", "new_customer")
 

@@ -40,8 +40,8 @@ def test_confirmation_log_blocks(spark, sf001, scratch):
     messages.write_confirmation_log(msgs, f"{scratch}/log")
     messages.write_confirmation_log(msgs, f"{scratch}/log")
     text = "\n".join(r.value for r in spark.read.text(f"{scratch}/log").collect())
-    assert text.count("EMAIL TARGET: ") == 2 * msgs.count()
-    assert text.count("SUBJECT: Order Confirmation - #") == 2 * msgs.count()
+    assert text.count("\nOrder Confirmation - #") == 2 * msgs.count()
+    assert text.count("TOTAL AMOUNT: Rs. ") == 2 * msgs.count()
 
 
 def test_bulk_change_snapshots(spark, sf001, scratch):
