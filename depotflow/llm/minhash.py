@@ -100,11 +100,12 @@ def _features(docs: DataFrame, width: int) -> DataFrame:
                     buckets.append([xxhash.xxh3_64_intdigest(band.tobytes(), seed=n) - 2**63
                                     for n, band in enumerate(least.reshape(BANDS, ROWS))])
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column(0), "n_shingles": pa.array(sizes, pa.int64()), "class": pa.array(classes, pa.int64()),
+                    "doc_id": part.column(0), "text_hash": part.column(2),
+                    "n_shingles": pa.array(sizes, pa.int64()), "class": pa.array(classes, pa.int64()),
                     "signature": pa.array(signatures, pa.binary()), "buckets": pa.array(buckets, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInArrow(
-        features, "doc_id long, n_shingles long, class long, signature binary, buckets array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        features, "doc_id long, text_hash long, n_shingles long, class long, signature binary, buckets array<long>")
 
 
 def _hub_pairs(members: DataFrame, signatures: DataFrame, seed: int) -> DataFrame:
@@ -242,7 +243,7 @@ def _joined(groups: DataFrame, links: DataFrame, save) -> DataFrame:
     ends = ends.join(groups.withColumnRenamed("class", "other"), "other").select("a", F.col("group").alias("b"))
     edges = save(ends.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
                  .select("e.*").distinct())
-    names = save(edges.select("a").distinct().withColumn("least", F.col("a")))
+    names = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
     while True:
         # Take the least name among the neighbours, then the name that this one has taken itself.
         near = edges.join(names.select(F.col("a").alias("b"), F.col("least").alias("n")), "b").groupBy("a").agg(F.min("n").alias("n"))
@@ -282,9 +283,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = save(bucketed.join(shared, "bucket", "left_semi"))
     groups = save(members.select("class").distinct().withColumn("group", F.col("class")))
     signatures = save(classes.select("class", "signature").join(groups.select("class"), "class", "left_semi").dropDuplicates(["class"]))
-    texts = (docs.select("text").mapInArrow(lambda batches: (_with_class(b, width) for b in batches), "class long, text string")
-             .join(groups.select("class"), "class", "left_semi").dropDuplicates(["class"]))
-    texts = save(texts)
+    # One text stands for its class; its hash finds it among the documents.
+    chosen = classes.join(groups, "class", "left_semi").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
+    texts = save(docs.select(F.xxhash64("text").alias("text_hash"), "text").join(chosen, "text_hash")
+                 .select("class", "text").dropDuplicates(["class"]))
 
     least = percent / 100 - SLACK
     for seed in range(HUB_ROUNDS):
@@ -301,11 +303,3 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return (named.join(least_ids, "group", "left").withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
-
-
-def _with_class(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    texts = batch.column(0)
-    sets = (shingle_set(t, width) for t in texts.to_pylist())
-    return pa.RecordBatch.from_arrays(
-        [pa.array([xxhash.xxh3_64_intdigest(s.tobytes()) - 2**63 if len(s) else None for s in sets], pa.int64()), texts],
-        ["class", "text"])
