@@ -99,7 +99,7 @@ class Model:
                 self._back_off(missing)
         out = []
         for found in words:
-            if not found:
+            if not any(c.isalpha() for w in found for c in w):  # numerals such as ½ are no letters
                 out.append((UNKNOWN, 0.0))
                 continue
             total = self._scores[list(map(self._rows.__getitem__, found))].sum(axis=0)
