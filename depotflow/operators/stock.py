@@ -215,16 +215,23 @@ FROM w
 """
 
 
-def apply_upserts(inventory: DataFrame, events: DataFrame) -> DataFrame:
-    """Inventory after upserts: the key's lowest-id row takes the new quantity, and
-    new keys are appended with new ids."""
-    up = upsert_stock(inventory, events)
+def apply_stock_requests(inventory: DataFrame, events: DataFrame) -> DataFrame:
+    """Inventory after set and valid upsert requests, as if applied one by one in seq order.
+
+    A set names its row; an upsert means the lowest-id row of its key. Each row takes the
+    quantity of its latest request of either kind. Keys without a row are appended with new ids.
+    """
+    sets = distinct_requests(events, "set").filter(F.col("inventory_id").isNotNull()) \
+        .select(F.col("inventory_id").alias("_iid"), "seq", "quantity")
     lowest = key_rows(inventory).select(F.col("id").alias("_iid"), *KEY)
-    repl = up.filter(~F.col("created")).join(lowest, KEY).select("_iid", F.col("quantity").alias("_q"))
-    j = inventory.join(repl, inventory["id"] == repl["_iid"], "left")
-    updated = j.withColumn("quantity", F.when(F.col("_iid").isNotNull(), F.col("_q")).otherwise(F.col("quantity"))) \
-               .drop("_iid", "_q")
-    new = up.filter(F.col("created")).select(*KEY, "quantity")
+    upserts = upsert_requests(events).filter(F.col("reason").isNull()).join(lowest, KEY) \
+        .select("_iid", "seq", "quantity")
+    last = last_by_seq(sets.unionByName(upserts), ["_iid"], ["quantity"]) \
+        .select("_iid", F.col("quantity").alias("_q"), F.lit(True).alias("_hit"))
+    j = inventory.join(last, inventory["id"] == last["_iid"], "left")
+    updated = j.withColumn("quantity", F.when(F.col("_hit"), F.col("_q")).otherwise(F.col("quantity"))) \
+               .drop("_iid", "_q", "_hit")
+    new = upsert_stock(inventory, events).filter(F.col("created")).select(*KEY, "quantity")
     return append_rows(updated, new, [F.col("product_id").asc(), F.col("rdc_location").asc()])
 
 

@@ -157,3 +157,20 @@ DELETE_USERS_SQL = """
 SELECT * FROM app_users
 WHERE id NOT IN (SELECT user_id FROM user_requests WHERE kind = 'delete' AND user_id IS NOT NULL)
 """
+
+
+def apply_user_requests(users: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    """Accounts after all requests (``app_users``), with the outcomes of each kind:
+    ``registrations``, ``role_changes`` and ``deleted``.
+
+    Requests about an id that a registration gives out count only if they come after it.
+    """
+    registered, new_users = register_users(users, requests)
+    born = registered.filter("accepted").select(F.col("id").alias("user_id"), F.col("seq").alias("_born"))
+    dated = requests.filter(F.col("kind").isin("role", "delete")).join(born, "user_id", "left")
+    early = F.coalesce(F.col("seq") < F.col("_born"), F.lit(False))
+    changed, outcomes = change_roles(users.unionByName(new_users), dated.filter(~early))
+    _, too_early = change_roles(users, dated.filter(early))
+    remaining, deleted = delete_users(changed.drop("changed"), dated.filter(~early))
+    return {"app_users": remaining, "registrations": registered,
+            "role_changes": outcomes.unionByName(too_early), "deleted": deleted}

@@ -59,8 +59,8 @@ def run_nightly_cleanup(spark, root: str, out_root: str) -> tuple[str, DataFrame
     snapshot under ``out_root``, and return (snapshot folder, row counts)."""
     before = load(spark, root)
     after, removed = clean_tables(before)
-    folder = publish_snapshot(spark, {**after, "removed_users": removed}, out_root)
-    published = {n: spark.read.parquet(f"{folder}/{n}") for n in CLEANED}
+    folder = publish_snapshot(spark, {**after, "removed_users": removed}, out_root, base=root)
+    published = {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in CLEANED}
     return folder, row_counts(before, published)
 
 

@@ -262,16 +262,17 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     return Intake(outcomes, new_orders, new_items, users_out, quarantine)
 
 
-def publish_intake(spark, result: Intake, tables: dict[str, DataFrame], out_root: str) -> str:
+def publish_intake(spark, result: Intake, tables: dict[str, DataFrame], out_root: str,
+                   base: str | None = None) -> str:
     """Publish the changed tables (old rows plus appended ones) and the quarantine
-    together as one snapshot."""
+    together as one snapshot; ``base`` is the root that the requests were applied to."""
     return publish_snapshot(spark, {
         "shop_orders": tables["shop_orders"].unionByName(result.orders),
         "order_items": tables["order_items"].unionByName(result.items),
         "app_users": tables["app_users"].unionByName(result.users),
         "quarantine": result.quarantine,
         "outcomes": result.outcomes,
-    }, out_root)
+    }, out_root, base=base)
 
 
 def validate_order_requests(spark, root):

@@ -25,7 +25,7 @@ def publish_transfer_decisions(spark, root: str, out_root: str) -> str:
     t, i, e = _t(spark, root, "transfers", "inventory", "stock_events")
     run = stock.transfer_decisions(t, i, e)
     return publish_snapshot(spark, {"transfers": run.transfers, "inventory": run.inventory,
-                                    "outcomes": run.outcomes}, out_root)
+                                    "outcomes": run.outcomes}, out_root, base=root)
 
 
 def publish_order_dispatch(spark, root: str, out_root: str) -> str:
@@ -33,29 +33,28 @@ def publish_order_dispatch(spark, root: str, out_root: str) -> str:
     o, d, e = _t(spark, root, "shop_orders", "deliveries", "order_events")
     new, orders = delivery.order_dispatch(o, d, e)
     return publish_snapshot(spark, {"deliveries": d.unionByName(new.drop("seq")), "shop_orders": orders,
-                                    "dispatched": new}, out_root)
+                                    "dispatched": new}, out_root, base=root)
 
 
 def publish_order_status_updates(spark, root: str, out_root: str) -> str:
     o, e = _t(spark, root, "shop_orders", "order_events")
     updated, outcomes = delivery.order_status_updates(o, e)
-    return publish_snapshot(spark, {"shop_orders": updated.drop("changed"), "outcomes": outcomes}, out_root)
+    return publish_snapshot(spark, {"shop_orders": updated.drop("changed"), "outcomes": outcomes}, out_root, base=root)
 
 
 def publish_payment_reconciliation(spark, root: str, out_root: str) -> str:
     o, e = _t(spark, root, "shop_orders", "order_events")
     return publish_snapshot(spark, {"shop_orders": payments.payment_reconciliation(o, e).drop("reconciled")},
-                            out_root)
+                            out_root, base=root)
 
 
 def publish_stock_changes(spark, root: str, out_root: str) -> str:
-    """Inventory after set requests and then upserts (each by its own rule), with
-    the refused upserts and their reasons."""
+    """Inventory after set and upsert requests in seq order, with the refused upserts
+    and their reasons."""
     i, e = _t(spark, root, "inventory", "stock_events")
-    after_sets = stock.set_stock(i, e).drop("changed")
     refused = stock.upsert_requests(e).filter(F.col("reason").isNotNull()).select("seq", "reason")
-    return publish_snapshot(spark, {"inventory": stock.apply_upserts(after_sets, e), "refused": refused},
-                            out_root)
+    return publish_snapshot(spark, {"inventory": stock.apply_stock_requests(i, e), "refused": refused},
+                            out_root, base=root)
 
 
 def publish_transfer_requests(spark, root: str, out_root: str) -> str:
@@ -63,16 +62,14 @@ def publish_transfer_requests(spark, root: str, out_root: str) -> str:
     checked = stock.transfer_requests(t, e)
     accepted = checked.filter("accepted").select(*[c for c in t.columns if c != "approved_date"]) \
         .withColumn("approved_date", F.lit(None).cast("timestamp"))
-    return publish_snapshot(spark, {"transfers": t.unionByName(accepted), "outcomes": checked}, out_root)
+    return publish_snapshot(spark, {"transfers": t.unionByName(accepted), "outcomes": checked}, out_root, base=root)
 
 
 def publish_user_changes(spark, root: str, out_root: str) -> str:
-    """Registrations appended, then role changes applied, then deletions, with
-    each step's outcomes."""
+    """Accounts after registrations, role changes and deletions, with each step's outcomes.
+
+    A role change or deletion reaches a new account only if it was asked for after the
+    registration; before that its id belonged to nobody.
+    """
     u, r = _t(spark, root, "app_users", "user_requests")
-    registered, new_users = users.register_users(u, r)
-    with_new = u.unionByName(new_users)
-    changed, role_outcomes = users.change_roles(with_new, r)
-    remaining, deleted = users.delete_users(changed.drop("changed"), r)
-    return publish_snapshot(spark, {"app_users": remaining, "registrations": registered,
-                                    "role_changes": role_outcomes, "deleted": deleted}, out_root)
+    return publish_snapshot(spark, users.apply_user_requests(u, r), out_root, base=root)

@@ -2,13 +2,15 @@
 evolution, RFC 4180 CSV exports and the append-only confirmation log.
 
 Plain Parquet has no transactions, so several tables that change together are
-written into a new snapshot folder and a ``_PUBLISHED`` marker is written last;
-readers take the newest folder that has the marker. A path being read is never
-overwritten.
+written into a new snapshot folder and a ``_PUBLISHED`` marker is written last.
+``latest_snapshot`` finds the newest folder that has the marker. Any job takes such
+a folder as its root: the marker names the root that holds the tables the snapshot
+did not change. A path being read is never overwritten.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,14 +39,15 @@ def write_marker(spark: SparkSession, folder: str, text: str = "") -> None:
 
 
 def publish_snapshot(spark: SparkSession, tables: dict[str, DataFrame], root: str,
-                     snapshot_id: str | None = None) -> str:
-    """Write every table into ``root/snapshot=<id>/<name>`` and mark the folder
-    published only after all writes succeeded. Returns the snapshot folder."""
+                     snapshot_id: str | None = None, base: str | None = None) -> str:
+    """Write every table into ``root/snapshot=<id>/<name>.parquet`` and mark the folder
+    published only after all writes succeeded. Tables that it lacks are read from
+    ``base``, a folder of raw tables or another snapshot. Returns the snapshot folder."""
     sid = snapshot_id or uuid.uuid4().hex
     folder = f"{root.rstrip('/')}/snapshot={sid}"
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-    write_marker(spark, folder, ",".join(sorted(tables)))
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    write_marker(spark, folder, json.dumps({"tables": sorted(tables), "base": base}))
     return folder
 
 
@@ -52,6 +55,26 @@ def is_published(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, f"{folder.rstrip('/')}/{MARKER}")
 
 
+def latest_snapshot(spark: SparkSession, root: str) -> str | None:
+    """The folder below ``root`` that was published last, or None if there is none."""
+    fs, pattern = _fs(spark, f"{root.rstrip('/')}/snapshot=*/{MARKER}")
+    found = [(f.getModificationTime(), f.getPath().getParent().toString()) for f in fs.globStatus(pattern) or []]
+    return max(found)[1] if found else None
+
+
+def root_of_table(spark: SparkSession, root: str, name: str) -> str:
+    """``root``, or the root below it in a chain of snapshots that holds the table ``name``."""
+    at = root
+    while at and not path_exists(spark, f"{at.rstrip('/')}/{name}.parquet"):
+        if not is_published(spark, at):
+            return root
+        fs, marker = _fs(spark, f"{at.rstrip('/')}/{MARKER}")
+        stream = fs.open(marker)
+        at = json.loads(bytes(stream.readAllBytes()).decode("utf-8"))["base"]
+        stream.close()
+    return at or root
+
+
 def write_if_absent(df: DataFrame, path: str) -> bool:
     """Write ``df`` as a new table unless ``path`` already exists; returns whether it wrote.
     An existing table is left exactly as it is."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotflow.sources.schemas import TABLES
+from depotflow.sources.snapshots import root_of_table
 
 
 class SchemaMismatch(ValueError):
@@ -41,7 +42,8 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -> DataFrame:
     """Read one raw table with its declared schema (column pruning and filter
-    pushdown still apply to whatever the caller selects).
+    pushdown still apply to whatever the caller selects). ``root`` is a folder of
+    tables or a published snapshot, whose unchanged tables are read from its base.
 
     Stored times are UTC, and calendar dates and labels are UTC dates, so the
     session time zone is set to UTC when it is anything else.
@@ -49,7 +51,7 @@ def read_table(spark: SparkSession, root: str, name: str, strict: bool = True) -
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     declared = TABLES[name]
-    path = table_path(root, name)
+    path = table_path(root_of_table(spark, root, name), name)
     if not strict:
         return spark.read.schema(declared).parquet(path)
     # One listing: the relation read for the footer check is the one returned.

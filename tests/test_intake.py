@@ -123,7 +123,7 @@ def test_snapshot_is_published_last(spark, scratch):
     df = spark.range(3)
     folder = publish_snapshot(spark, {"a": df, "b": df}, f"{scratch}/snaps")
     assert is_published(spark, folder)
-    assert spark.read.parquet(f"{folder}/a").count() == 3
+    assert spark.read.parquet(f"{folder}/a.parquet").count() == 3
 
 
 def test_channel_checks_refuse_and_fill_defaults(spark):

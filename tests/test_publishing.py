@@ -14,7 +14,7 @@ def test_nightly_cleanup_publishes_one_snapshot(spark, sf001, scratch):
     got = {r.table: (r.rows_before, r.rows_after) for r in counts.collect()}
     assert set(got) == set(cleanup.CLEANED)
     assert all(after <= before for before, after in got.values())
-    removed = spark.read.parquet(f"{folder}/removed_users")
+    removed = spark.read.parquet(f"{folder}/removed_users.parquet")
     assert removed.filter(F.col("id") <= F.col("survivor_id")).count() == 0
 
 
@@ -25,7 +25,7 @@ def test_intake_publishes_changed_tables(spark, sf001, scratch):
     folder = intake.publish_intake(spark, result, {"shop_orders": o, "order_items": i, "app_users": u},
                                    f"{scratch}/intake")
     assert is_published(spark, folder)
-    orders = spark.read.parquet(f"{folder}/shop_orders")
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
     accepted = result.outcomes.filter("accepted").count()
     assert orders.count() == o.count() + accepted
     assert orders.select("id").distinct().count() == orders.count()
@@ -49,16 +49,16 @@ def test_bulk_change_snapshots(spark, sf001, scratch):
     from depotflow.sources.tables import read_table as rt
     folder = publish.publish_transfer_decisions(spark, sf001, f"{scratch}/transfers")
     assert is_published(spark, folder)
-    inv = spark.read.parquet(f"{folder}/inventory")
+    inv = spark.read.parquet(f"{folder}/inventory.parquet")
     before = rt(spark, sf001, "inventory")
     assert inv.select("id").distinct().count() == inv.count() >= before.count()
-    assert spark.read.parquet(f"{folder}/transfers").count() == rt(spark, sf001, "transfers").count()
+    assert spark.read.parquet(f"{folder}/transfers.parquet").count() == rt(spark, sf001, "transfers").count()
 
     folder = publish.publish_order_dispatch(spark, sf001, f"{scratch}/dispatch")
-    deliveries = spark.read.parquet(f"{folder}/deliveries")
+    deliveries = spark.read.parquet(f"{folder}/deliveries.parquet")
     assert deliveries.select("id").distinct().count() == deliveries.count()
-    dispatched = spark.read.parquet(f"{folder}/dispatched").select("order_id").distinct()
-    orders = spark.read.parquet(f"{folder}/shop_orders")
+    dispatched = spark.read.parquet(f"{folder}/dispatched.parquet").select("order_id").distinct()
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
     assert orders.join(dispatched, orders["id"] == dispatched["order_id"]) \
         .filter(F.col("status") != "In Transit").count() == 0
 
@@ -75,3 +75,38 @@ def test_order_totals_and_recipients(spark, sf001):
     assert all(totals[k] == v for k, v in inv.items())
     recipients = messages.confirmation_recipients(o, u)
     assert recipients.count() == messages.render_confirmations(o, i, u).count()
+
+
+def test_requests_before_a_registration_leave_its_account_alone(spark):
+    from depotflow.operators.users import apply_user_requests
+    from depotflow.sources.schemas import TABLES
+
+    def frame(name, rows):  # accounts and requests made up for this test
+        names = TABLES[name].fieldNames()
+        return spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], TABLES[name])
+
+    users = frame("app_users", [{"id": 1, "username": "a", "email": "a@example.com", "role": "Customer"}])
+    new = {"kind": "register", "full_name": "B", "credential_digest": "x"}
+    requests = frame("user_requests", [
+        {"seq": 1, "kind": "delete", "user_id": 2}, {"seq": 2, "kind": "role", "user_id": 2, "role": "Manager"},
+        {"seq": 3, "email": "b@example.com", **new}, {"seq": 4, "email": "c@example.com", **new},
+        {"seq": 5, "kind": "delete", "user_id": 3}, {"seq": 6, "kind": "role", "user_id": 1, "role": "RDC"}])
+    after = apply_user_requests(users, requests)
+    assert {r.id: r.role for r in after["app_users"].collect()} == {1: "RDC", 2: "Customer"}
+    assert {r.seq: r.reason for r in after["role_changes"].collect()} == {2: "not_found", 6: None}
+    assert [r.id for r in after["deleted"].collect()] == [3]
+
+
+def test_jobs_run_on_published_snapshots(spark, sf001, scratch):
+    from depotflow.plans import publish
+    from depotflow.plans.cleanup import run_nightly_cleanup
+    from depotflow.sources.snapshots import latest_snapshot
+    assert latest_snapshot(spark, scratch) is None
+    first, counts = run_nightly_cleanup(spark, sf001, scratch)
+    assert latest_snapshot(spark, scratch).endswith(first)
+    second, again = run_nightly_cleanup(spark, first, scratch)
+    assert {r.table: r.rows_after for r in counts.collect()} == {r.table: r.rows_before for r in again.collect()}
+    third = publish.publish_stock_changes(spark, second, scratch)
+    assert latest_snapshot(spark, scratch).endswith(third)
+    for name in ("deliveries", "products", "inventory"):  # from the first tables, the second and third snapshot
+        assert read_table(spark, third, name).count() > 0

@@ -142,10 +142,21 @@ def test_upsert_last_wins(spark):
                                 (3, T0, "upsert", None, 5, "A", -1, None, None, None, None)], STOCK_EVENTS)
     row = stock.upsert_stock(inv, ev).collect()[0]
     assert row.quantity == 0 and row.created is False
-    after = {r.id: r.quantity for r in stock.apply_upserts(inv, ev).collect()}
+    after = {r.id: r.quantity for r in stock.apply_stock_requests(inv, ev).collect()}
     assert after == {1: 0}
 
 
+def test_sets_and_upserts_apply_in_seq_order(spark):
+    inv = _inventory(spark, [(1, 5, "A", 7), (2, 6, "A", 7), (3, 7, "A", 7)])
+    ev = spark.createDataFrame([(1, T0, "upsert", None, 5, "A", 3, None, None, None, None),
+                                (2, T0, "set", 1, None, None, 99, None, None, None, None),
+                                (3, T0, "set", 2, None, None, 98, None, None, None, None),
+                                (4, T0, "upsert", None, 6, "A", 4, None, None, None, None),
+                                (5, T0, "upsert", None, 8, "B", 1, None, None, None, None)], STOCK_EVENTS)
+    after = {r.id: r.quantity for r in stock.apply_stock_requests(inv, ev).collect()}
+    assert after == {1: 99, 2: 4, 3: 7, 4: 1}
+
+
 def test_null_locations_never_match(spark):
     inv = _inventory(spark, [(1, 7, "A", 10)])
     tr = _transfers(spark, [(1, 7, 4, "A", None, "Pending"), (2, 7, 1, None, "A", "Pending")])
