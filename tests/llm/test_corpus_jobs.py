@@ -186,6 +186,7 @@ def test_language_of_held_out_texts(spark, sf01, docs, empty):
     assert got.where("lang = lang_pred").count() >= 0.98 * got.count()
     odd = {r.doc_id: r for r in language_id.identify(docs, model).collect()}
     assert all((odd[i].lang_pred, odd[i].lang_score) == ("und", 0.0) for i in (0, 1, 2))
+    assert [lang == "und" for lang, _ in model.predict(["½ ²", "the ½"])] == [True, False]
     assert language_id.identify(docs, language_id.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
