@@ -14,7 +14,8 @@ CLEANED = ("products", "inventory", "order_items", "app_users", "shop_orders")
 
 
 def clean_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Cleaned tables and the removed user ids with their survivors.
+    """Cleaned tables, and every removed user id with the reason: ``same_username``, with the
+    account that survives it, or ``constraint``.
 
     products: lowest id per exact name; inventory and order_items: repeated keys
     merged with summed quantities; app_users: case-folded username duplicates
@@ -30,7 +31,9 @@ def clean_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Da
         "app_users": quality.enforce_user_constraints(kept_users),
         "shop_orders": quality.enforce_order_constraints(tables["shop_orders"]),
     }
-    removed = survivors.filter(~F.col("kept")).select("id", "survivor_id")
+    twins = survivors.filter(~F.col("kept")).select("id", "survivor_id", F.lit("same_username").alias("reason"))
+    removed = (tables["app_users"].select("id").distinct().join(cleaned["app_users"].select("id"), "id", "left_anti")
+               .join(twins, "id", "left").withColumn("reason", F.coalesce("reason", F.lit("constraint"))))
     return cleaned, removed
 
 

@@ -15,6 +15,9 @@ def test_nightly_cleanup_publishes_one_snapshot(spark, sf001, scratch):
     assert set(got) == set(cleanup.CLEANED)
     assert all(after <= before for before, after in got.values())
     removed = spark.read.parquet(f"{folder}/removed_users.parquet")
+    before, after = read_table(spark, sf001, "app_users"), read_table(spark, folder, "app_users")
+    assert {r.id for r in removed.collect()} == {r.id for r in before.collect()} - {r.id for r in after.collect()}
+    assert removed.filter("survivor_id is null and reason != 'constraint'").count() == 0
     assert removed.filter(F.col("id") <= F.col("survivor_id")).count() == 0
 
 
