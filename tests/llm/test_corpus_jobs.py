@@ -138,6 +138,16 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_shingles_of_whole_texts():
+    rng = random.Random(3)
+    words = ["Ab", "c", "dé", "\u00a0x", "y" * 70_000]
+    text = "".join(rng.choice(words) + rng.choice([" ", "\t\n", "  "]) for _ in range(500))
+    plain = text.encode().lower().split()
+    assert len(minhash.shingle_set(text, 3)) == len({tuple(plain[i:i + 3]) for i in range(len(plain) - 2)})
+    assert (minhash.shingle_set("A  b\nC ", 2) == minhash.shingle_set("a B c", 2)).all()
+    assert len(minhash.shingle_set("one", 5)) == 1 and len(minhash.shingle_set(" \n", 5)) == 0
+
+
 def test_signature_estimates_similarity():
     multipliers = minhash._multipliers()
     hashes = np.random.default_rng(3).integers(0, 2**64, 1500, np.uint64)
