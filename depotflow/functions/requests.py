@@ -62,16 +62,17 @@ def rank_within(df: DataFrame, keys: list[str], order: list[Column], out: str =
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + list(order)
-    tagged = (df.repartitionByRange(n, *sort_cols)
+    # Without a count adaptive execution sizes the partitions, so that few rows take few tasks.
+    count = [partitions] if partitions else []
+    tagged = (df.repartitionByRange(*count, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True)
               .withColumn("_pid", F.shiftright("_mid", _POS_BITS)))
     seg = (tagged.groupBy("_pid", *keys)
            .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n")))
-    # A group spans at most n partitions, so these windows are small.
+    # A group has at most one segment in each partition, so these windows are small.
     w = Window.partitionBy(*keys).orderBy("_pid") if keys else Window.orderBy("_pid")
     seg = seg.withColumn(
         "_before", F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

@@ -427,8 +427,7 @@ def run_fold(opening: DataFrame, requests: DataFrame) -> DataFrame:
     and fold. The result is checkpointed: it feeds outcomes, transfers and stock."""
     ship_package(opening.sparkSession)
     rows = _shape(opening.withColumn("step", F.lit(0))).unionByName(_shape(requests.withColumn("step", F.lit(1))))
-    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    folded = (rows.repartition(n, "product_id")
+    folded = (rows.repartition("product_id")
               .sortWithinPartitions("product_id", "step", "seq")
               .mapInPandas(fold_stock, FOLD_OUT))
     return folded.checkpoint(eager=True)

@@ -45,6 +45,16 @@ def _unreadable(raw, typed) -> F.Column:
     return raw.isNotNull() & typed.isNull()
 
 
+#: Body fields that hold text.
+_TEXTS = ("customer_email", "customer_name", "payment_method", "payment_status", "delivery_address", "contact_number")
+
+
+def _no_text(value, path: str) -> F.Column:
+    """Whether a variant holds an object or an array at ``path``."""
+    return (F.try_variant_get(value, path, "map<string,variant>").isNotNull()
+            | F.try_variant_get(value, path, "array<variant>").isNotNull())
+
+
 def parse_order_requests(requests: DataFrame) -> DataFrame:
     """Typed order requests: body fields as columns, items as an array of structs,
     and ``malformed`` telling whether the body could not be read."""
@@ -52,8 +62,12 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     j = F.from_json("body", _BODY_WITH_CORRUPT, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     # from_json stops after the first value; as the only member of an array it must be all there is.
     more_than_one = F.coalesce(F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))), F.lit(0)) != 1
-    p = reqs.withColumn("_j", j)
+    p = reqs.withColumn("_j", j).withColumn("_v", F.try_parse_json("body"))
     b = F.col("_j")
+    # from_json gives an object as text where text is declared.
+    no_text = F.exists(F.try_variant_get("_v", "$.items", "array<variant>"), lambda x: _no_text(x, "$.name"))
+    for name in _TEXTS:
+        no_text = no_text | _no_text("_v", f"$.{name}")
     items_typed = F.transform(b["items"], lambda x: F.struct(
         x["product_id"].try_cast("bigint").alias("product_id"), x["name"].alias("name"),
         x["quantity"].try_cast("bigint").alias("quantity"), x["price"].try_cast(MONEY).alias("price")))
@@ -64,7 +78,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     malformed = (b.isNull() | b["_corrupt"].isNotNull() | more_than_one
                  | _unreadable(b["customer_id"], b["customer_id"].try_cast("bigint"))
                  | _unreadable(b["total_amount"], b["total_amount"].try_cast(MONEY))
-                 | F.coalesce(bad_item, F.lit(False)))
+                 | F.coalesce(bad_item, F.lit(False)) | F.coalesce(no_text, F.lit(False)))
     return p.select(
         "seq", "ts", "channel", "body", malformed.alias("malformed"),
         b["customer_id"].try_cast("bigint").alias("customer_id"),
@@ -159,19 +173,21 @@ def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10,
 def explode_order_items(placed: DataFrame) -> DataFrame:
     """One line per (order, product) from the nested items of placed orders
     (columns ``order_id`` and ``items``): quantities summed, the first line's
-    price, and ``_pos`` the first line's position for numbering."""
+    price and name, and ``_pos`` the first line's position for numbering."""
     lines = placed.select("order_id", F.posexplode("items").alias("pos", "item"))
     return (lines.groupBy("order_id", F.col("item.product_id").alias("product_id"))
             .agg(F.min("pos").alias("_pos"), F.sum("item.quantity").cast("bigint").alias("quantity"),
-                 F.min_by("item.price", "pos").alias("price")))
+                 F.min_by("item.price", "pos").alias("price"), F.min_by("item.name", "pos").alias("name")))
 
 
 class Intake:
-    """Everything one intake run produces."""
+    """Everything one intake run produces. ``named_items`` are the new lines with the product
+    names that the requests gave; the stored table has none."""
 
-    def __init__(self, outcomes, orders, items, users, quarantine):
-        self.outcomes, self.orders, self.items, self.users, self.quarantine = (
-            outcomes, orders, items, users, quarantine)
+    def __init__(self, outcomes, orders, named_items, users, quarantine):
+        self.outcomes, self.orders, self.named_items, self.users, self.quarantine = (
+            outcomes, orders, named_items, users, quarantine)
+        self.items = named_items.drop("name")
 
 
 def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items: DataFrame,
@@ -212,10 +228,8 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     if created is not None:
         known = created.select(F.col("email").alias("_email"), F.col("id").alias("_new_uid"))
         new_rows = new_rows.join(known, "_email", "left_anti")
-    named = blank_to_null("customer_name")
     firsts = new_rows.groupBy("_email").agg(
-        F.min("seq").alias("_first_seq"),
-        F.min_by(named, F.when(named.isNotNull(), F.col("seq"))).alias("_name"))
+        F.min("seq").alias("_first_seq"), F.min_by(blank_to_null("customer_name"), "seq").alias("_name"))
     new_users = assign_ids(firsts, [F.col("_first_seq").asc()], last(users, "users", (orders, "customer_id")), out="_new_uid")
     new_users = new_users.select("_email", "_new_uid", "_name").checkpoint()
 
@@ -246,7 +260,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
 
     merged = explode_order_items(placed.select(F.col("_order_id").alias("order_id"), "items"))
     new_items = assign_ids(merged, [F.col("order_id").asc(), F.col("_pos").asc()], last(items, "items"))
-    new_items = new_items.select("id", "order_id", "product_id", "quantity", "price")
+    new_items = new_items.select("id", "order_id", "product_id", "quantity", "price", "name")
 
     users_out = new_users.select(F.col("_new_uid").alias("id"), F.col("_email").alias("username"),
                                  F.lit(None).cast("string").alias("credential_digest"),
@@ -301,9 +315,10 @@ f AS (SELECT seq, channel, b,
              OR {_NUM.format(v="b ->> '$.customer_id'", t="BIGINT")}
              OR {_NUM.format(v="b ->> '$.total_amount'", t="DECIMAL(18,2)")}
              OR coalesce(json_type(b, '$.items') NOT IN ('ARRAY', 'NULL'), false)
+             OR coalesce(list_has_any(json_type(b, {[f"$.{name}" for name in _TEXTS]}), ['OBJECT', 'ARRAY']), false)
              OR coalesce(list_bool_or(list_transform(
                   CAST(json_extract(b, '$.items[*]') AS JSON[]),
-                  lambda x: json_type(x) <> 'OBJECT'
+                  lambda x: json_type(x) <> 'OBJECT' OR coalesce(json_type(x, '$.name') IN ('OBJECT', 'ARRAY'), false)
                        OR {_NUM.format(v="x ->> '$.product_id'", t="BIGINT")}
                        OR {_NUM.format(v="x ->> '$.quantity'", t="BIGINT")}
                        OR {_NUM.format(v="x ->> '$.price'", t="DECIMAL(18,2)")})), false) AS malformed

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.columns import blank_to_null, fill_default
+from depotflow.plans.intake import Intake
 from depotflow.sources.snapshots import append_text_log, confirmation_log_blocks
 from depotflow.sources.tables import read_table
 
@@ -41,9 +42,11 @@ def render_confirmations(orders: DataFrame, items: DataFrame, users: DataFrame)
     subject and body listing code, address, contact, lines (by item id) and total.
 
     Lines are rendered per line, then grouped per order (a group is one order's
-    lines) and joined in id order; orders without lines still get a message.
+    lines) and joined in id order; orders without lines still get a message. ``items`` may
+    have a column ``name``; without a name a line says 'Product'.
     """
-    line = F.format_string(ITEM_LINE, F.lit("Product"), F.col("quantity").cast("string"),
+    name = F.coalesce(blank_to_null("name"), F.lit("Product")) if "name" in items.columns else F.lit("Product")
+    line = F.format_string(ITEM_LINE, name, F.col("quantity").cast("string"),
                            F.col("price").cast("decimal(18,2)").cast("string"))
     per_order = (items.select("order_id", F.struct(F.col("id"), line.alias("text")).alias("l"))
                  .groupBy("order_id")
@@ -63,6 +66,11 @@ def render_confirmations(orders: DataFrame, items: DataFrame, users: DataFrame)
                     "created_at")
 
 
+def new_order_confirmations(placed: Intake, users: DataFrame) -> DataFrame:
+    """Messages for orders that an intake has just placed, with the product names of their requests."""
+    return render_confirmations(placed.orders, placed.named_items, users.unionByName(placed.users))
+
+
 def write_confirmation_log(messages: DataFrame, path: str, at=None) -> None:
     """Append one ruled block per message to the text log at ``path``."""
     stamp = at if at is not None else F.col("created_at")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from depotflow.operators import delivery, payments, stock, users
-from depotflow.sources.snapshots import publish_snapshot
-from depotflow.sources.tables import read_table
+from depotflow.operators import delivery, payments, quality, stock, users
+from depotflow.sources.schemas import TABLES
+from depotflow.sources.snapshots import evolve_schema, publish_snapshot, root_of_table
+from depotflow.sources.tables import read_table, table_path
 
 
 def _t(spark, root, *names):
@@ -65,6 +66,18 @@ def publish_transfer_requests(spark, root: str, out_root: str) -> str:
     return publish_snapshot(spark, {"transfers": t.unionByName(accepted), "outcomes": checked}, out_root, base=root)
 
 
+def publish_constrained_items(spark, root: str, out_root: str) -> str:
+    """Order lines under a unique (order, product) key: the first line of each stays."""
+    items, = _t(spark, root, "order_items")
+    return publish_snapshot(spark, {"order_items": quality.enforce_item_constraints(items)}, out_root, base=root)
+
+
+def publish_evolved_tables(spark, root: str, out_root: str, names=("deliveries", "shop_orders")) -> str:
+    """Tables that an older version wrote, with all rows and the columns added since as nulls."""
+    stored = {n: spark.read.parquet(table_path(root_of_table(spark, root, n), n)) for n in names}
+    return publish_snapshot(spark, {n: evolve_schema(df, TABLES[n]) for n, df in stored.items()}, out_root, base=root)
+
+
 def publish_user_changes(spark, root: str, out_root: str) -> str:
     """Accounts after registrations, role changes and deletions, with each step's outcomes.
 

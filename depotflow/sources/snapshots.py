@@ -87,14 +87,15 @@ def write_if_absent(df: DataFrame, path: str) -> bool:
 
 def evolve_schema(df: DataFrame, current: T.StructType) -> DataFrame:
     """Bring a table written by an older version to ``current``: missing columns
-    are added as typed nulls, columns come out in current order. Idempotent."""
-    cols = []
+    are added as typed nulls, columns come out in current order, and those that
+    ``current`` does not know follow as they are. Idempotent."""
+    cols, known = [], set(current.names)
     for field in current.fields:
         if field.name in df.columns:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *[c for c in df.columns if c not in known])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

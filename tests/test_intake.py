@@ -70,6 +70,27 @@ def test_rejections_quarantine_and_merged_lines(spark):
     assert [(x.product_id, x.quantity, x.price) for x in lines] == [(7, 5, Decimal("10.00"))]
 
 
+def test_structures_are_no_text(spark):
+    item = {"product_id": 1, "quantity": 1, "price": 1}
+    bodies = [{"customer_name": {"first": "A"}, "items": [item]}, {"contact_number": ["1"], "items": [item]},
+              {"items": [item | {"name": {"en": "Rice"}}]},
+              {"customer_name": "{A}", "contact_number": None, "items": [item | {"name": "[Rice]"}]}]
+    parsed = intake.parse_order_requests(_requests(spark, [json.dumps(b) for b in bodies]))
+    assert {r.seq: r.malformed for r in parsed.collect()} == {1: True, 2: True, 3: True, 4: False}
+
+
+def test_first_request_names_the_account_and_messages_name_the_products(spark):
+    item = {"product_id": 1, "quantity": 2, "price": 5}
+    bodies = [{"customer_email": "late.name@example.test", "items": [item | {"name": "Red rice"}]},
+              {"customer_email": "late.name@example.test", "customer_name": "Late Name", "items": [item]}]
+    placed = intake.place_orders(_requests(spark, [json.dumps(b) for b in bodies]), _users(spark),
+                                 _empty(spark, SHOP_ORDERS), _empty(spark, ORDER_ITEMS))
+    assert [u.full_name for u in placed.users.collect()] == [intake.WALK_IN_NAME]
+    sent = {r.order_id: r for r in messages.new_order_confirmations(placed, _users(spark)).collect()}
+    assert sent[1].recipient == "late.name@example.test"
+    assert "- Red rice (Qty: 2) - Rs. 5.00" in sent[1].body and "- Product (Qty: 2) - Rs. 5.00" in sent[2].body
+
+
 def test_delivery_codes_are_unique_and_avoid_held_codes(spark):
     ids = spark.range(1, 5001).withColumnRenamed("id", "id")
     first = intake.delivery_codes(ids, _empty(spark, SHOP_ORDERS))

@@ -3,7 +3,7 @@ and the confirmation log."""
 
 from pyspark.sql import functions as F
 
-from depotflow.plans import cleanup, intake, messages
+from depotflow.plans import cleanup, intake, messages, publish
 from depotflow.sources.snapshots import is_published
 from depotflow.sources.tables import read_table
 
@@ -37,6 +37,22 @@ def test_intake_publishes_changed_tables(spark, sf001, scratch):
     assert new_codes.join(o.select("delivery_code"), "delivery_code", "left_semi").count() == 0
 
 
+def test_constrained_lines_and_evolved_tables_are_written(spark, sf001, scratch):
+    items = read_table(spark, sf001, "order_items")
+    folder = publish.publish_constrained_items(spark, sf001, f"{scratch}/lines")
+    kept = read_table(spark, folder, "order_items").filter("order_id is not null and product_id is not null")
+    assert kept.count() == items.filter("order_id is not null and product_id is not null").select("order_id", "product_id").distinct().count()
+
+    deliveries, orders = read_table(spark, sf001, "deliveries"), read_table(spark, sf001, "shop_orders")
+    old = f"{scratch}/old"
+    deliveries.drop("time_slot").withColumn("note", F.lit("x")).write.parquet(f"{old}/deliveries.parquet")
+    orders.drop("payment_reference", "reconciled_at").write.parquet(f"{old}/shop_orders.parquet")
+    folder = publish.publish_evolved_tables(spark, old, f"{scratch}/evolved")
+    evolved = spark.read.parquet(f"{folder}/deliveries.parquet")
+    assert evolved.columns == [*deliveries.columns, "note"] and evolved.count() == deliveries.count()
+    assert read_table(spark, folder, "shop_orders").filter("reconciled_at is null").count() == orders.count()
+
+
 def test_confirmation_log_blocks(spark, sf001, scratch):
     o, i, u = (read_table(spark, sf001, n) for n in ("shop_orders", "order_items", "app_users"))
     msgs = messages.render_confirmations(o, i, u)
