@@ -5,8 +5,9 @@ The pages of one host are merged into one tree: a node stands for a chain of ele
 have it and how its presentation (child elements) and content (own text) vary between
 them, measured as entropy. Branches that look and read the same on most pages are the
 site's frame, not an article; they are removed from each page, with elements that name
-themselves as menus, notices, adverts and the like. An element marked as the article is
-kept whole but for such named parts.
+themselves as menus, notices, adverts and the like. The blocks of text that a page keeps,
+also those inside an element marked as the article, are nodes told apart by their content:
+one that many different pages of the site repeat is removed as well.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,9 @@ FRAME_NAMES = re.compile(
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
 
+#: What is counted for a node of the style tree.
+LOOK, CONTENT, HAS_BLOCKS, BLOCK = range(4)
+
 
 @dataclass
 class Node:
@@ -119,8 +124,8 @@ def styles(page: Node) -> dict[str, tuple[int, int]]:
     return {path: (looks[path], reads[path]) for path in looks}
 
 
-def main_text(page: Node, frame_paths: set[str] = frozenset()) -> str:
-    """The page's article, one line for each block, without named frame parts and ``frame_paths``."""
+def blocks(page: Node, frame_paths: set[str] = frozenset()) -> list[tuple[str, str]]:
+    """Path and text of each block of the page's article, without named frame parts and ``frame_paths``."""
     articles, todo = [], [page]
     while todo:
         node = todo.pop()
@@ -128,19 +133,21 @@ def main_text(page: Node, frame_paths: set[str] = frozenset()) -> str:
             articles.append(node)
         elif node.kind != "frame":
             todo += [c for c in reversed(node.inside) if isinstance(c, Node)]
-    lines, line = [], []
+    found, line, path = [], [], ""
 
     def close():
         text = SPACE.sub(" ", unescape("".join(line))).strip()
         line.clear()
         if text:
-            lines.append(text)
+            found.append((path, text))
 
-    todo = [(n, bool(articles)) for n in reversed(articles or [page])]
+    in_article = bool(articles)
+    todo = [(n, None) for n in reversed(articles or [page])]
     while todo:
-        node, in_article = todo.pop()
+        node, outer = todo.pop()
         if node is None:
             close()
+            path = outer
         elif isinstance(node, str):
             line.append(node)
         elif node.tag == "br":
@@ -148,12 +155,23 @@ def main_text(page: Node, frame_paths: set[str] = frozenset()) -> str:
         elif node.kind != "frame":
             if node.tag in BLOCKS:
                 close()
-                todo.append((None, in_article))
+                todo.append((None, path))
+                path = node.path
             # A branch goes if all its nodes are part of the frame; each answers for its own text.
             own = in_article or node.path not in frame_paths
-            todo += [(c, in_article) for c in reversed(node.inside) if own or isinstance(c, Node)]
+            todo += [(c, None) for c in reversed(node.inside) if own or isinstance(c, Node)]
     close()
-    return "\n".join(lines)
+    return found
+
+
+def block_hash(path: str, text: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode("utf-8", "replace")) - 2**63
+
+
+def main_text(page: Node, frame_paths: set[str] = frozenset(), frame_blocks: set[int] = frozenset()) -> str:
+    """The page's article, one line for each block, without the site's frame."""
+    return "\n".join(text for path, text in blocks(page, frame_paths)
+                     if not frame_blocks or block_hash(path, text) not in frame_blocks)
 
 
 def host(url):
@@ -162,37 +180,52 @@ def host(url):
 
 
 def frame_nodes(pages: DataFrame, min_pages: int = 10, max_importance: float = 0.3) -> DataFrame:
-    """Nodes of each host's style tree that are part of its frame: host, paths (array).
+    """Nodes of each host's style tree that are part of its frame: host, paths, blocks (arrays).
 
     A node's importance is the larger of its presentation and content entropies, each
     divided by the entropy of that many pages that all differ (so 0: always the same; 1:
-    different on each page). A node on fewer than ``min_pages`` pages is no evidence.
+    different on each page). A block of text is judged by its own term of that entropy:
+    on k of n pages with such blocks it is log(n / k) / log(n). A node on fewer than
+    ``min_pages`` pages is no evidence.
     """
     ship_package(pages.sparkSession)
 
     def observed(batches):
         for batch in batches:
-            rows = [(name, path, *hashes) for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for path, hashes in styles(parse(html)).items()]
+            rows = []
+            for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                page = parse(html)
+                texts = set(blocks(page))
+                for path, (look, content) in styles(page).items():
+                    rows += [(name, path, LOOK, look), (name, path, CONTENT, content)]
+                rows += [(name, path, HAS_BLOCKS, 0) for path in {path for path, _ in texts}]
+                rows += [(name, path, BLOCK, block_hash(path, text)) for path, text in texts]
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                    ["host", "path", "look", "content"])
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
+                    ["host", "path", "kind", "hash"])
 
     seen = (pages.select(host(F.col("url")).alias("host"), "html")
-            .mapInArrow(observed, "host string, path string, look long, content long")
-            .select("host", "path", F.explode(F.array(
-                F.struct(F.lit("look").alias("kind"), F.col("look").alias("hash")),
-                F.struct(F.lit("content").alias("kind"), F.col("content").alias("hash")))).alias("f")))
+            .mapInArrow(observed, "host string, path string, kind int, hash long"))
     # Two steps, both combined before the shuffle: a host with a third of all pages is no hot key.
-    counts = seen.groupBy("host", "path", "f").count()
-    return (counts.groupBy("host", "path", "f.kind")
-            .agg(F.sum("count").alias("pages"), F.sum(F.col("count") * F.log("count")).alias("repeated"))
-            .where(F.col("pages") >= min_pages)
-            .withColumn("entropy", 1 - F.col("repeated") / F.col("pages") / F.log("pages"))
-            .groupBy("host", "path").agg(F.max("entropy").alias("importance"))
-            .where(F.col("importance") < max_importance)
-            .groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("paths")))
+    counts = seen.groupBy("host", "path", "kind", "hash").agg(F.count("*").alias("n"))
+
+    def total(kind, value):
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
+
+    repeated = F.col("n") * F.log("n")
+    # A block on fewer pages is important however few there are.
+    often = (F.col("kind") == BLOCK) & (F.col("n") > min_pages ** (1 - max_importance))
+    nodes = counts.groupBy("host", "path").agg(
+        total(LOOK, F.col("n")).alias("pages"), F.least(total(LOOK, repeated), total(CONTENT, repeated)).alias("repeated"),
+        total(HAS_BLOCKS, F.col("n")).alias("with_blocks"), F.collect_list(F.when(often, F.struct("hash", "n"))).alias("often"))
+    is_frame = (F.col("pages") >= min_pages) & (F.col("repeated") > (1 - max_importance) * F.col("pages") * F.log(F.greatest("pages", F.lit(1))))
+    share = (1 - max_importance) * F.log(F.greatest("with_blocks", F.lit(1)))
+    frame_blocks = F.when(F.col("with_blocks") >= min_pages, F.filter("often", lambda b: F.log(b["n"]) > F.col("share")))
+    return (nodes.withColumn("share", share)
+            .select("host", F.when(is_frame, F.col("path")).alias("path"), F.transform(frame_blocks, lambda b: b["hash"]).alias("blocks"))
+            .where("path is not null or size(blocks) > 0")
+            .groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("paths"), F.flatten(F.collect_list("blocks")).alias("blocks")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -203,12 +236,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    joined = rows.join(frame_nodes(pages), "host", "left").select("page_id", "url", "html", "paths")
+    joined = rows.join(frame_nodes(pages), "host", "left").select("page_id", "url", "html", "paths", "blocks")
 
     def extracted(batches):
         for batch in batches:
-            texts = [main_text(parse(html), set(paths or ()))
-                     for html, paths in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = [main_text(parse(html), set(paths or ()), set(repeated or ()))
+                     for html, paths, repeated in zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -232,6 +232,19 @@ def test_main_text_of_pages(spark):
     assert site_style.extract_main_text(table.where("false")).count() == 0
 
 
+def extracted(spark, pages):
+    rows = [(i, f"http://a.example/{i}", html) for i, html in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r.text for r in site_style.extract_main_text(table).orderBy("page_id").collect()]
+
+
+def test_notice_repeated_inside_articles_goes(spark):
+    # Made-up pages: each article ends with the site's notice, in a paragraph like any other.
+    pages = [f"<article><h1>Title {i}</h1><p>Fish {i}</p><p>Ask <a href=x>our shop</a> for more</p></article>" for i in range(30)]
+    assert extracted(spark, pages) == [f"Title {i}\nFish {i}" for i in range(30)]
+    assert extracted(spark, pages[:5])[0] == "Title 0\nFish 0\nAsk our shop for more"
+
+
 def test_chat_windows_read_back_whole(spark):
     # Made-up turns, among them the control strings of chat formats.
     texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>x<\\|", None, "", "[\\INST] <s>", "<"] + ["long turn " * 300, "hi", "|>"] * 4
