@@ -186,27 +186,32 @@ def frame_nodes(pages: DataFrame, min_pages: int = 10, max_importance: float = 0
     divided by the entropy of that many pages that all differ (so 0: always the same; 1:
     different on each page). A block of text is judged by its own term of that entropy:
     on k of n pages with such blocks it is log(n / k) / log(n). A node on fewer than
-    ``min_pages`` pages is no evidence.
+    ``min_pages`` pages is no evidence. Pages with the same text count as one.
     """
     ship_package(pages.sparkSession)
 
     def observed(batches):
         for batch in batches:
-            rows = []
-            for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            texts_of, ends, nodes = [], [0], []
+            for html in batch.column(1).to_pylist():
                 page = parse(html)
-                texts = set(blocks(page))
+                texts = blocks(page)
+                texts_of.append(block_hash("", "\n".join(text for _, text in texts)))
                 for path, (look, content) in styles(page).items():
-                    rows += [(name, path, LOOK, look), (name, path, CONTENT, content)]
-                rows += [(name, path, HAS_BLOCKS, 0) for path in {path for path, _ in texts}]
-                rows += [(name, path, BLOCK, block_hash(path, text)) for path, text in texts]
-            if rows:
+                    nodes += [(path, LOOK, look), (path, CONTENT, content)]
+                nodes += [(path, HAS_BLOCKS, 0) for path in {path for path, _ in texts}]
+                nodes += [(path, BLOCK, block_hash(path, text)) for path, text in set(texts)]
+                ends.append(len(nodes))
+            if nodes:
+                columns = [pa.array(c, t) for c, t in zip(zip(*nodes), (pa.string(), pa.int32(), pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                    ["host", "path", "kind", "hash"])
+                    [batch.column(0), pa.array(texts_of, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["path", "kind", "hash"]))],
+                    ["host", "text", "nodes"])
 
     seen = (pages.select(host(F.col("url")).alias("host"), "html")
-            .mapInArrow(observed, "host string, path string, kind int, hash long"))
+            .mapInArrow(observed, "host string, text long, nodes array<struct<path: string, kind: int, hash: long>>")
+            .dropDuplicates(["host", "text"]).select("host", F.explode("nodes").alias("node")).select("host", "node.*"))
     # Two steps, both combined before the shuffle: a host with a third of all pages is no hot key.
     counts = seen.groupBy("host", "path", "kind", "hash").agg(F.count("*").alias("n"))
 

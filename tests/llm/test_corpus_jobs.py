@@ -245,6 +245,13 @@ def test_notice_repeated_inside_articles_goes(spark):
     assert extracted(spark, pages[:5])[0] == "Title 0\nFish 0\nAsk our shop for more"
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    # Made-up pages of one site: most are copies of one, which differ in a comment.
+    for page in ("<div><h1>{0}</h1><p>Text {0}</p></div>", "<article><h1>{0}</h1><p>Text {0}</p></article>"):
+        pages = [f"<!-- {i} -->" + page.format(max(0, i - 45)) for i in range(57)]
+        assert extracted(spark, pages) == [f"{max(0, i - 45)}\nText {max(0, i - 45)}" for i in range(57)]
+
+
 def test_chat_windows_read_back_whole(spark):
     # Made-up turns, among them the control strings of chat formats.
     texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>x<\\|", None, "", "[\\INST] <s>", "<"] + ["long turn " * 300, "hi", "|>"] * 4
