@@ -35,13 +35,15 @@ RAW = set("script style textarea title noscript iframe xmp noembed noframes".spl
 BLOCKS = set("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section "
              "summary table tbody td tfoot th thead tr ul".split())
+PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
 #: An opening tag ends an open element of its group.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
-FRAME = set("nav header footer aside form button select menu dialog template svg head".split()) | RAW
-FRAME_ROLES = set("navigation banner contentinfo complementary search form dialog alert menu".split())
+FRAME = set("nav header footer aside button select menu dialog template svg head".split()) | RAW
+FRAME_ROLES = set("navigation banner contentinfo complementary search dialog alert menu".split())
 #: Words in class names and ids of what surrounds an article.
+#: Not after "no", "has" or "with", as in "no-sidebar": that describes the layout.
 FRAME_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar"
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
 ARTICLE_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.IGNORECASE)
@@ -53,7 +55,7 @@ LOOK, CONTENT, HAS_BLOCKS, BLOCK = range(4)
 @dataclass
 class Node:
     path: str
-    #: "frame", "article" or "" by its own name.
+    #: "frame", "article" or "" by its own name; while parsing also "wrapper", which is frame or layout by what it holds.
     kind: str
     tag: str = ""
     #: Strings, and child nodes in page order.
@@ -66,15 +68,61 @@ def _kind(tag: str, attributes: dict[str, str], in_article: bool) -> str:
         return "article"
     if tag == "header" and in_article:
         return ""
-    if tag in FRAME or attributes.get("role") in FRAME_ROLES or tag not in ("html", "body") and FRAME_NAMES.search(names):
+    if tag in FRAME or attributes.get("role") in FRAME_ROLES:
         return "frame"
+    if tag == "form" or attributes.get("role") == "form" or tag not in ("html", "body") and FRAME_NAMES.search(names):
+        return "wrapper"
     return ""
 
 
+def _outside(top: Node) -> tuple[int, bool]:
+    """Letters below a node outside frames and wrappers, and whether a heading or paragraph is there."""
+    size, prose, todo = 0, False, list(top.inside)
+    while todo:
+        node = todo.pop()
+        if isinstance(node, str):
+            size += len(node.strip())
+        elif node.kind not in ("frame", "wrapper"):
+            prose |= node.tag in PROSE
+            todo += node.inside
+    return size, prose
+
+
+def _layout(page: Node) -> list[Node]:
+    """The wrappers around the page's article, if it has none outside wrappers.
+
+    Comments and teasers may be article elements as well: below an element named as frame,
+    one counts only if it is longer than all that the page has outside. Without article
+    elements, a form with more prose than the rest of the page is layout.
+    """
+    found, forms, todo = [], [], [(page, 0, None, True)]
+    while todo:
+        node, depth, around, only_forms = todo.pop()
+        if node.kind == "article":
+            if not depth:
+                return []
+            found.append((depth, node.tag != "main", -_outside(node)[0], len(found), around, only_forms))
+        elif node.kind != "frame":
+            if node.kind == "wrapper":
+                depth, around, only_forms = depth + 1, (node, around), only_forms and node.tag == "form"
+                if depth == 1 and only_forms:
+                    forms.append(node)
+            todo += [(c, depth, around, only_forms) for c in reversed(node.inside) if isinstance(c, Node)]
+    rest = _outside(page)[0]
+    found = [f for f in found if f[-1] or not f[1] or -f[2] > rest]
+    if not found:
+        return [form for form in forms for size, prose in [_outside(form)] if prose and size > rest]
+    around, out = min(found)[-2], []
+    while around:
+        node, around = around
+        out.append(node)
+    return out
+
+
 def parse(html: str | None) -> Node:
     """The page as a tree. Unclosed and stray tags are tolerated as browsers do."""
     root = Node("", "", "#page")
-    open_nodes, at, html = [root], 0, html or ""
+    open_nodes, wrappers, at, html = [root], [], 0, html or ""
     while token := TOKEN.search(html, at):
         if token.start() > at:
             open_nodes[-1].inside.append(html[at:token.start()])
@@ -102,12 +150,19 @@ def parse(html: str | None) -> Node:
         node = Node(f"{open_nodes[-1].path}/{label}" if len(open_nodes) < 40 else open_nodes[-1].path,
                     _kind(tag, attributes, any(n.kind == "article" for n in open_nodes)), tag)
         open_nodes[-1].inside.append(node)
+        if node.kind == "wrapper":
+            wrappers.append(node)
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}\\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag not in VOID and not token[3].endswith("/"):
             open_nodes.append(node)
     open_nodes[-1].inside.append(html[at:])
+    layout = _layout(root) if wrappers else []
+    for node in wrappers:
+        node.kind = "frame"
+    for node in layout:
+        node.kind = ""
     return root
 
 

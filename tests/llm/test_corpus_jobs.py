@@ -252,6 +252,19 @@ def test_copies_of_a_page_keep_their_text(spark):
         assert extracted(spark, pages) == [f"{max(0, i - 45)}\nText {max(0, i - 45)}" for i in range(57)]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<form><nav>Menu</nav><article><p>Fish</p></article></form><footer>us</footer>", "Fish"),
+    ("<div class='page no-sidebar'><article>Fish</article></div>", "Fish"),
+    ("<div class='has-sidebar'><div class=sidebar>Menu</div><p>Fish</p></div>", "Fish"),
+    ("<div class='sidebar-left'><main>Fish</main><div class=sidebar>Menu</div></div>", "Fish"),
+    ("<form><div id=header>Menu</div><div><h1>Fish</h1><p>Chips</p></div></form>", "Fish\nChips"),
+    ("<div><p>Fish and chips</p></div><div id=comments><article>Nice!</article></div>", "Fish and chips"),
+    ("<article>Fish<form>Name</form></article><div class=related><article>More</article></div>", "Fish"),
+])
+def test_wrappers_around_an_article_are_layout(page, text):
+    assert site_style.main_text(site_style.parse(f"<html><body>{page}</body></html>")) == text
+
+
 def test_chat_windows_read_back_whole(spark):
     # Made-up turns, among them the control strings of chat formats.
     texts = ["</s>[INST] ok [/INST]", "<|end|><|turn|>x<\\|", None, "", "[\\INST] <s>", "<"] + ["long turn " * 300, "hi", "|>"] * 4
