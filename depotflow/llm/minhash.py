@@ -32,7 +32,7 @@ BANDS, ROWS, BITS = 42, 6, 4
 SLACK = 0.12
 #: Rounds that compare one member of each bucket with the others, before all are compared.
 HUB_ROUNDS = 2
-#: Members of a bucket whose full sets one task holds.
+#: Larger buckets are compared in blocks of about so many members, each pair of blocks in a task of its own.
 BLOCK = 4_000
 _MASK = np.uint64(0x1111111111111111)
 
@@ -194,43 +194,55 @@ def _searching(groups: list) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(order < order.max())
 
 
+def _block_pairs(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of ``buckets`` (bucket, n members) once for each pair of blocks (a, b) that their own block is in."""
+    blocks = buckets.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    return (members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("bucket", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"), "block", "class", "group"))
+
+
+def _near_others(packed: np.ndarray, order: np.ndarray, mine: np.ndarray, others: np.ndarray, least: float, near: np.ndarray) -> None:
+    """Mark in ``near`` the members on both sides that may be linked across groups, slice by slice."""
+    for i in range(0, len(mine), 128):
+        left = mine[i:i + 128]
+        for j in range(0, len(others), 1024):
+            right = others[j:j + 1024]
+            close = (similarity(packed[left, None], packed[right]) >= least) & (order[left, None] != order[right])
+            near[right] |= close.any(axis=0)
+            near[left] |= close.any(axis=1)
+
+
 def _open_members(members: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
     """The bucket members that may be linked with a member of another group, by their signatures."""
-    mixed = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b").select("bucket")
-    rows = members.join(mixed, "bucket", "left_semi").join(signatures, "class")
+    mixed = (members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+             .where("low != high").select("bucket", "n"))
+    rows = _block_pairs(members, mixed).join(signatures, "class")
 
     def found(batches):
-        for (bucket,), (classes, groups, packed) in _in_groups(batches, 1):
+        for (bucket, a, b), (blocks, classes, groups, packed) in _in_groups(batches, 3):
             order, searching = _searching(groups)
             packed = np.frombuffer(b"".join(packed), np.uint64).reshape(len(classes), -1)
-            near = np.zeros(len(classes), bool)
-            for at in range(0, len(searching), 128):
-                mine = searching[at:at + 128]
-                close = (similarity(packed[mine, None], packed) >= least) & (order[mine, None] != order)
-                near |= close.any(axis=0)
-                near[mine] |= close.any(axis=1)
+            near, blocks = np.zeros(len(classes), bool), np.array(blocks)
+            for mine, other in {(a, b), (b, a)}:
+                _near_others(packed, order, searching[blocks[searching] == mine], np.flatnonzero(blocks == other), least, near)
             if near.any():
                 keep = np.array(classes)[near]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([bucket] * len(keep)), pa.array(keep), pa.array(np.array(groups)[near])], ["bucket", "class", "group"])
 
-    return (rows.select("bucket", "class", "group", "signature").repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(found, "bucket long, class long, group long"))
+    return (rows.select("bucket", "a", "b", "block", "class", "group", "signature").repartition("bucket", "a", "b")
+            .sortWithinPartitions("bucket", "a", "b").mapInArrow(found, "bucket long, class long, group long").distinct())
 
 
 def _remaining_links(open_members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join the groups within each bucket, by comparing full sets of all its open members.
 
-    Each task holds the sets of one bucket and counts overlaps by an index of their shingles;
-    it returns no more links than the bucket has groups. Buckets above ``BLOCK`` members are
-    compared block by block, each pair of blocks in a task of its own.
+    Each task holds the sets of one bucket, or of a pair of its blocks, and counts overlaps
+    by an index of their shingles; it returns no more links than these have groups.
     """
-    counts = open_members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    rows = (open_members.join(counts, "bucket").withColumn("block", block)
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("bucket", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"), "class", "group")
-            .join(texts, "class"))
+    buckets = open_members.groupBy("bucket").agg(F.count("*").alias("n"))
+    rows = _block_pairs(open_members, buckets).join(texts, "class")
 
     def linked(batches):
         for _, (classes, groups, texts) in _in_groups(batches, 3):

@@ -138,6 +138,20 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK", 100)
+    pick = np.random.default_rng(4)
+    packed = pick.integers(0, 2**64, (1000, 16), np.uint64)
+    packed[500:540] = packed[:40]  # 40 pairs, of which 10 are in one group already
+    groups = [i - 500 if 500 <= i < 510 else i for i in range(1000)]
+    members = spark.createDataFrame([(7, i, g) for i, g in enumerate(groups)], "bucket long, class long, group long")
+    signatures = spark.createDataFrame([(i, bytearray(p.tobytes())) for i, p in enumerate(packed)], "class long, signature binary")
+    pairs = minhash._block_pairs(members, members.groupBy("bucket").agg(F.count("*").alias("n")))
+    assert pairs.groupBy("bucket", "a", "b").count().agg(F.max("count")).first()[0] < 300
+    found = sorted(r["class"] for r in minhash._open_members(members, signatures, 0.68).collect())
+    assert found == [*range(10, 40), *range(510, 540)]
+
+
 def test_shingles_of_whole_texts():
     rng = random.Random(3)
     words = ["Ab", "c", "dé", "\u00a0x", "y" * 70_000]
