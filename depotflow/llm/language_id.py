@@ -28,9 +28,9 @@ LONGEST = 4
 
 @dataclass(frozen=True)
 class Limits:
-    #: About so many labelled documents are used for training; all are, if there are fewer.
+    #: About so many labelled documents of each language are used for training; all are, if it has fewer.
     sample: int = 5_000
-    #: So many words and so many n-grams are kept, the most frequent first.
+    #: So many words and so many n-grams are kept, each language's most frequent first.
     features: int = 60_000
     #: An unseen text of this many words has its full weight in the score.
     certain_words: int = 20
@@ -112,16 +112,18 @@ class Model:
 def train(labelled: DataFrame, limits: Limits = Limits()) -> Model:
     """Fit a model on ``labelled`` (doc_id, text, lang).
 
-    Rows without text or language are left out. Above ``limits.sample`` documents a share of
-    them is taken, chosen by a hash of doc_id. Spark counts the features; only the most
-    frequent ones reach the driver. Without any rows the model predicts ``und``.
+    Rows without text or language are left out. Of a language with more than ``limits.sample``
+    documents a share is taken, chosen by a hash of doc_id and text, so what is learned of one
+    language does not depend on how many documents the others have. Spark counts the features
+    and ranks them by their share of each language; only the first ones reach the driver. Without any
+    rows the model predicts ``und``.
     """
     spark = labelled.sparkSession
     ship_package(spark)
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, limits.sample / max(1, rows.count()))
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) / F.lit(2.0**40)
+    rows = rows.join(F.broadcast(sizes), "lang").where(place * F.col("size") < limits.sample)
 
     def counts(batches):
         for batch in batches:
@@ -138,12 +140,18 @@ def train(labelled: DataFrame, limits: Limits = Limits()) -> Model:
                         "lang": pa.array([lang] * len(by), pa.string()), "is_word": [is_word] * len(by),
                         "feature": pa.array(list(by), pa.string()), "n": pa.array(list(by.values()), pa.int64())})
 
-    features = (rows.select("text", "lang").repartition(spark.sparkContext.defaultParallelism).mapInArrow(counts, "lang string, is_word boolean, feature string, n long")
-                .groupBy("is_word", "feature", "lang").agg(F.sum("n").alias("n"))
+    counted = (rows.select("text", "lang").repartition(spark.sparkContext.defaultParallelism)
+               .mapInArrow(counts, "lang string, is_word boolean, feature string, n long")
+               .groupBy("is_word", "feature", "lang").agg(F.sum("n").alias("n"))).persist()
+    totals = counted.groupBy("is_word", "lang").agg(F.sum("n").alias("total"))
+    # A feature ranks by its share of the language in which that is largest.
+    features = (counted.join(F.broadcast(totals), ["is_word", "lang"])
                 .groupBy("is_word", "feature").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"),
-                                                   F.sum("n").alias("n")))
-    kept = [{r.feature: r.by for r in features.where(F.col("is_word") == is_word).where("n > 1")
-             .orderBy(F.desc("n"), "feature").limit(limits.features).collect()} for is_word in (True, False)]
+                                                   F.sum("n").alias("n"), F.max(F.col("n") / F.col("total")).alias("share"))
+                .where("n > 1"))
+    kept = [{r.feature: r.by for r in features.where(F.col("is_word") == is_word)
+             .orderBy(F.desc("share"), "feature").limit(limits.features).select("feature", "by").collect()} for is_word in (True, False)]
+    counted.unpersist()
     return Model(*kept, limits)
 
 

@@ -214,6 +214,17 @@ def test_language_of_held_out_texts(spark, sf01, docs, empty):
     assert language_id.identify(docs, language_id.train(empty)).where("lang_pred != 'und'").count() == 0
 
 
+def test_rare_language_is_learned_beside_frequent_ones(spark, sf01):
+    # Made up for the test: a rare language, whose words are the English test words reversed.
+    rare = [(i, " ".join(w[::-1] for w in prose(i, 80).replace(".", "").split()), "rare") for i in range(-12, 0)]
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    table = docs.union(spark.createDataFrame(rare, docs.schema))
+    model = language_id.train(table.where("doc_id != -1"), language_id.Limits(sample=40, features=2_000))
+    assert "rare" in model.languages and model.predict([rare[-1][1]])[0][0] == "rare"
+    got = language_id.identify(docs, model)
+    assert got.where("lang = lang_pred").count() >= 0.98 * got.count()
+
+
 def test_quality_measures_and_verdicts(docs, empty):
     menu = "Home | News | Sport | Weather | Contact"
     text, n_words, chars, symbols, copies, repeated, base_failed, kept = quality_rules.judge(
