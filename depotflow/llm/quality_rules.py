@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop those that fail, then judge the document.
 
 A line fails if it looks like navigation (several short items between bars), is
-boilerplate (a licence or cookie notice and the like), has too few letters, or is a long
-line without any closing punctuation. A document is rejected if a base rule fails (too
+boilerplate (a licence or cookie notice and the like; of a long line, at least half of the
+sentences), has too few letters, or is a long line without any closing punctuation. A document is rejected if a base rule fails (too
 short or too repetitive) or if the failed lines hold too much of its text.
 """
 
@@ -25,8 +25,10 @@ MENU_BAR = re.compile(r"\s[|»›•·]\s")
 BOILERPLATE = re.compile(
     r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|use cookies|accept cookies"
     r"|javascript|lorem ipsum|subscribe to our|sign up for our|click here|read more|share on|follow us"
-    r"|powered by|skip to (?:main )?content|log ?in to", re.IGNORECASE)
+    r"|powered by|skip to (?:main )?content|log ?in to|licen[sc]ed under|under (?:a )?(?:creative commons|cc[ -]by)"
+    r"|(?:released|distributed|published|available|provided) under\b.{0,60}\blicen[sc]e|copyright (?:\(c\)|©|\d{4})", re.IGNORECASE)
 SENTENCE_END = re.compile(r"[.!?…:;。！？]")
+BETWEEN_SENTENCES = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])")
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,8 @@ class Rules:
     max_lost: float = 0.3
     #: A line of more words has to end a sentence somewhere.
     open_line_words: int = 20
+    #: Least share of boilerplate among the sentences of such a line that makes it a notice.
+    min_notice: float = 0.5
     #: A line with so many separated items is a menu.
     menu_items: int = 4
     #: Largest share of symbols among a line's characters.
@@ -51,9 +55,13 @@ def line_fails(line: str, rules: Rules = Rules()) -> bool:
         return True
     if len(SYMBOLS.findall(text)) > rules.max_symbols * len(text):
         return True
-    n_words = text.count(" ") + 1
-    if n_words <= rules.open_line_words:
-        return bool(BOILERPLATE.search(text))
+    is_notice = bool(BOILERPLATE.search(text))
+    if text.count(" ") + 1 <= rules.open_line_words:
+        return is_notice
+    if is_notice:
+        sentences = [s for s in BETWEEN_SENTENCES.split(text) if s]
+        if sum(bool(BOILERPLATE.search(s)) for s in sentences) >= rules.min_notice * len(sentences):
+            return True
     return not SENTENCE_END.search(text)
 
 

@@ -239,6 +239,18 @@ def test_quality_measures_and_verdicts(docs, empty):
     assert quality_rules.clean_documents(empty).count() == 0
 
 
+def test_long_notices_and_licence_lines_fail():
+    notice = ("We and our partners use cookies on this site to remember your settings, to measure how its pages are read "
+              "and to show you offers that may suit you.")
+    assert len(notice.split()) > 20 and quality_rules.line_fails(notice)
+    assert not quality_rules.judge("\n".join(f"{notice} {i}" for i in range(9)))[-1]
+    assert not quality_rules.line_fails(f"{prose(1, 30)} Herons came. The mill changed its privacy policy. {prose(2, 30)} Fish left.")
+    for line in ("Licensed under CC BY-NC 4.0.", "Released under the MIT License.",
+                 "This work is licensed under the GNU General Public License, version 3."):
+        assert quality_rules.line_fails(line)
+    assert not quality_rules.line_fails("The ferry was released under guard at dawn.")
+
+
 # Made-up pages of one site; the "promise" box reads the same on each.
 PAGE = ("<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><a href=x>Menu</a></nav>"
         "<div class=promise>We deliver   everywhere</div><div class='cookie-notice'>Cookies</div>{0}"
