@@ -16,15 +16,14 @@ rows for each member and never all its pairs.
 
 from __future__ import annotations
 
-import re
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from depotflow.llm.groups import block_pairs, confirm_links, in_groups, join_groups, n_blocks
+from depotflow.llm.shingles import shingle_set
 from depotflow.session import ship_package, work_dir
 
 BANDS, ROWS, BITS = 42, 6, 4
@@ -32,65 +31,9 @@ BANDS, ROWS, BITS = 42, 6, 4
 SLACK = 0.12
 #: Rounds that compare one member of each bucket with the others, before all are compared.
 HUB_ROUNDS = 2
-#: Larger buckets are compared in blocks of about so many members, each pair of blocks in a task of its own.
-BLOCK = 4_000
 _MASK = np.uint64(0x1111111111111111)
 
 
-#: A random number for each byte, the same for A-Z as for a-z, and an odd base: a word's hash is a polynomial.
-_BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
-_BYTES[65:91] = _BYTES[97:123]
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 2**64)
-_IS_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
-_SPACE = re.compile(rb"[\x20\x09-\x0D]")
-#: Bytes of a text that are hashed together.
-CHUNK = 1 << 16
-
-
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    factors = np.full(n, base, np.uint64)
-    factors[0] = 1
-    return np.cumprod(factors, dtype=np.uint64)
-
-
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each word of the text, in order, A-Z in lower case."""
-    out, at = [np.empty(0, np.uint64)], 0
-    while at < len(text):
-        cut = _SPACE.search(text, at + CHUNK)
-        end = cut.start() if cut else len(text)
-        raw = np.frombuffer(text, np.uint8, end - at, at)
-        space = np.ones(len(raw) + 2, bool)
-        _IS_SPACE.take(raw, out=space[1:-1])
-        edges = np.flatnonzero(space[1:] != space[:-1])
-        starts, n = edges[::2], max(2 * CHUNK, 1 << len(raw).bit_length())
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTES.take(raw) * _powers(_BASE, n)[:len(raw)], out=sums[1:])
-        out.append((sums[edges[1::2]] - sums[starts]) * _powers(_INVERSE, n)[starts])
-        at = end
-    return np.concatenate(out)
-
-
-def shingle_set(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the text's ``width``-word shingles, A-Z in lower case.
-
-    A text with fewer words is one shingle; one without words has none.
-    """
-    hashes = word_hashes((text or "").encode("utf-8", "replace"))
-    if not len(hashes):
-        return hashes
-    width = min(width, len(hashes))
-    out = np.full(len(hashes) - width + 1, width, np.uint64)
-    for i in range(width):
-        out = (out ^ hashes[i:i + len(out)]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    out.sort()  # many times faster than np.unique
-    return out[np.append(True, out[1:] != out[:-1])]
-
-
 def _multipliers() -> np.ndarray:
     return np.random.default_rng(7).integers(0, 2**31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -172,21 +115,6 @@ def _estimated(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.mapInArrow(estimated, "class long, other long, estimate double")
 
 
-def _in_groups(batches, n_keys: int):
-    """The rows of sorted Arrow batches as (key, columns), one key after another."""
-    last, columns = None, None
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if row[:n_keys] != last:
-                if last is not None:
-                    yield last, columns
-                last, columns = row[:n_keys], [[] for _ in row[n_keys:]]
-            for column, value in zip(columns, row[n_keys:]):
-                column.append(value)
-    if last is not None:
-        yield last, columns
-
-
 def _searching(groups: list) -> tuple[np.ndarray, np.ndarray]:
     """Members in the order of their groups' sizes, and those outside the largest group, who search it."""
     _, number, sizes = np.unique(np.array(groups), return_inverse=True, return_counts=True)
@@ -194,14 +122,6 @@ def _searching(groups: list) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(order < order.max())
 
 
-def _block_pairs(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The members of ``buckets`` (bucket, n members) once for each pair of blocks (a, b) that their own block is in."""
-    blocks = buckets.select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    return (members.join(blocks, "bucket").withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
-            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("bucket", F.least("block", "with").alias("a"), F.greatest("block", "with").alias("b"), "block", "class", "group"))
-
-
 def _near_others(packed: np.ndarray, order: np.ndarray, mine: np.ndarray, others: np.ndarray, least: float, near: np.ndarray) -> None:
     """Mark in ``near`` the members on both sides that may be linked across groups, slice by slice."""
     for i in range(0, len(mine), 128):
@@ -215,12 +135,12 @@ def _near_others(packed: np.ndarray, order: np.ndarray, mine: np.ndarray, others
 
 def _open_members(members: DataFrame, signatures: DataFrame, least: float) -> DataFrame:
     """The bucket members that may be linked with a member of another group, by their signatures."""
-    mixed = (members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-             .where("low != high").select("bucket", "n"))
-    rows = _block_pairs(members, mixed).join(signatures, "class")
+    mixed = (members.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), n_blocks())
+             .where("low != high").select("bucket", "blocks"))
+    rows = block_pairs(members, mixed).join(signatures, "class")
 
     def found(batches):
-        for (bucket, a, b), (blocks, classes, groups, packed) in _in_groups(batches, 3):
+        for (bucket, a, b), (blocks, classes, groups, packed) in in_groups(batches, 3):
             order, searching = _searching(groups)
             packed = np.frombuffer(b"".join(packed), np.uint64).reshape(len(classes), -1)
             near, blocks = np.zeros(len(classes), bool), np.array(blocks)
@@ -241,11 +161,12 @@ def _remaining_links(open_members: DataFrame, texts: DataFrame, width: int, perc
     Each task holds the sets of one bucket, or of a pair of its blocks, and counts overlaps
     by an index of their shingles; it returns no more links than these have groups.
     """
-    buckets = open_members.groupBy("bucket").agg(F.count("*").alias("n"))
-    rows = _block_pairs(open_members, buckets).join(texts, "class")
+    sizes = texts.select("class", "size")
+    buckets = open_members.join(sizes, "class").groupBy("bucket").agg(n_blocks("size"))
+    rows = block_pairs(open_members, buckets).join(texts, "class")
 
     def linked(batches):
-        for _, (classes, groups, texts) in _in_groups(batches, 3):
+        for _, (classes, groups, texts) in in_groups(batches, 3):
             order, searching = _searching(groups)
             sets = [shingle_set(t, width) for t in texts]
             sizes = np.array([len(x) for x in sets])
@@ -269,46 +190,6 @@ def _remaining_links(open_members: DataFrame, texts: DataFrame, width: int, perc
             .sortWithinPartitions("bucket", "a", "b").mapInArrow(linked, "class long, other long"))
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs with ``linked``: whether their full sets reach the threshold."""
-    def compared(batches):
-        last = None
-        for batch in batches:
-            linked = []
-            for other, a, b in zip(*(batch.column(c).to_pylist() for c in ("other", "text", "other_text"))):
-                if last is None or last[0] != other:
-                    last = other, shingle_set(b, width)
-                mine = shingle_set(a, width)
-                both = len(np.intersect1d(mine, last[1], assume_unique=True))
-                linked.append(100 * both >= percent * (len(mine) + len(last[1]) - both))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(linked, pa.bool_())],
-                                             ["class", "other", "linked"])
-
-    other = texts.select(F.col("class").alias("other"), F.col("text").alias("other_text"))
-    return (pairs.select("class", "other").join(texts, "class").join(other, "other")
-            .select("class", "other", "text", "other_text").mapInArrow(compared, "class long, other long, linked boolean"))
-
-
-def _joined(groups: DataFrame, links: DataFrame, save) -> DataFrame:
-    """``groups`` (class, group) after joining the groups that ``links`` connect, named by their least."""
-    ends = links.join(groups, "class").select("other", F.col("group").alias("a"))
-    ends = ends.join(groups.withColumnRenamed("class", "other"), "other").select("a", F.col("group").alias("b"))
-    edges = save(ends.where("a != b").select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
-                 .select("e.*").distinct())
-    names = edges.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    while True:
-        # Take the least name among the neighbours, then the name that this one has taken itself.
-        near = edges.join(names.select(F.col("a").alias("b"), F.col("least").alias("n")), "b").groupBy("a").agg(F.min("n").alias("n"))
-        step = names.join(near, "a").select("a", F.least("least", "n").alias("n"), F.col("least").alias("was"))
-        jump = names.select(F.col("a").alias("n"), F.col("least").alias("jump"))
-        new = save(step.join(jump, "n", "left").select("a", F.least("n", "jump").alias("least"), "was"))
-        names = new.select("a", "least")
-        if new.where("least != was").isEmpty():
-            break
-    return save(groups.join(names.withColumnRenamed("a", "group"), "group", "left")
-                .select("class", F.coalesce("least", "group").alias("group")))
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Each row of ``docs`` (doc_id, text) with the group of near-duplicates that it belongs to.
 
@@ -338,16 +219,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # One text stands for its class; its hash finds it among the documents.
     chosen = classes.join(groups, "class", "left_semi").groupBy("class").agg(F.min("text_hash").alias("text_hash"))
     texts = save(docs.select(F.xxhash64("text").alias("text_hash"), "text").join(chosen, "text_hash")
-                 .select("class", "text").dropDuplicates(["class"]))
+                 .select("class", "text", F.octet_length("text").alias("size")).dropDuplicates(["class"]))
 
     least = percent / 100 - SLACK
     for seed in range(HUB_ROUNDS):
         pairs = _estimated(_hub_pairs(members.join(groups, "class"), signatures, seed), least)
         order = Window.partitionBy("class").orderBy(F.desc("estimate"), "other")
         best = pairs.withColumn("n", F.row_number().over(order)).where("n <= 2")
-        groups = _joined(groups, save(_confirmed(best, texts, width, percent)).where("linked"), save)
+        groups = join_groups(groups, save(confirm_links(best, texts, width, percent)).where("linked"), save)
     left = save(_open_members(members.join(groups, "class"), signatures, least))
-    groups = _joined(groups, save(_remaining_links(left, texts, width, percent)), save)
+    groups = join_groups(groups, save(_remaining_links(left, texts, width, percent)), save)
 
     named = features.select("doc_id", "n_shingles", "class").join(groups, "class", "left")
     named = named.withColumn("group", F.coalesce("group", "class"))

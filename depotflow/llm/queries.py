@@ -6,11 +6,13 @@ operators themselves for those. The vocabulary is ``word_bpe_49k.json`` in TOKEN
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.llm import (bpe, language_id, minhash, packing, quality_rules, resharding, simple8b, site_style,
-                           vantage_trees)
+from depotflow.llm import (bpe, importance, jaccard_join, language_id, minhash, packing, pivot_clusters, quality_rules,
+                           resharding, simple8b, site_style, vantage_trees)
 from depotflow.llm.tokens import default_vocabulary
 from depotflow.session import work_dir
 
@@ -81,3 +83,24 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return minhash.near_duplicates(_table(spark, root, "documents"), width=2, percent=80)
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings' clusters around eight centroids after ten rounds, with each cluster's summed distances."""
+    found = pivot_clusters.cluster(_table(spark, root, "embeddings"), k=8, rounds=10, dimensions=64)
+    rows = [(c, min(spread, 2**63 - 1), hashlib.sha256(",".join(map(str, v.tolist())).encode()).hexdigest())
+            for c, (spread, v) in enumerate(zip(found.inertia, found.centroids))]
+    clusters = spark.createDataFrame(rows, "cluster int, cluster_inertia long, centroid_sha256 string")
+    return (found.members.join(F.broadcast(clusters), "cluster")  # one row for each centroid
+            .select("vec_id", "cluster", "distance", "cluster_inertia",
+                    F.lit(min(sum(found.inertia), 2**63 - 1)).cast("long").alias("inertia"), "centroid_sha256"))
+
+
+def shared_passage_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word passages, found exactly."""
+    return jaccard_join.linked_groups(_table(spark, root, "documents"))

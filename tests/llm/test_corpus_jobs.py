@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.llm import (bpe, chat_windows, language_id, minhash, packing, quality_rules, resharding, simple8b,
+from depotflow.llm import (bpe, chat_windows, groups, language_id, minhash, packing, quality_rules, resharding, simple8b,
                            site_style, vantage_trees)
+from depotflow.llm.shingles import shingle_set
 from depotflow.llm.tokens import default_vocabulary
 
 WORDS = "the river bends slowly past old mills where quiet herons wait for silver fish under low bridges".split()
@@ -139,14 +140,14 @@ def test_near_duplicates_of_odd_rows(docs, empty):
 
 
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(minhash, "BLOCK", 100)
+    monkeypatch.setattr(groups, "BLOCK", 100)
     pick = np.random.default_rng(4)
     packed = pick.integers(0, 2**64, (1000, 16), np.uint64)
     packed[500:540] = packed[:40]  # 40 pairs, of which 10 are in one group already
-    groups = [i - 500 if 500 <= i < 510 else i for i in range(1000)]
-    members = spark.createDataFrame([(7, i, g) for i, g in enumerate(groups)], "bucket long, class long, group long")
+    joined = [i - 500 if 500 <= i < 510 else i for i in range(1000)]
+    members = spark.createDataFrame([(7, i, g) for i, g in enumerate(joined)], "bucket long, class long, group long")
     signatures = spark.createDataFrame([(i, bytearray(p.tobytes())) for i, p in enumerate(packed)], "class long, signature binary")
-    pairs = minhash._block_pairs(members, members.groupBy("bucket").agg(F.count("*").alias("n")))
+    pairs = groups.block_pairs(members, members.groupBy("bucket").agg(groups.n_blocks()))
     assert pairs.groupBy("bucket", "a", "b").count().agg(F.max("count")).first()[0] < 300
     found = sorted(r["class"] for r in minhash._open_members(members, signatures, 0.68).collect())
     assert found == [*range(10, 40), *range(510, 540)]
@@ -157,9 +158,9 @@ def test_shingles_of_whole_texts():
     words = ["Ab", "c", "dé", "\u00a0x", "y" * 70_000]
     text = "".join(rng.choice(words) + rng.choice([" ", "\t\n", "  "]) for _ in range(500))
     plain = text.encode().lower().split()
-    assert len(minhash.shingle_set(text, 3)) == len({tuple(plain[i:i + 3]) for i in range(len(plain) - 2)})
-    assert (minhash.shingle_set("A  b\nC ", 2) == minhash.shingle_set("a B c", 2)).all()
-    assert len(minhash.shingle_set("one", 5)) == 1 and len(minhash.shingle_set(" \n", 5)) == 0
+    assert len(shingle_set(text, 3)) == len({tuple(plain[i:i + 3]) for i in range(len(plain) - 2)})
+    assert (shingle_set("A  b\nC ", 2) == shingle_set("a B c", 2)).all()
+    assert len(shingle_set("one", 5)) == 1 and len(shingle_set(" \n", 5)) == 0
 
 
 def test_signature_estimates_similarity():
