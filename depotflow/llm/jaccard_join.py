@@ -143,9 +143,12 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9).cast("int")
     rows = members.withColumn("up", F.explode(F.array(F.lit(0), F.lit(1))))
     tiles = rows.select(F.xxhash64("key", band + F.col("up")).alias("bucket"), "class", "group", "n", (F.col("up") == 0).alias("own"))
-    mixed = (tiles.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("own").alias("any"), n_blocks())
-             .where("low != high and any").select("bucket", "blocks"))
-    return block_pairs(tiles, mixed)
+    mixed = (tiles.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max("own").alias("any"), n_blocks(),
+                                         F.count("*").alias("size"), F.bit_xor(F.xxhash64("class", "own")).alias("who"))
+             .where("low != high and any"))
+    # Texts that share a passage meet under many keys; tiles with the same members are compared once.
+    return block_pairs(tiles, mixed.groupBy("who", "size").agg(F.min("bucket").alias("bucket"), F.min("blocks").alias("blocks"))
+                       .select("bucket", "blocks"))
 
 
 def _tile_pairs(members: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -234,12 +237,15 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
                  .select("class", "text").dropDuplicates(["class"]))
 
     def join_linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        linked = save(confirm_links(_within_bound(pairs, bitmaps, percent), texts, width, percent)).where("linked")
+        # Stored pairs have a known size: few of them are sent to the texts, instead of texts to them.
+        likely = save(_within_bound(save(pairs), bitmaps, percent))
+        named = likely.select(F.explode(F.array("class", "other")).alias("class")).distinct()
+        linked = save(confirm_links(likely, texts.join(named, "class", "left_semi"), width, percent)).where("linked")
         return join_groups(groups, linked, save)
 
     groups = join_linked(groups, _hub_pairs(members, percent))
     for nearest in (True, False):
-        groups = join_linked(groups, save(_tile_pairs(members.join(groups, "class"), bitmaps, percent, nearest)))
+        groups = join_linked(groups, _tile_pairs(members.join(groups, "class"), bitmaps, percent, nearest))
 
     named = features.select("doc_id", "n_shingles", "class").join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
     least = named.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
