@@ -32,13 +32,13 @@ from depotflow.session import ship_package, work_dir
 SAMPLE_ROWS, COMMON_IN = 1_000, 10
 #: So many common n-grams are put last, the commonest first. More only cost time.
 MOST_COMMON = 1 << 16
-#: Bits of the bitmaps that tiles compare. Longer ones, for larger sets, are folded to this.
-TILE_BITS = 2_048
+#: The fewest bits of a bitmap.
+LEAST_BITS = 2_048
 
 
 def bitmap(elements: np.ndarray) -> bytes:
     """A bit for each residue of the hashes, set if an odd number of elements has it; about 8 bits an element."""
-    bits = max(TILE_BITS, 1 << (8 * len(elements) - 1).bit_length())
+    bits = max(LEAST_BITS, 1 << (8 * len(elements) - 1).bit_length())
     odd = np.bincount((elements >> np.uint64(20)).astype(np.int64) & (bits - 1), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -117,10 +117,11 @@ def _keys(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> Data
 
 
 def _with_tile_bits(classes: DataFrame) -> DataFrame:
-    """``classes`` with their bitmaps also folded to ``TILE_BITS``."""
+    """``classes`` with their bitmaps also folded to about one bit an element, enough to tell unlike sets in a tile."""
     def short(batches):
         for batch in batches:
-            yield batch.append_column("tile_bits", pa.array([folded(b, TILE_BITS // 8) for b in batch.column("bits").to_pylist()], pa.binary()))
+            bits = [folded(b, max(LEAST_BITS, len(b)) // 8) for b in batch.column("bits").to_pylist()]
+            yield batch.append_column("tile_bits", pa.array(bits, pa.binary()))
 
     return classes.select("class", "text_hash", "bits", "n").mapInArrow(short, "class long, text_hash long, bits binary, n long, tile_bits binary")
 
@@ -156,7 +157,8 @@ def _tile_pairs(members: DataFrame, bitmaps: DataFrame, percent: int, nearest: b
     def found(batches):
         for _, (blocks, classes, groups, sizes, own, packed) in in_groups(batches, 3):
             blocks, classes, groups, sizes, own = map(np.array, (blocks, classes, groups, sizes, own))
-            packed = np.frombuffer(b"".join(packed), np.uint64).reshape(len(classes), -1)
+            width = min(map(len, packed))
+            packed = np.frombuffer(b"".join(p if len(p) == width else folded(p, width) for p in packed), np.uint64).reshape(len(classes), -1)
             # Two blocks meet each other, one block itself. The largest group need not search.
             names, number, counts = np.unique(groups, return_inverse=True, return_counts=True)
             searching = np.flatnonzero(number != counts.argmax())
@@ -234,7 +236,7 @@ def linked_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     bitmaps = save(_with_tile_bits(chosen))
     # One text stands for its class; its hash finds it among the documents.
     texts = save(docs.select(F.xxhash64("text").alias("text_hash"), "text").join(bitmaps.select("class", "text_hash"), "text_hash")
-                 .select("class", "text").dropDuplicates(["class"]))
+                 .dropDuplicates(["text_hash"]).select("class", "text"))
 
     def join_linked(groups: DataFrame, pairs: DataFrame) -> DataFrame:
         # Stored pairs have a known size: few of them are sent to the texts, instead of texts to them.

@@ -169,7 +169,7 @@ def test_bitmaps_bound_the_difference():
         a = np.unique(pick.integers(0, 2**64, n, np.uint64))
         b = np.unique(np.append(a[: n - n // 5], pick.integers(0, 2**64, n // 3, np.uint64)))
         x, y = jaccard_join.bitmap(a), jaccard_join.bitmap(b)
-        for size in (min(len(x), len(y)), jaccard_join.TILE_BITS // 8):
+        for size in (min(len(x), len(y)), jaccard_join.LEAST_BITS // 8):
             differ = np.bitwise_count(np.frombuffer(jaccard_join.folded(x, size), np.uint8) ^ np.frombuffer(jaccard_join.folded(y, size), np.uint8)).sum(dtype=int)
             assert differ <= len(np.setxor1d(a, b))
 
