@@ -1,7 +1,7 @@
 """Conversations as training windows that fit a token budget.
 
-A running sum of the turns' tokens decides where a window ends; it always ends between
-turns. Each further window repeats the system turn and as many of the last turns as fit the
+A running sum of the turns' tokens, roles and marks included, decides where a window ends;
+it always ends between turns. Each further window repeats the system turn and as many of the last turns as fit the
 history budget. The loss mask covers assistant texts, and each of them once: a repeated one
 is masked.
 
@@ -37,6 +37,7 @@ def unescape(text: str) -> str:
 
 @dataclass(frozen=True)
 class Budget:
+    #: Tokens of a window as it is written. Only a single turn that is longer by itself exceeds it.
     window: int = 1024
     #: Tokens of earlier turns that a window may repeat, besides the system turn.
     history: int = 256
@@ -68,16 +69,21 @@ def windows(turns, budget: Budget = Budget()):
         yield repeated, new
 
 
+def marked(role: str, text: str) -> tuple[str, str, str]:
+    """A turn as it is written: what stands before its text, the text, and what ends it."""
+    return f"<|turn|>{escape(role)}<|text|>", escape(text), "<|end|>"
+
+
 def render(repeated: list, new: list) -> tuple[str, list[list[int]]]:
     """A window's text and its loss spans [start, end) in code points."""
     parts, at, loss = [], 0, []
     for i, (role, text, _) in enumerate(repeated + new):
-        head, body = f"<|turn|>{escape(role)}<|text|>", escape(text)
+        head, body, end = marked(role, text)
         at += len(head)
         if role == "assistant" and i >= len(repeated):
             loss.append([at, at + len(body)])
-        at += len(body) + len("<|end|>")
-        parts += head, body, "<|end|>"
+        at += len(body) + len(end)
+        parts += head, body, end
     return "".join(parts), loss
 
 
@@ -96,9 +102,9 @@ def format_conversations(turns: DataFrame, vocabulary_path: str, budget: Budget
     def rows_of(batches):
         encode = text_encoder(vocabulary.value)
         for batch in batches:
-            texts = batch.column(3).to_pylist()
-            for key, role, text, ids in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), texts, encode(texts)):
-                yield key, (role or "", text or "", len(ids) // 4)
+            turns = [(role or "", text or "") for role, text in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            for key, turn, ids in zip(batch.column(0).to_pylist(), turns, encode(["".join(marked(*turn)) for turn in turns])):
+                yield key, (*turn, len(ids) // 4)
 
     def formatted(batches):
         from itertools import groupby

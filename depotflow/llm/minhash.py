@@ -236,3 +236,24 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return (named.join(least_ids, "group", "left").withColumn("component_id", component)
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text, ...) with exactly one of each group of near-duplicates.
+
+    The row with the least doc_id stays, whatever other rows share that id; a row without one only if none
+    has one. Of rows equal in all columns one stays. Texts that are null or without words belong to no group, so all their rows stay.
+    """
+    row = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in docs.columns])
+    rows = docs.withColumn("_row", row).withColumn("_text", F.xxhash64("text"))
+    # Texts take the place of documents, so that rows that share an id are told apart.
+    groups = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"), width, percent)
+    groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("_text"), F.col("component_id").alias("_group")).distinct()
+    grouped = rows.select("_text", "_row", "doc_id").join(groups, "_text")
+    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    chosen = grouped.groupBy("_group").agg(first.alias("_row"))
+    copies = grouped.groupBy("_row").agg((F.count("*") > 1).alias("_copied")).join(chosen, "_row", "left_semi")
+    kept = rows.join(copies, "_row")
+    # Only rows that have equal ones need to be compared with each other.
+    return (kept.where("not _copied").unionByName(kept.where("_copied").dropDuplicates(["_row"])).select(*docs.columns)
+            .unionByName(docs.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))))

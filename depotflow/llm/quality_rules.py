@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop those that fail, then judge the document.
 
-A line fails if it looks like navigation (several short items between bars), is
-boilerplate (a licence or cookie notice and the like; of a long line, at least half of the
-sentences), has too few letters, or is a long line without any closing punctuation. A document is rejected if a base rule fails (too
+A line fails if it looks like navigation (several short items between bars, or one of a run of
+short lines without punctuation), is boilerplate (a licence or cookie notice and the like, that makes up half
+of the line; of a long line, half of the sentences), has too few letters, or is a long line without any closing punctuation. A document is rejected if a base rule fails (too
 short or too repetitive) or if the failed lines hold too much of its text.
 """
 
@@ -21,13 +21,16 @@ SYMBOLS = re.compile(r"[#*$%&|<>]")
 SPACES = re.compile(r"[\x20\x09-\x0D]")
 #: What separates the items of a menu written on one line.
 MENU_BAR = re.compile(r"\s[|»›•·]\s")
-#: Phrases of notices that are not part of an article.
+#: Phrases of notices that are not part of an article. Some take in the rest of their sentence.
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|use cookies|accept cookies"
-    r"|javascript|lorem ipsum|subscribe to our|sign up for our|click here|read more|share on|follow us"
-    r"|powered by|skip to (?:main )?content|log ?in to|licen[sc]ed under|under (?:a )?(?:creative commons|cc[ -]by)"
-    r"|(?:released|distributed|published|available|provided) under\b.{0,60}\blicen[sc]e|copyright (?:\(c\)|©|\d{4})", re.IGNORECASE)
+    r"^\W*(?:subscribe to|sign up for|click here|read more|share on|follow us|skip to|log ?in to)\b[^.!?]*"
+    r"|all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies"
+    r"|(?:we|site|page) uses? cookies\b[^.!?]*|use cookies|lorem ipsum.*|subscribe to our|sign up for our|click here|read more"
+    r"|(?:enable|requires?|turn on|activate) javascript\b[^.!?]*|javascript (?:is|must be|seems to be) (?:disabled|enabled|required|turned)\b[^.!?]*"
+    r"|powered by|licen[sc]ed under\b.*|under (?:a )?(?:creative commons|cc[ -]by).*"
+    r"|(?:released|distributed|published|available|provided) under\b.{0,60}\blicen[sc]e.*|copyright (?:\(c\)|©|\d{4})[^.]*", re.IGNORECASE)
 SENTENCE_END = re.compile(r"[.!?…:;。！？]")
+PUNCTUATION = re.compile(r"[.!?…:;,。！？、]")
 BETWEEN_SENTENCES = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])")
 
 
@@ -40,10 +43,13 @@ class Rules:
     max_lost: float = 0.3
     #: A line of more words has to end a sentence somewhere.
     open_line_words: int = 20
-    #: Least share of boilerplate among the sentences of such a line that makes it a notice.
+    #: Least share of boilerplate in a line's text, or among the sentences of a longer one, that makes it a notice.
     min_notice: float = 0.5
     #: A line with so many separated items is a menu.
     menu_items: int = 4
+    #: So many lines in a row, each of so few words and without punctuation, are a menu.
+    menu_lines: int = 6
+    menu_words: int = 3
     #: Largest share of symbols among a line's characters.
     max_symbols: float = 0.1
 
@@ -55,16 +61,30 @@ def line_fails(line: str, rules: Rules = Rules()) -> bool:
         return True
     if len(SYMBOLS.findall(text)) > rules.max_symbols * len(text):
         return True
-    is_notice = bool(BOILERPLATE.search(text))
+    phrases = [m.end() - m.start() for m in BOILERPLATE.finditer(text)]
     if text.count(" ") + 1 <= rules.open_line_words:
-        return is_notice
-    if is_notice:
+        return bool(phrases) and sum(phrases) >= rules.min_notice * len(text)
+    if phrases:
         sentences = [s for s in BETWEEN_SENTENCES.split(text) if s]
         if sum(bool(BOILERPLATE.search(s)) for s in sentences) >= rules.min_notice * len(sentences):
             return True
     return not SENTENCE_END.search(text)
 
 
+def menu_lines(lines: list[str], rules: Rules = Rules()) -> set[int]:
+    """Positions of lines in runs of short ones without punctuation. Blank lines do not end a run."""
+    found, run = set(), []
+    for i, line in enumerate([*lines, "."]):
+        words = len(line.split())
+        if words and (words > rules.menu_words or PUNCTUATION.search(line)):
+            if len(run) >= rules.menu_lines:
+                found.update(run)
+            run = []
+        elif words:
+            run.append(i)
+    return found
+
+
 def repeated_words(words: list) -> int:
     """Words that lie in a 3-word window found more than once, its first occurrence included."""
     windows = list(zip(words, words[1:], words[2:]))
@@ -88,12 +108,14 @@ def judge(text: str | None, rules: Rules = Rules()) -> tuple:
     n_words = len(words)
     repeated = repeated_words(words)
     seen, copies, lines, lost = set(), 0, [], 0
-    for line in text.split("\n"):
+    all_lines = text.split("\n")
+    menus = menu_lines(all_lines, rules)
+    for i, line in enumerate(all_lines):
         n = len(line.encode("utf-8", "replace").split())
         if n:
             copies += line in seen
             seen.add(line)
-            if line_fails(line, rules):
+            if i in menus or line_fails(line, rules):
                 lost += n
                 continue
         lines.append(line)

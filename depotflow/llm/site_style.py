@@ -7,7 +7,8 @@ them, measured as entropy. Branches that look and read the same on most pages ar
 site's frame, not an article; they are removed from each page, with elements that name
 themselves as menus, notices, adverts and the like. The blocks of text that a page keeps,
 also those inside an element marked as the article, are nodes told apart by their content:
-one that many different pages of the site repeat is removed as well.
+one that most different pages of the site repeat is removed as well, unless it is a heading
+above text of the page's own.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html li main menu nav ol p pre section "
              "summary table tbody td tfoot th thead tr ul".split())
 PROSE = set("h1 h2 h3 h4 h5 h6 p".split())
+#: Paths of headings.
+HEADING = re.compile(r"/h[1-6](?:\.[^/]*)?$")
 #: An opening tag ends an open element of its group.
 SIBLINGS = [{"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
 FRAME = set("nav header footer aside button select menu dialog template svg head".split()) | RAW
@@ -225,8 +228,13 @@ def block_hash(path: str, text: str) -> int:
 
 def main_text(page: Node, frame_paths: set[str] = frozenset(), frame_blocks: set[int] = frozenset()) -> str:
     """The page's article, one line for each block, without the site's frame."""
-    return "\n".join(text for path, text in blocks(page, frame_paths)
-                     if not frame_blocks or block_hash(path, text) not in frame_blocks)
+    lines, follows_own = [], False
+    for path, text in reversed(blocks(page, frame_paths)):
+        is_own = not frame_blocks or block_hash(path, text) not in frame_blocks
+        if is_own or follows_own and HEADING.search(path):
+            lines.append(text)
+        follows_own = is_own
+    return "\n".join(reversed(lines))
 
 
 def host(url):
@@ -234,14 +242,14 @@ def host(url):
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[^:/?#]+://(?:[^@/?#]*@)?([^:/?#]+)", 1)), F.lit(""))
 
 
-def frame_nodes(pages: DataFrame, min_pages: int = 10, max_importance: float = 0.3) -> DataFrame:
+def frame_nodes(pages: DataFrame, min_pages: int = 10, max_importance: float = 0.3, max_share: float = 0.5) -> DataFrame:
     """Nodes of each host's style tree that are part of its frame: host, paths, blocks (arrays).
 
     A node's importance is the larger of its presentation and content entropies, each
     divided by the entropy of that many pages that all differ (so 0: always the same; 1:
-    different on each page). A block of text is judged by its own term of that entropy:
-    on k of n pages with such blocks it is log(n / k) / log(n). A node on fewer than
-    ``min_pages`` pages is no evidence. Pages with the same text count as one.
+    different on each page). Nodes of low importance, and equal blocks of text, are part of the frame if more
+    than ``max_share`` of all the host's pages have them, however many these are. Fewer than ``min_pages`` pages
+    are no evidence. Pages with the same text count as one.
     """
     ship_package(pages.sparkSession)
 
@@ -274,18 +282,25 @@ def frame_nodes(pages: DataFrame, min_pages: int = 10, max_importance: float = 0
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0))
 
     repeated = F.col("n") * F.log("n")
-    # A block on fewer pages is important however few there are.
-    often = (F.col("kind") == BLOCK) & (F.col("n") > min_pages ** (1 - max_importance))
-    nodes = counts.groupBy("host", "path").agg(
+    # No host has fewer pages than one of its nodes, so this keeps all blocks that may pass below.
+    often = F.filter("blocks", lambda b: b["n"] > max_share * F.col("with_blocks"))
+    nodes = (counts.groupBy("host", "path").agg(
         total(LOOK, F.col("n")).alias("pages"), F.least(total(LOOK, repeated), total(CONTENT, repeated)).alias("repeated"),
-        total(HAS_BLOCKS, F.col("n")).alias("with_blocks"), F.collect_list(F.when(often, F.struct("hash", "n"))).alias("often"))
+        total(HAS_BLOCKS, F.col("n")).alias("with_blocks"),
+        F.collect_list(F.when((F.col("kind") == BLOCK) & (F.col("n") >= min_pages * max_share), F.struct("hash", "n"))).alias("blocks"))
+        .withColumn("blocks", often))
     is_frame = (F.col("pages") >= min_pages) & (F.col("repeated") > (1 - max_importance) * F.col("pages") * F.log(F.greatest("pages", F.lit(1))))
-    share = (1 - max_importance) * F.log(F.greatest("with_blocks", F.lit(1)))
-    frame_blocks = F.when(F.col("with_blocks") >= min_pages, F.filter("often", lambda b: F.log(b["n"]) > F.col("share")))
-    return (nodes.withColumn("share", share)
-            .select("host", F.when(is_frame, F.col("path")).alias("path"), F.transform(frame_blocks, lambda b: b["hash"]).alias("blocks"))
-            .where("path is not null or size(blocks) > 0")
-            .groupBy("host").agg(F.sort_array(F.collect_list("path")).alias("paths"), F.flatten(F.collect_list("blocks")).alias("blocks")))
+    # Every page has the root, whose path is empty.
+    of_host = nodes.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.when(is_frame, F.struct("path", F.col("pages").alias("n"))))).alias("paths"),
+        F.flatten(F.collect_list("blocks")).alias("blocks"), F.max(F.when(F.col("path") == "", F.col("pages"))).alias("pages"))
+
+    def on_most_pages(column: str, name: str):
+        found = F.filter(column, lambda x: (F.col("pages") >= min_pages) & (x["n"] > max_share * F.col("pages")))
+        return F.transform(found, lambda x: x[name]).alias(column)
+
+    return (of_host.select("host", on_most_pages("paths", "path"), on_most_pages("blocks", "hash"))
+            .where("size(paths) > 0 or size(blocks) > 0"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from depotflow.llm import (bpe, chat_windows, groups, language_id, minhash, packing, quality_rules, resharding, simple8b,
+from depotflow.llm import (bpe, chat_windows, groups, language_id, minhash, packing, quality_rules, queries, resharding, simple8b,
                            site_style, vantage_trees)
 from depotflow.llm.shingles import shingle_set
 from depotflow.llm.tokens import default_vocabulary
@@ -139,6 +140,16 @@ def test_near_duplicates_of_odd_rows(docs, empty):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(i, 60) for i in range(4))
+    rows = [(1, a), (1, a), (2, b), (3, b + " more"), (3, c), (None, d), (None, d), (4, None), (4, None), (5, " ")]
+    table = spark.createDataFrame([(i, t, 1, "x") for i, t in rows], "doc_id long, text string, _group int, kept string")
+    got = minhash.one_of_each_group(table.withColumnRenamed("_group", "n"))
+    assert got.columns == ["doc_id", "text", "n", "kept"]
+    found = sorted(((r.doc_id, r.text) for r in got.collect()), key=str)
+    assert found == sorted([(1, a), (2, b), (3, c), (None, d), (4, None), (4, None), (5, " ")], key=str)
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(groups, "BLOCK", 100)
     pick = np.random.default_rng(4)
@@ -240,6 +251,33 @@ def test_quality_measures_and_verdicts(docs, empty):
     assert quality_rules.clean_documents(empty).count() == 0
 
 
+def test_base_measures_of_sample_documents_equal_a_plain_version(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    for row in queries.document_quality(spark, sf001).collect():
+        text = texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)} if len(words) < 3_000 else None
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        if repeated is not None:
+            assert row.n_repeat_words == len(repeated)
+            assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
+        assert not (row.base_failed and row.kept)
+
+
+def test_one_word_is_no_notice_and_short_lines_in_a_row_are_a_menu():
+    # Made-up pages.
+    for topic in ("JavaScript", "privacy policy"):
+        article = "\n".join(f"{prose(2 * i, 8)[:-1]} {topic} {prose(2 * i + 1, 6)}" for i in range(20))
+        assert quality_rules.judge(article)[-1]
+    menu = "\n".join(f"{word.capitalize()} {i}" for i, word in enumerate(WORDS * 4))
+    assert not quality_rules.judge(menu)[-1]
+    for notice in ("Please enable JavaScript", "Read more about fish", "We use cookies to serve you better.", "Follow us on all channels!"):
+        assert quality_rules.line_fails(notice)
+
+
 def test_long_notices_and_licence_lines_fail():
     notice = ("We and our partners use cookies on this site to remember your settings, to measure how its pages are read "
               "and to show you offers that may suit you.")
@@ -283,6 +321,18 @@ def test_notice_repeated_inside_articles_goes(spark):
     assert extracted(spark, pages[:5])[0] == "Title 0\nFish 0\nAsk our shop for more"
 
 
+@pytest.mark.parametrize("n", [10, 100, 1_000])
+@pytest.mark.parametrize("page", ["<article><h1>{0}</h1><p>Fish {0}</p>{1}<p>Chips {0}</p></article>",
+                                  "<div><h1>{0}</h1><p>Fish {0}</p>{1}<p>Chips {0}</p></div>"])
+def test_headings_that_some_pages_share_stay_on_hosts_of_any_size(spark, n, page):
+    # Made-up pages: every fifth has one section heading, three in four another.
+    extra = [("<h2>History</h2>" if i % 5 == 0 else "") + ("<h3>Use</h3>" if i % 4 else "") for i in range(n)]
+    found = extracted(spark, [page.format(i, x) for i, x in enumerate(extra)])
+    if page.startswith("<article"):
+        assert all(("History" in t) == (i % 5 == 0) and ("Use" in t) == (i % 4 > 0) for i, t in enumerate(found))
+    assert all(("History" in t) == (i % 5 == 0) and f"Fish {i}\n" in t and f"Chips {i}" in t for i, t in enumerate(found))
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     # Made-up pages of one site: most are copies of one, which differ in a comment.
     for page in ("<div><h1>{0}</h1><p>Text {0}</p></div>", "<article><h1>{0}</h1><p>Text {0}</p></article>"):
@@ -320,6 +370,15 @@ def test_chat_windows_read_back_whole(spark):
     assert chat_windows.read_back(chat_windows.format_conversations(table.where("false"), default_vocabulary())).count() == 0
 
 
+def test_chat_windows_keep_their_budget_as_written(spark, tokenizer):
+    # Made-up turns, most of them much shorter than the marks around them.
+    rows = [(1, i, ("user", "assistant")[i % 2], ("ok", "!", "<s>", "some more words " * 20)[i % 4]) for i in range(1_500)]
+    table = spark.createDataFrame([(1, -1, "system", "be brief"), *rows], "conv_id long, turn long, role string, text string")
+    found = chat_windows.format_conversations(table, default_vocabulary()).collect()
+    sizes = [len(ids_of(tokenizer, r.text)) for r in found]
+    assert max(sizes) <= 1024 and sorted(sizes)[1] > 700
+
+
 def test_pipeline_stages_keep_columns(spark, docs, empty):
     import corpus_pipeline
 
