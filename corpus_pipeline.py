@@ -7,7 +7,6 @@ as the next stage's documents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depotflow.llm import language_id, minhash, packing, quality_rules
 from depotflow.llm.tokens import default_vocabulary
@@ -26,8 +25,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document, that with the least id, of each group sharing most five-word passages."""
-    copies = minhash.near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return minhash.one_of_each_group(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
