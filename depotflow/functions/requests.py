@@ -112,3 +112,34 @@ def last_issued_id(table: DataFrame, id_col: str = "id", referring: tuple[DataFr
 def with_last_id(df: DataFrame, table: DataFrame, id_col: str = "id", alias: str = "_last_id") -> DataFrame:
     """Attach the highest issued id of ``table`` (0 when empty) as a literal column."""
     return df.withColumn(alias, F.lit(last_issued_id(table, id_col)).cast("bigint"))
+
+
+def sum_before(df: DataFrame, keys: list[str], order: list[Column], value: str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same group of ``keys`` that come earlier in ``order``.
+
+    Like ``rank_within``, for any group size: a range partitioning splits a hot group into
+    segments, each is summed by itself, and the sums of earlier segments are added. ``order`` must make
+    rows unique within a group. The frame is checkpointed, so pass only the columns needed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys], *order)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    segments = tagged.groupBy(*keys, "_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    segments = segments.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_part").alias("_segment"),
+                               F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    same = tagged["_part"] == segments["_segment"]
+    for k in keys:
+        same = same & tagged[k].eqNullSafe(segments[f"_k_{k}"])
+    summed = tagged.join(segments, same).withColumn(out, F.coalesce(F.sum(value).over(inside), F.lit(0)) + F.col("_offset"))
+    return summed.select(*df.columns, out)
+
+
+def last_named_id(*columns: tuple[DataFrame, str]) -> int:
+    """The highest id that any of the (table, column) pairs holds, 0 if none: above it, no row or request names an id."""
+    named = None
+    for table, column in columns:
+        highest = table.agg(F.max(F.col(column).cast("bigint")).alias("id"))
+        named = highest if named is None else named.unionByName(highest)
+    return int(named.agg(F.max("id")).first()[0] or 0)

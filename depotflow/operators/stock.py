@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depotflow.functions.columns import blank_to_null
-from depotflow.functions.requests import assign_ids, distinct_requests, first_by, last_by_seq, with_last_id
+from depotflow.functions.requests import assign_ids, distinct_requests, first_by, last_by_seq, last_issued_id
 from depotflow.session import ship_package
 
 KEY = ["product_id", "rdc_location"]
@@ -153,10 +153,10 @@ WHERE NOT EXISTS (SELECT 1 FROM inventory i WHERE i.product_id = p.id AND i.rdc_
 """
 
 
-def append_rows(table: DataFrame, rows: DataFrame, order: list) -> DataFrame:
-    """``table`` plus ``rows`` with new ids after its highest id, in ``order``."""
-    staged = with_last_id(rows, table)
-    added = assign_ids(staged, order, F.col("_last_id")).drop("_last_id")
+def append_rows(table: DataFrame, rows: DataFrame, order: list, last_id: int | None = None) -> DataFrame:
+    """``table`` plus ``rows`` with new ids after ``last_id``, by default its highest id, in ``order``."""
+    last = last_issued_id(table) if last_id is None else last_id
+    added = assign_ids(rows, order, F.lit(last).cast("bigint"))
     return table.unionByName(added.select(*table.columns))
 
 
@@ -235,17 +235,17 @@ def apply_stock_requests(inventory: DataFrame, events: DataFrame) -> DataFrame:
     return append_rows(updated, new, [F.col("product_id").asc(), F.col("rdc_location").asc()])
 
 
-def transfer_requests(transfers: DataFrame, events: DataFrame) -> DataFrame:
+def transfer_requests(transfers: DataFrame, events: DataFrame, last_id: int | None = None) -> DataFrame:
     """Validate transfer requests (first failing check gives the reason) and give
-    accepted ones Pending status, the request time and new ids rising with seq."""
+    accepted ones Pending status, the request time and new ids rising with seq after ``last_id``."""
     reqs = distinct_requests(events, "transfer")
     reason = (F.when(F.col("product_id").isNull() | blank_to_null("from_rdc").isNull()
                      | blank_to_null("to_rdc").isNull(), F.lit("missing_fields"))
               .when(F.col("quantity").isNull() | (F.col("quantity") < 1), F.lit("bad_quantity"))
               .when(F.col("from_rdc") == F.col("to_rdc"), F.lit("same_location")))
     checked = reqs.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
-    ok = with_last_id(checked.filter("accepted").select("seq"), transfers)
-    ids = assign_ids(ok, [F.col("seq").asc()], F.col("_last_id")).select("seq", "id")
+    last = last_issued_id(transfers) if last_id is None else last_id
+    ids = assign_ids(checked.filter("accepted").select("seq"), [F.col("seq").asc()], F.lit(last).cast("bigint"))
     return (checked.join(ids, "seq", "left")
             .select("seq", "accepted", "reason", "id", "product_id", "quantity", "from_rdc", "to_rdc",
                     F.when(F.col("accepted"), F.lit("Pending")).alias("status"),
@@ -461,9 +461,22 @@ def transfer_decisions(transfers: DataFrame, inventory: DataFrame, events: DataF
     products = known.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     keys = key_rows(inventory)
     opening = keys.join(products, "product_id", "left_semi").select("product_id", "rdc_location", "quantity")
-    folded = run_fold(opening, known)
-    fold_outcomes = folded.filter(F.col("rec") == "outcome")
     unknown = decisions.filter(~F.col("_known")).select("seq", "transfer_id", F.lit("not_found").alias("outcome"))
+    return _settled(transfers, inventory, keys, run_fold(opening, known), unknown)
+
+
+def apply_stock_events(transfers: DataFrame, inventory: DataFrame, events: DataFrame, last_id: int) -> TransferRun:
+    """Sets, upserts and transfer decisions applied one at a time in seq order. New stock rows get ids after ``last_id``."""
+    keys, folded, unknown = _events_fold(inventory, transfers, events)
+    # Rows that are not their key's own follow only the sets that name them.
+    others = set_stock(inventory.join(keys.select("id"), "id", "left_anti"), events).drop("changed")
+    return _settled(transfers, inventory.join(keys.select("id"), "id", "left_semi").unionByName(others), keys, folded, unknown, last_id)
+
+
+def _settled(transfers: DataFrame, inventory: DataFrame, keys: DataFrame, folded: DataFrame, unknown: DataFrame,
+             last_id: int | None = None) -> TransferRun:
+    """Transfers and inventory with what a fold has decided and moved."""
+    fold_outcomes = folded.filter(F.col("rec") == "outcome")
     outcomes = fold_outcomes.select("seq", "transfer_id", "outcome").unionByName(unknown)
 
     effective = fold_outcomes.filter(F.col("outcome").isin("approved", "set")).select(
@@ -483,7 +496,7 @@ def transfer_decisions(transfers: DataFrame, inventory: DataFrame, events: DataF
     updated = (ij.withColumn("quantity", F.when(F.col("_iid").isNotNull(), F.col("_q")).otherwise(F.col("quantity")))
                .drop("_iid", "_q"))
     created = balances.filter(F.col("created")).select(*KEY, F.col("_q").alias("quantity"))
-    new_inventory = append_rows(updated, created, [F.col("product_id").asc(), F.col("rdc_location").asc_nulls_first()])
+    new_inventory = append_rows(updated, created, [F.col("product_id").asc(), F.col("rdc_location").asc_nulls_first()], last_id)
 
     stock = (keys.select(*KEY, "quantity").join(changed.select(*KEY, "_q", F.lit(True).alias("_hit")), KEY, "left")
              .select(*KEY, F.when(F.col("_hit").isNotNull(), F.col("_q")).otherwise(F.col("quantity")).alias("quantity"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.columns import blank_to_null, display_name
-from depotflow.functions.requests import assign_ids, distinct_requests, last_by_seq, with_last_id
+from depotflow.functions.requests import assign_ids, distinct_requests, last_by_seq, last_issued_id
 from depotflow.sources.schemas import USER_ROLES
 
 
@@ -68,27 +68,41 @@ SELECT a.seq, m.seq IS NOT NULL AS success, m.user_id, m.role FROM a LEFT JOIN m
 """
 
 
-def register_users(users: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def departures(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """The stored users that delete requests remove (id) and the seq at which each goes (left_at)."""
+    named = distinct_requests(requests, "delete").groupBy(F.col("user_id").alias("id")).agg(F.min("seq").alias("left_at"))
+    return named.join(users.select("id"), "id", "left_semi")
+
+
+def register_users(users: DataFrame, requests: DataFrame, last_id: int | None = None,
+                   leaving: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Self-registration in bulk. Name, email and credential are required; an email
     already used as a username or email, or by an earlier accepted request, is
     'taken'. Accepted rows get the email as username, role Driver only when asked
-    exactly, else Customer, and new ids rising with seq.
+    exactly, else Customer, and new ids rising with seq. They follow ``last_id``, by default
+    the highest id in ``users``. The emails of users that are ``leaving`` (``departures``) are free from then on.
 
     Returns (outcome per request, new user rows).
     """
     reqs = distinct_requests(requests, "register")
     missing = (blank_to_null("full_name").isNull() | blank_to_null("email").isNull()
                | blank_to_null("credential_digest").isNull())
-    taken = identifiers(users).select(F.col("identifier").alias("email")).distinct().withColumn("_taken", F.lit(True))
-    checked = reqs.join(taken, "email", "left")
+    holders = identifiers(users).select("id", F.col("identifier").alias("email"))
+    if leaving is not None:
+        stays = holders.join(leaving, "id", "left").groupBy("email").agg(
+            F.max("left_at").alias("_free_at"), (F.count("*") > F.count("left_at")).alias("_held"))
+        checked = reqs.join(stays, "email", "left").withColumn(
+            "_taken", F.when(F.col("_held") | (F.col("seq") < F.col("_free_at")), F.lit(True)))
+    else:
+        checked = reqs.join(holders.select("email").distinct().withColumn("_taken", F.lit(True)), "email", "left")
     candidates = checked.filter(~missing & F.col("_taken").isNull())
     first = candidates.groupBy("email").agg(F.min("seq").alias("seq")).withColumn("_first", F.lit(True))
     reason = (F.when(missing, F.lit("missing_fields"))
               .when(F.col("_first").isNull(), F.lit("taken")))
     marked = checked.join(first, ["email", "seq"], "left").withColumn("reason", reason) \
                     .withColumn("accepted", F.col("reason").isNull())
-    ok = with_last_id(marked.filter("accepted").select("seq"), users)
-    ids = assign_ids(ok, [F.col("seq").asc()], F.col("_last_id")).select("seq", "id")
+    last = last_issued_id(users) if last_id is None else last_id
+    ids = assign_ids(marked.filter("accepted").select("seq"), [F.col("seq").asc()], F.lit(last).cast("bigint"))
     out = marked.join(ids, "seq", "left")
     role = F.when(F.col("role") == "Driver", F.lit("Driver")).otherwise(F.lit("Customer"))
     outcomes = out.select("seq", "accepted", "reason", "id",
@@ -159,13 +173,14 @@ WHERE id NOT IN (SELECT user_id FROM user_requests WHERE kind = 'delete' AND use
 """
 
 
-def apply_user_requests(users: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+def apply_user_requests(users: DataFrame, requests: DataFrame, last_id: int | None = None) -> dict[str, DataFrame]:
     """Accounts after all requests (``app_users``), with the outcomes of each kind:
     ``registrations``, ``role_changes`` and ``deleted``.
 
-    Requests about an id that a registration gives out count only if they come after it.
+    A deleted account's email can register again. New ids follow ``last_id``, by default the highest in ``users``; requests
+    about an id that a registration gives out count only if they come after it.
     """
-    registered, new_users = register_users(users, requests)
+    registered, new_users = register_users(users, requests, last_id, departures(users, requests))
     born = registered.filter("accepted").select(F.col("id").alias("user_id"), F.col("seq").alias("_born"))
     dated = requests.filter(F.col("kind").isin("role", "delete")).join(born, "user_id", "left")
     early = F.coalesce(F.col("seq") < F.col("_born"), F.lit(False))

@@ -173,11 +173,14 @@ def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10,
 def explode_order_items(placed: DataFrame) -> DataFrame:
     """One line per (order, product) from the nested items of placed orders
     (columns ``order_id`` and ``items``): quantities summed, the first line's
-    price and name, and ``_pos`` the first line's position for numbering."""
+    price and name, and ``_pos`` the first line's position for numbering. Lines
+    without a product stay apart."""
     lines = placed.select("order_id", F.posexplode("items").alias("pos", "item"))
-    return (lines.groupBy("order_id", F.col("item.product_id").alias("product_id"))
+    alone = F.when(F.col("item.product_id").isNull(), F.col("pos")).alias("_alone")
+    return (lines.groupBy("order_id", F.col("item.product_id").alias("product_id"), alone)
             .agg(F.min("pos").alias("_pos"), F.sum("item.quantity").cast("bigint").alias("quantity"),
-                 F.min_by("item.price", "pos").alias("price"), F.min_by("item.name", "pos").alias("name")))
+                 F.min_by("item.price", "pos").alias("price"), F.min_by("item.name", "pos").alias("name"))
+            .drop("_alone"))
 
 
 class Intake:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from depotflow.functions.requests import last_named_id
 from depotflow.operators import delivery, payments, quality, stock, users
 from depotflow.sources.schemas import TABLES
 from depotflow.sources.snapshots import evolve_schema, publish_snapshot, root_of_table
@@ -84,5 +85,7 @@ def publish_user_changes(spark, root: str, out_root: str) -> str:
     A role change or deletion reaches a new account only if it was asked for after the
     registration; before that its id belonged to nobody.
     """
-    u, r = _t(spark, root, "app_users", "user_requests")
-    return publish_snapshot(spark, users.apply_user_requests(u, r), out_root, base=root)
+    u, r, o, d = _t(spark, root, "app_users", "user_requests", "shop_orders", "deliveries")
+    # No new account may take over what belonged to a deleted one.
+    last = last_named_id((u, "id"), (r, "user_id"), (o, "customer_id"), (d, "driver_id"))
+    return publish_snapshot(spark, users.apply_user_requests(u, r, last), out_root, base=root)
