@@ -298,3 +298,41 @@ SELECT n.delivery_id, n.driver_id, n.stop, n.id AS order_id, 'RT-20261231' AS ro
        {_LINK_SQL.format(c="n.delivery_address")} AS link
 FROM n JOIN h ON h.driver_id = n.driver_id
 """
+
+
+def delivery_punctuality(orders: DataFrame, events: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """When each order confirmed as delivered arrived, who drove it, the planned date and the days it was late.
+
+    The first accepted 'Delivered' request counts. Driver and date are those of the last dispatch request before it by
+    seq, as they were given, or else of the order's newest stored delivery.
+    """
+    # Only events that can matter are kept, so an order's other requests are not joined.
+    asked = distinct_requests(events.where((F.col("kind") == "status") & (F.col("status") == "Delivered")))
+    arrived = (verify_delivery_codes(asked, orders).where("outcome = 'ok'")
+               .groupBy("order_id").agg(F.min("seq").alias("_seq"), F.min_by("ts", "seq").alias("delivered_at")))
+    sent = events.where(F.col("kind") == "dispatch").select(
+        "order_id", "seq", F.struct("driver_id", parse_date_text("delivery_date").alias("planned_date")).alias("_plan"))
+    last = (sent.join(arrived.select("order_id", "_seq"), "order_id").where("seq < _seq")
+            .groupBy("order_id").agg(F.max_by("_plan", "seq").alias("_sent")))
+    stored = (deliveries.where(F.col("order_id").isNotNull()).groupBy("order_id")
+              .agg(F.max_by(F.struct("driver_id", F.col("delivery_date").alias("planned_date")), "id").alias("_stored")))
+    plan = F.coalesce("_sent", "_stored")
+    return (arrived.join(last, "order_id", "left").join(stored, "order_id", "left")
+            .select("order_id", "delivered_at", plan["driver_id"].alias("driver_id"), plan["planned_date"].alias("planned_date"),
+                    F.datediff(F.to_date("delivered_at"), plan["planned_date"]).cast("bigint").alias("days_late")))
+
+
+DELIVERY_PUNCTUALITY_SQL = """
+WITH e AS (SELECT DISTINCT ON (seq) * FROM order_events),
+a AS (SELECT e.order_id, min(e.seq) AS seq, arg_min_null(e.ts, e.seq) AS delivered_at
+      FROM e JOIN shop_orders o ON o.id = e.order_id AND o.delivery_code = e.code
+      WHERE e.kind = 'status' AND e.status = 'Delivered' GROUP BY 1),
+d AS (SELECT a.order_id, arg_max_null({'driver': e.driver_id,
+             'planned': CASE WHEN regexp_matches(e.delivery_date, '^\\d{4}-\\d{2}-\\d{2}$')
+                             THEN try_strptime(e.delivery_date, '%Y-%m-%d')::DATE END}, e.seq) AS plan
+      FROM a JOIN e ON e.order_id = a.order_id AND e.kind = 'dispatch' AND e.seq < a.seq GROUP BY 1),
+s AS (SELECT order_id, arg_max_null({'driver': driver_id, 'planned': delivery_date}, id) AS plan FROM deliveries GROUP BY 1)
+SELECT a.order_id, a.delivered_at, coalesce(d.plan, s.plan).driver AS driver_id, coalesce(d.plan, s.plan).planned AS planned_date,
+       date_diff('day', coalesce(d.plan, s.plan).planned, CAST(a.delivered_at AT TIME ZONE 'UTC' AS DATE)) AS days_late
+FROM a LEFT JOIN d ON d.order_id = a.order_id LEFT JOIN s ON s.order_id = a.order_id
+"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotflow.functions.columns import day_label, display_name
+from depotflow.functions.columns import day_label, display_name, name_key
+from depotflow.sources.schemas import MONEY
 
 DELIVERED = ("Delivered", "Completed")
 
@@ -138,3 +139,35 @@ def recent_orders(orders: DataFrame, k: int = 5) -> DataFrame:
 RECENT_ORDERS_SQL = """
 SELECT id, contact_number, delivery_address FROM shop_orders ORDER BY id DESC LIMIT 5
 """
+
+
+def product_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders, units and revenue for each month by product, by category and in all, in one table.
+
+    ``level`` says which: 'product', 'category' or 'month'. Categories are compared without outer spaces and
+    A-Z case; a null one is a category of its own and differs from a subtotal by its level. Lines without a
+    stored order or product are left out.
+    """
+    dated = orders.select(F.col("id").alias("order_id"), F.trunc("created_at", "month").alias("month"))
+    known = products.select(F.col("id").alias("product_id"), name_key("category").alias("category"))
+    lines = items.select("order_id", "product_id", "quantity", "price").join(dated, "order_id").join(known, "product_id")
+    lines = lines.withColumn("revenue", F.col("price") * F.col("quantity").cast("decimal(19,0)"))
+    # An order counts once at each level, so sums are first taken for each order.
+    levels = [["month", "category", "product_id"], ["month", "category"], ["month"]]
+    sums = (lines.groupingSets([[F.col(c) for c in [*level, "order_id"]] for level in levels], "month", "category", "product_id", "order_id")
+            .agg(F.grouping_id().alias("_level"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")))
+    level = F.when(F.col("_level") == 0, "product").when(F.col("_level") == 0b10, "category").otherwise("month")
+    return (sums.groupBy(level.alias("level"), "month", "category", "product_id")
+            .agg(F.count("*").alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")))
+
+
+PRODUCT_SALES_SQL = """
+WITH l AS (SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, i.product_id, i.order_id, i.quantity, i.price,
+                  translate(trim(p.category, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS category
+           FROM order_items i JOIN shop_orders o ON o.id = i.order_id JOIN products p ON p.id = i.product_id)
+SELECT CASE grouping(category, product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'category' ELSE 'month' END AS level,
+       month, category, product_id, count(DISTINCT order_id) AS orders, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
+       CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(18,2)) AS revenue
+FROM l GROUP BY GROUPING SETS ((month, category, product_id), (month, category), (month))
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators import delivery, orders, payments, quality, reports, stock, users
+from depotflow.operators import allocation, delivery, merging, orders, payments, quality, reports, stock, users
 from depotflow.sources.tables import load_raw_tables as _load_raw_tables
 from depotflow.sources.tables import read_table
 
@@ -399,3 +399,27 @@ SELECT id, {payments.TIME_TEXT_SQL.format(c="reconciled_at")} AS reconciled_ts,
        CAST(month(created_at AT TIME ZONE 'UTC') AS VARCHAR) AS label
 FROM shop_orders
 """
+
+
+# Planning -----------------------------------------------------------------------
+
+def allocate_stock(spark, root):
+    return allocation.allocate_stock(*_t(spark, root, "shop_orders", "order_items", "inventory"))
+
+
+def transfer_proposals(spark, root):
+    return allocation.transfer_proposals(*_t(spark, root, "inventory", "products"))
+
+
+def product_sales(spark, root):
+    return reports.product_sales(*_t(spark, root, "shop_orders", "order_items", "products"))
+
+
+def delivery_punctuality(spark, root):
+    return delivery.delivery_punctuality(*_t(spark, root, "shop_orders", "order_events", "deliveries"))
+
+
+def merge_duplicates(spark, root):
+    """The references that merging repeated accounts and products moves."""
+    names = ("products", "inventory", "app_users", "shop_orders", "order_items", "deliveries", "transfers")
+    return merging.merge_duplicates(dict(zip(names, _t(spark, root, *names))))[1]

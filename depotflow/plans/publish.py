@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from depotflow.functions.requests import last_named_id
-from depotflow.operators import delivery, payments, quality, stock, users
+from depotflow.operators import delivery, merging, payments, quality, stock, users
 from depotflow.sources.schemas import TABLES
 from depotflow.sources.snapshots import evolve_schema, publish_snapshot, root_of_table
 from depotflow.sources.tables import read_table, table_path
@@ -89,3 +89,11 @@ def publish_user_changes(spark, root: str, out_root: str) -> str:
     # No new account may take over what belonged to a deleted one.
     last = last_named_id((u, "id"), (r, "user_id"), (o, "customer_id"), (d, "driver_id"))
     return publish_snapshot(spark, users.apply_user_requests(u, r, last), out_root, base=root)
+
+
+def publish_merged_duplicates(spark, root: str, out_root: str) -> str:
+    """All stored tables without repeated accounts and products, with every reference moved to
+    its survivor, and the moved references."""
+    names = ("products", "inventory", "app_users", "shop_orders", "order_items", "deliveries", "transfers")
+    tables, moved = merging.merge_duplicates(dict(zip(names, _t(spark, root, *names))))
+    return publish_snapshot(spark, {**tables, "moved_references": moved}, out_root, base=root)
