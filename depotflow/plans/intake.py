@@ -185,11 +185,12 @@ def explode_order_items(placed: DataFrame) -> DataFrame:
 
 class Intake:
     """Everything one intake run produces. ``named_items`` are the new lines with the product
-    names that the requests gave; the stored table has none."""
+    names that the requests gave; the stored table has none. ``requested`` has the items of each
+    placed request as they were given: seq, order_id, items."""
 
-    def __init__(self, outcomes, orders, named_items, users, quarantine):
-        self.outcomes, self.orders, self.named_items, self.users, self.quarantine = (
-            outcomes, orders, named_items, users, quarantine)
+    def __init__(self, outcomes, orders, named_items, users, quarantine, requested):
+        self.outcomes, self.orders, self.named_items, self.users, self.quarantine, self.requested = (
+            outcomes, orders, named_items, users, quarantine, requested)
         self.items = named_items.drop("name")
 
 
@@ -276,7 +277,8 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     outcomes = (parsed.select("seq", "reason").join(done, "seq", "left")
                 .select("seq", F.col("reason").isNull().alias("accepted"), "reason", "order_id", "customer_id",
                         F.coalesce("new_customer", F.lit(False)).alias("new_customer")))
-    return Intake(outcomes, new_orders, new_items, users_out, quarantine)
+    requested = placed.select("seq", F.col("_order_id").alias("order_id"), "items")
+    return Intake(outcomes, new_orders, new_items, users_out, quarantine, requested)
 
 
 def publish_intake(spark, result: Intake, tables: dict[str, DataFrame], out_root: str,

@@ -423,3 +423,7 @@ def merge_duplicates(spark, root):
     """The references that merging repeated accounts and products moves."""
     names = ("products", "inventory", "app_users", "shop_orders", "order_items", "deliveries", "transfers")
     return merging.merge_duplicates(dict(zip(names, _t(spark, root, *names))))[1]
+
+
+def bought_together(spark, root, k: int = 5):
+    return orders.bought_together(*_t(spark, root, "order_items", "products"), k)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotflow.functions.columns import blank_to_null, fill_default
-from depotflow.plans.intake import Intake
+from depotflow.plans.intake import Intake, place_orders
 from depotflow.sources.snapshots import append_text_log, confirmation_log_blocks
 from depotflow.sources.tables import read_table
 
@@ -71,12 +71,38 @@ def new_order_confirmations(placed: Intake, users: DataFrame) -> DataFrame:
     return render_confirmations(placed.orders, placed.named_items, users.unionByName(placed.users))
 
 
+def placed_confirmations(placed: Intake, users: DataFrame) -> DataFrame:
+    """One message for each order that an intake has just placed and whose customer, stored or new, has an email.
+
+    It lists the request's items as they were given, repeated products apart. Missing numbers are left blank.
+    """
+    def number(c):
+        return F.coalesce(c.cast("string"), F.lit(""))
+
+    items = F.transform("items", lambda x: F.format_string(
+        ITEM_LINE, F.coalesce(blank_to_null(x["name"]), F.lit("Product")), number(x["quantity"]), number(x["price"])))
+    orders = placed.orders.join(placed.requested, placed.orders["id"] == placed.requested["order_id"])
+    recipients = confirmation_recipients(placed.orders, users.unionByName(placed.users))
+    body = F.format_string(
+        BODY_TEMPLATE, F.col("delivery_code"), fill_default("delivery_address", MISSING), fill_default("contact_number", MISSING),
+        F.col("items_text"), number(F.col("total_amount")))
+    return (orders.withColumn("items_text", F.array_join(items, "\n")).join(recipients, "order_id")
+            .select("seq", "order_id", "recipient", "items_text",
+                    F.concat(F.lit(SUBJECT_PREFIX), F.col("order_id").cast("string")).alias("subject"), body.alias("body"), "created_at"))
+
+
 def write_confirmation_log(messages: DataFrame, path: str, at=None) -> None:
     """Append one ruled block per message to the text log at ``path``."""
     stamp = at if at is not None else F.col("created_at")
     append_text_log(confirmation_log_blocks(messages, stamp), path)
 
 
+def placed_order_confirmations(spark, root):
+    """Messages for the orders that the waiting requests place."""
+    requests, accounts, orders, items = (read_table(spark, root, n) for n in ("order_requests", "app_users", "shop_orders", "order_items"))
+    return placed_confirmations(place_orders(requests, accounts, orders, items), accounts).drop("created_at")
+
+
 def order_confirmations(spark, root):
     o, i, u = (read_table(spark, root, n) for n in ("shop_orders", "order_items", "app_users"))
     return render_confirmations(o, i, u).drop("created_at")

@@ -9,7 +9,8 @@ from depotflow.functions.requests import sum_before
 from depotflow.operators import allocation
 from depotflow.operators.quality import find_orphans
 from depotflow.operators.stock import key_rows
-from depotflow.plans import jobs, publish
+from depotflow.plans import jobs, messages, migration, publish
+from depotflow.plans.intake import place_orders
 from depotflow.sources.tables import read_table
 
 
@@ -68,3 +69,30 @@ def test_sales_levels_add_up(spark, sf001):
     sums = jobs.product_sales(spark, sf001).groupBy("month", "level").agg(F.sum("units").alias("u"), F.sum("revenue").alias("r"))
     levels = sums.groupBy("month").agg(F.count("*").alias("n"), F.count_distinct("u").alias("u"), F.count_distinct("r").alias("r"))
     assert levels.where("n != 3 or u != 1 or r != 1").isEmpty() and levels.count() > 1
+
+
+def test_migration_keeps_or_reports_every_row(spark, sf001, scratch):
+    older = {n: read_table(spark, sf001, n) for n in migration.RULES}
+    older["shop_orders"] = older["shop_orders"].drop("payment_reference", "delivery_address")
+    folder = migration.publish_migrated_tables(spark, older, scratch, base=sf001)
+    report = spark.read.parquet(f"{folder}/left_out.parquet")
+    assert report.where("reason is null or (kept_id is null) != (reason = 'role')").isEmpty()
+    now = {n: read_table(spark, folder, n) for n in older}  # fails unless all of today's columns are there
+    for name in ("app_users", "shop_orders", "order_items"):
+        gone = spark.read.parquet(f"{folder}/left_out_{name}.parquet").count()
+        assert gone == report.where(F.col("table") == name).count() == older[name].count() - now[name].count() > 0
+    assert now["deliveries"].count() == older["deliveries"].count()
+    assert migration.migrate(now)[2].isEmpty()
+
+
+def test_placed_orders_are_confirmed_with_their_items(spark, sf001):
+    got = messages.placed_order_confirmations(spark, sf001).collect()
+    requests, accounts, orders, items = (read_table(spark, sf001, n) for n in ("order_requests", "app_users", "shop_orders", "order_items"))
+    placed = place_orders(requests, accounts, orders, items)
+    emails = {r.id: r.email for r in accounts.unionByName(placed.users).collect()}
+    want = {r.seq: (r.order_id, emails[r.customer_id]) for r in placed.outcomes.where("accepted").collect() if emails.get(r.customer_id)}
+    assert {r.seq: (r.order_id, r.recipient) for r in got} == want
+    given = {r.seq: r["items"] for r in placed.requested.collect()}
+    for r in got:
+        lines = [f"- {i.name or 'Product'} (Qty: {'' if i.quantity is None else i.quantity}) - Rs. {'' if i.price is None else i.price}" for i in given[r.seq]]
+        assert r.items_text == "\n".join(lines) and r.items_text in r.body and "null" not in r.body.split("TOTAL")[1]
