@@ -29,6 +29,9 @@ BOILERPLATE = re.compile(
     r"|(?:enable|requires?|turn on|activate) javascript\b[^.!?]*|javascript (?:is|must be|seems to be) (?:disabled|enabled|required|turned)\b[^.!?]*"
     r"|powered by|licen[sc]ed under\b.*|under (?:a )?(?:creative commons|cc[ -]by).*"
     r"|(?:released|distributed|published|available|provided) under\b.{0,60}\blicen[sc]e.*|copyright (?:\(c\)|©|\d{4})[^.]*", re.IGNORECASE)
+#: Each of these phrases holds one of these; looking for them first spares most lines the search.
+HINTS = ("subscribe", "sign up", "click here", "read more", "share on", "follow us", "skip to", "log in", "login", "rights reserved",
+         "terms of", "policy", "cookies", "lorem ipsum", "javascript", "powered by", "licen", "creative commons", "cc by", "cc-by", "copyright")
 SENTENCE_END = re.compile(r"[.!?…:;。！？]")
 PUNCTUATION = re.compile(r"[.!?…:;,。！？、]")
 BETWEEN_SENTENCES = re.compile(r"(?<=[.!?…])\s+|(?<=[。！？])")
@@ -61,7 +64,8 @@ def line_fails(line: str, rules: Rules = Rules()) -> bool:
         return True
     if len(SYMBOLS.findall(text)) > rules.max_symbols * len(text):
         return True
-    phrases = [m.end() - m.start() for m in BOILERPLATE.finditer(text)]
+    lower = text.lower()
+    phrases = [m.end() - m.start() for m in BOILERPLATE.finditer(text)] if any(hint in lower for hint in HINTS) else []
     if text.count(" ") + 1 <= rules.open_line_words:
         return bool(phrases) and sum(phrases) >= rules.min_notice * len(text)
     if phrases:
