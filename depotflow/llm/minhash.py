@@ -249,10 +249,11 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # Texts take the place of documents, so that rows that share an id are told apart.
     groups = near_duplicates(docs.select(F.xxhash64("text").alias("doc_id"), "text"), width, percent)
     groups = groups.where("n_shingles > 0").select(F.col("doc_id").alias("_text"), F.col("component_id").alias("_group")).distinct()
-    grouped = rows.select("_text", "_row", "doc_id").join(groups, "_text")
-    first = F.min_by("_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    chosen = grouped.groupBy("_group").agg(first.alias("_row"))
-    copies = grouped.groupBy("_row").agg((F.count("*") > 1).alias("_copied")).join(chosen, "_row", "left_semi")
+    # The first row of each text, then of each group: a text with very many copies is no hot key.
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    firsts = rows.groupBy("_text").agg(F.min(order).alias("first")).join(groups, "_text")
+    chosen = firsts.groupBy("_group").agg(F.min("first").alias("first")).select("first._row")
+    copies = rows.groupBy("_row").agg((F.count("*") > 1).alias("_copied")).join(chosen, "_row")
     kept = rows.join(copies, "_row")
     # Only rows that have equal ones need to be compared with each other.
     return (kept.where("not _copied").unionByName(kept.where("_copied").dropDuplicates(["_row"])).select(*docs.columns)
