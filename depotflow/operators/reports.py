@@ -171,3 +171,39 @@ SELECT CASE grouping(category, product_id) WHEN 0 THEN 'product' WHEN 1 THEN 'ca
        CAST(coalesce(sum(price * quantity), 0) AS DECIMAL(18,2)) AS revenue
 FROM l GROUP BY GROUPING SETS ((month, category, product_id), (month, category), (month))
 """
+
+
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers keep ordering, by the month of their first order.
+
+    One row for each cohort and month from the cohort's own to the latest with orders: customers (the cohort's size),
+    active (those who ordered in the month), revenue and retained (active / customers). Orders without a customer
+    are left out; those of removed accounts count.
+    """
+    months = (orders.where("customer_id is not null")
+              .groupBy("customer_id", F.trunc("created_at", "month").alias("month")).agg(F.sum("total_amount").alias("spent")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    active = (months.withColumn("cohort", first).groupBy("cohort", "month")
+              .agg(F.count("*").alias("active"), F.sum("spent").alias("revenue")))
+    # From here on there is one row for each pair of months.
+    after = F.months_between("month", "cohort").cast("bigint")
+    sizes = (active.withColumn("latest", F.max("month").over(Window.partitionBy())).where("month = cohort")
+             .select("cohort", F.col("active").alias("customers"),
+                     F.explode(F.sequence("cohort", "latest", F.expr("interval 1 month"))).alias("month")))
+    return (sizes.join(active, ["cohort", "month"], "left")
+            .select("cohort", after.alias("months_after"), "customers", F.coalesce("active", F.lit(0)).alias("active"),
+                    F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("revenue"))
+            .withColumn("retained", F.col("active") / F.col("customers")))
+
+
+CUSTOMER_RETENTION_SQL = """
+WITH o AS (SELECT customer_id, date_trunc('month', created_at AT TIME ZONE 'UTC') AS month, total_amount,
+                  date_trunc('month', min(created_at) OVER (PARTITION BY customer_id) AT TIME ZONE 'UTC') AS cohort
+           FROM shop_orders WHERE customer_id IS NOT NULL),
+c AS (SELECT cohort, count(DISTINCT customer_id) AS customers FROM o GROUP BY 1),
+m AS (SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM o)
+SELECT CAST(c.cohort AS DATE) AS cohort, date_diff('month', c.cohort, m.month) AS months_after, customers,
+       count(DISTINCT customer_id) AS active, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT customer_id) / customers AS retained
+FROM c JOIN m ON m.month >= c.cohort LEFT JOIN o ON o.cohort = c.cohort AND o.month = m.month GROUP BY c.cohort, m.month, customers
+"""

@@ -275,7 +275,7 @@ _FOLD_IN = T.StructType([
     T.StructField("step", T.IntegerType()),      # 0 opening stock, 1 request, in that order
     T.StructField("seq", T.LongType()),
     T.StructField("ts", T.TimestampType()),
-    T.StructField("kind", T.StringType()),       # decision | set
+    T.StructField("kind", T.StringType()),       # decision | set | upsert
     T.StructField("transfer_id", T.LongType()),
     T.StructField("dec_status", T.StringType()),
     T.StructField("t_quantity", T.LongType()),
@@ -370,6 +370,18 @@ class StockBook:
         self.status.pop(tid, None)
 
 
+def apply_request(book: StockBook, r) -> tuple | None:
+    """Apply one request row to its product's book; a decision returns its outcome and new status."""
+    if r.kind != "decision":
+        book.put(_none(r.rdc_location), _int(r.quantity))
+        return None
+    tid = int(r.transfer_id)
+    decided = book.decide(tid, _none(r.t_status), _none(r.dec_status), _int(r.t_quantity), _none(r.from_rdc), _none(r.to_rdc))
+    if bool(r.last_for_transfer):
+        book.forget(tid)
+    return decided
+
+
 def fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Apply stock requests of each product in seq order with a ``StockBook``
     (rows arrive sorted by product, opening stock first, then requests by seq),
@@ -400,15 +412,9 @@ def fold_stock(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if r.step == 0:
                 book.open(_none(r.rdc_location), _int(r.quantity))
                 continue
-            if r.kind == "set":
-                book.put(_none(r.rdc_location), _int(r.quantity))
-                continue
-            tid = int(r.transfer_id)
-            outcome, new_status = book.decide(tid, _none(r.t_status), _none(r.dec_status), _int(r.t_quantity),
-                                              _none(r.from_rdc), _none(r.to_rdc))
-            if bool(r.last_for_transfer):
-                book.forget(tid)
-            out.append(("outcome", int(r.seq), _none(r.ts), tid, outcome, new_status, product, None, None, None))
+            decided = apply_request(book, r)
+            if decided:
+                out.append(("outcome", int(r.seq), _none(r.ts), int(r.transfer_id), *decided, product, None, None, None))
         if len(out) >= 10_000:
             yield emit()
     flush()
@@ -423,14 +429,16 @@ def _shape(df: DataFrame) -> DataFrame:
 
 
 def run_fold(opening: DataFrame, requests: DataFrame) -> DataFrame:
-    """Shuffle opening stock and requests by product, sort by (product, kind, seq)
-    and fold. The result is checkpointed: it feeds outcomes, transfers and stock."""
+    """Opening stock and requests folded by product. The result is checkpointed: it
+    feeds outcomes, transfers and stock."""
+    return _by_product(opening, requests, fold_stock, FOLD_OUT).checkpoint(eager=True)
+
+
+def _by_product(opening: DataFrame, requests: DataFrame, fold, out) -> DataFrame:
+    """Shuffle opening stock and requests by product, sort by (product, step, seq) and fold."""
     ship_package(opening.sparkSession)
     rows = _shape(opening.withColumn("step", F.lit(0))).unionByName(_shape(requests.withColumn("step", F.lit(1))))
-    folded = (rows.repartition("product_id")
-              .sortWithinPartitions("product_id", "step", "seq")
-              .mapInPandas(fold_stock, FOLD_OUT))
-    return folded.checkpoint(eager=True)
+    return rows.repartition("product_id").sortWithinPartitions("product_id", "step", "seq").mapInPandas(fold, out)
 
 
 def _decisions(transfers: DataFrame, events: DataFrame) -> DataFrame:
@@ -514,6 +522,12 @@ def post_approval_low_stock(stock: DataFrame, products: DataFrame, threshold: in
 
 
 def _events_fold(inventory: DataFrame, transfers: DataFrame, events: DataFrame):
+    keys, opening, requests, unknown = _events_by_product(inventory, transfers, events)
+    return keys, run_fold(opening, requests), unknown
+
+
+def _events_by_product(inventory: DataFrame, transfers: DataFrame, events: DataFrame):
+    """Key rows, opening stock and requests of the products that events name, and decisions on unknown transfers."""
     ev = distinct_requests(events)
     keys = key_rows(inventory)
     rows_of = keys.select(F.col("id").alias("inventory_id"), F.col("product_id").alias("_p"),
@@ -522,13 +536,47 @@ def _events_fold(inventory: DataFrame, transfers: DataFrame, events: DataFrame):
             .select("seq", "ts", F.lit("set").alias("kind"), F.col("_p").alias("product_id"),
                     F.col("_l").alias("rdc_location"), "quantity"))
     ups = (upsert_requests(ev).filter(F.col("reason").isNull())
-           .select("seq", "ts", F.lit("set").alias("kind"), "product_id", "rdc_location", "quantity"))
+           .select("seq", "ts", F.lit("upsert").alias("kind"), "product_id", "rdc_location", "quantity"))
     dec = _decisions(transfers, ev)
     requests = _shape(sets).unionByName(_shape(ups)).unionByName(_shape(dec.filter("_known").drop("_known")))
     products = requests.select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     opening = keys.join(products, "product_id", "left_semi").select("product_id", "rdc_location", "quantity")
     unknown = dec.filter(~F.col("_known")).select("seq", "transfer_id", F.lit("not_found").alias("outcome"))
-    return keys, run_fold(opening, requests.drop("step")), unknown
+    return keys, opening, requests.drop("step"), unknown
+
+
+LEDGER = "seq long, ts timestamp, kind string, product_id long, rdc_location string, before long, after long"
+
+
+def ledger_entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The stock of each key that a request changes, before and after it (rows sorted as for ``fold_stock``)."""
+    product, book = object(), StockBook()
+    for pdf in batches:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if _int(r.product_id) != product:
+                product, book = _int(r.product_id), StockBook()
+            if r.step == 0:
+                book.open(_none(r.rdc_location), _int(r.quantity))
+                continue
+            places = {_none(r.from_rdc), _none(r.to_rdc)} if r.kind == "decision" else {_none(r.rdc_location)}
+            before = {place: book.bal.get(place) for place in places - {None}}
+            apply_request(book, r)
+            out.extend((r.seq, r.ts, r.kind, product, place, held, book.bal.get(place))
+                       for place, held in before.items() if held != book.bal.get(place))
+        entries = pd.DataFrame(out, columns=[c.split()[0] for c in LEDGER.split(", ")])
+        yield entries.astype({"before": "Int64", "after": "Int64"})
+
+
+def stock_ledger(inventory: DataFrame, transfers: DataFrame, events: DataFrame) -> DataFrame:
+    """Every change of a product's stock at a centre with the event that made it: seq, ts, kind, product_id,
+    rdc_location, and the stock before and after (null: no row, or unknown).
+
+    Events apply in seq order by the rules of ``stock_after_events``. An approved transfer has an entry for each centre
+    whose stock it changes; refused events and those that change nothing have none.
+    """
+    _, opening, requests, _ = _events_by_product(inventory, transfers, events)
+    return _by_product(opening, requests.where("product_id is not null"), ledger_entries, LEDGER)
 
 
 def stock_after_events(inventory: DataFrame, transfers: DataFrame, events: DataFrame) -> DataFrame:

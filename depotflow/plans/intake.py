@@ -303,6 +303,28 @@ def order_intake(spark, root):
     return place_orders(r, u, o, i).outcomes
 
 
+def mispriced_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Waiting orders whose stated total is not what the catalogue charges for their items.
+
+    Returns seq, stated_total, catalogue_total and their difference for each request with items whose difference is not 0
+    or unknown: an item lacks a quantity or names no product with a price, or no total is stated. The prices that
+    the caller sent are ignored.
+    """
+    placed = parse_order_requests(requests).where(_base_reason().isNull())
+    entries = placed.select("seq", "total_amount", F.explode("items").alias("item")).select(
+        "seq", "total_amount", F.col("item.product_id").alias("product_id"), F.col("item.quantity").cast("decimal(19,0)").alias("quantity"))
+    prices = products.select(F.col("id").alias("product_id"), F.col("price").alias("_price"))
+    charged = entries.join(prices, "product_id", "left").withColumn("_charge", F.col("quantity") * F.col("_price"))
+    total = F.when(F.count("_charge") == F.count("*"), F.try_sum("_charge")).try_cast(MONEY)
+    return (charged.groupBy("seq").agg(F.first("total_amount").alias("stated_total"), total.alias("catalogue_total"))
+            .withColumn("difference", (F.col("stated_total") - F.col("catalogue_total")).try_cast(MONEY))
+            .where("difference is null or difference != 0"))
+
+
+def order_price_check(spark, root):
+    return mispriced_requests(read_table(spark, root, "order_requests"), read_table(spark, root, "products"))
+
+
 # Reference SQL for the channel checks. A body must be a JSON object whose
 # numeric fields (given as numbers or digit strings) read as their types and
 # whose items, when present, are an array of objects.
@@ -376,3 +398,13 @@ SELECT c.seq, NOT c.malformed AND coalesce(c.n_items, 0) > 0 AS accepted,
        placed.order_id, placed.customer_id, coalesce(placed.new_customer, false) AS new_customer
 FROM c LEFT JOIN placed ON placed.seq = c.seq
 """
+
+ORDER_PRICE_CHECK_SQL = VALIDATE_ORDER_REQUESTS_SQL.split("\nSELECT seq, reason IS NULL AS valid")[0] + """,
+i AS (SELECT seq, b, unnest(CAST(json_extract(b, '$.items[*]') AS JSON[])) AS x FROM c WHERE NOT malformed AND n_items > 0),
+t AS (SELECT seq, CAST(any_value(b ->> '$.total_amount') AS DECIMAL(18,2)) AS stated_total,
+             CASE WHEN bool_and(p.price IS NOT NULL AND x ->> '$.quantity' IS NOT NULL)
+                  THEN CAST(sum(CAST(x ->> '$.quantity' AS BIGINT) * p.price) AS DECIMAL(18,2)) END AS catalogue_total
+      FROM i LEFT JOIN products p ON p.id = CAST(x ->> '$.product_id' AS BIGINT) GROUP BY seq)
+SELECT *, CAST(stated_total - catalogue_total AS DECIMAL(18,2)) AS difference FROM t
+WHERE stated_total - catalogue_total IS DISTINCT FROM 0
+"""

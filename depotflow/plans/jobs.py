@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotflow.operators import allocation, delivery, merging, orders, payments, quality, reports, stock, users
+from depotflow.operators import allocation, delivery, merging, orders, payments, planning, quality, reports, stock, users
 from depotflow.sources.tables import load_raw_tables as _load_raw_tables
 from depotflow.sources.tables import read_table
 
@@ -427,3 +427,19 @@ def merge_duplicates(spark, root):
 
 def bought_together(spark, root, k: int = 5):
     return orders.bought_together(*_t(spark, root, "order_items", "products"), k)
+
+
+def dispatch_plan(spark, root, start: str = "2027-01-01", stops: int = 8):
+    return planning.dispatch_plan(*_t(spark, root, "shop_orders", "app_users", "deliveries"), start, stops)
+
+
+def demand_forecast(spark, root):
+    return planning.demand_forecast(*_t(spark, root, "shop_orders", "order_items", "products"))
+
+
+def customer_retention(spark, root):
+    return reports.customer_retention(*_t(spark, root, "shop_orders"))
+
+
+def stock_ledger(spark, root):
+    return stock.stock_ledger(*_t(spark, root, "inventory", "transfers", "stock_events"))

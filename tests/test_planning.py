@@ -2,13 +2,14 @@
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from depotflow.functions.requests import sum_before
-from depotflow.operators import allocation
+from depotflow.operators import allocation, planning
 from depotflow.operators.quality import find_orphans
-from depotflow.operators.stock import key_rows
+from depotflow.operators.stock import key_rows, stock_after_events, stock_event_outcomes
 from depotflow.plans import jobs, messages, migration, publish
 from depotflow.plans.intake import place_orders
 from depotflow.sources.tables import read_table
@@ -96,3 +97,60 @@ def test_placed_orders_are_confirmed_with_their_items(spark, sf001):
     for r in got:
         lines = [f"- {i.name or 'Product'} (Qty: {'' if i.quantity is None else i.quantity}) - Rs. {'' if i.price is None else i.price}" for i in given[r.seq]]
         assert r.items_text == "\n".join(lines) and r.items_text in r.body and "null" not in r.body.split("TOTAL")[1]
+
+
+def test_ledger_leads_from_opening_to_final_stock(spark, sf001):
+    inventory, transfers, events = (read_table(spark, sf001, t) for t in ("inventory", "transfers", "stock_events"))
+    entries = jobs.stock_ledger(spark, sf001).orderBy("seq").collect()
+    held = {(r.product_id, r.rdc_location): r.quantity for r in key_rows(inventory).collect()}
+    moved, kinds = defaultdict(int), set()
+    for r in entries:
+        key = r.product_id, r.rdc_location
+        assert held.get(key) == r.before != r.after
+        held[key] = r.after
+        kinds.add(r.kind)
+        if r.kind == "decision":
+            moved[r.seq] += (r.after or 0) - (r.before or 0)
+    final = stock_after_events(inventory, transfers, events).collect()
+    assert {(r.product_id, r.rdc_location): r.quantity for r in final} == held
+    assert kinds == {"set", "upsert", "decision"}
+    both = {s for s in moved if sum(r.seq == s for r in entries) == 2}
+    assert both and not any(moved[s] for s in both)
+    approved = stock_event_outcomes(inventory, transfers, events).where("outcome = 'approved'")
+    assert set(moved) <= {r.seq for r in approved.collect()}
+
+
+def test_places_under_way_are_left_out_of_the_plan(spark):
+    time = F.timestamp_seconds(F.col("id"))  # orders made up for the test: 1-9 are under way, 10-60 wait
+    orders = spark.range(1, 61).select("id", F.lit(1).alias("customer_id"), F.lit("-").alias("delivery_address"), time.alias("created_at"),
+                                       F.when(F.col("id") < 10, "In Transit").otherwise("Pending").alias("status"))
+    users = spark.createDataFrame([(1, "Customer", "c"), (7, "Driver", "d"), (8, "Driver", "e"), (9, "Driver ", "f")], "id long, role string, username string")
+    given = [(i, 7, "Morning") for i in range(1, 10)] + [(1, 7, "Morning"), (2, 8, "Evening"), (30, 8, "Morning"), (3, 9, "Morning")]
+    deliveries = spark.createDataFrame(given, "order_id long, driver_id long, time_slot string").withColumn("delivery_date", F.lit("2030-01-01").cast("date"))
+    got = planning.dispatch_plan(orders, users, deliveries, "2030-01-01").orderBy("order_id").collect()
+    free = [(day, slot, stop, driver) for day in (1, 2) for slot in ("Morning", "Afternoon", "Evening") for stop in range(1, 9) for driver in (7, 8)
+            if not (day == 1 and (slot, driver) == ("Morning", 7)) and (day, slot, stop, driver) != (1, "Evening", 1, 8)]
+    assert [(r.delivery_date.day, r.time_slot, r.stop, r.driver_id) for r in got] == free[:51]
+    assert planning.dispatch_plan(orders, users.where("role = 'Customer'"), deliveries, "2030-01-01").isEmpty()
+    assert planning.dispatch_plan(orders.where("id < 10"), users, deliveries, "2030-01-01").isEmpty()
+
+
+def test_forecasts_are_about_as_good_as_the_mean_of_eight_weeks(spark, sf01):
+    orders, items, products = (read_table(spark, sf01, t) for t in ("shop_orders", "order_items", "products"))
+    got = jobs.demand_forecast(spark, sf01).collect()
+    weeks = sorted({r.week for r in got})
+    assert len(weeks) == 8 and all((b - a).days == 7 for a, b in zip(weeks, weeks[1:])) and len({(r.product_id, r.week) for r in got}) == len(got)
+    assert all(r.forecast >= 0 and (r.actual is None) == (r.week >= weeks[4]) for r in got)
+    sold = defaultdict(int)
+    lines = items.where("quantity > 0").join(products.select(F.col("id").alias("product_id")), "product_id").join(
+        orders.select(F.col("id").alias("order_id"), "created_at"), "order_id")
+    for r in lines.select("product_id", "quantity", F.trunc("created_at", "week").alias("week")).collect():
+        sold[r.product_id, r.week] += r.quantity
+    assert {r.product_id for r in got if r.week == weeks[0]} == {p for p, week in sold if week < weeks[0]}
+    assert {r.product_id for r in got if r.week == weeks[4]} == {p for p, week in sold if week < weeks[4]}
+    ours = plain = 0
+    for r in (r for r in got if r.actual is not None):
+        assert r.actual == sold[r.product_id, r.week]
+        mean = sum(sold[r.product_id, weeks[0] - timedelta(weeks=i)] for i in range(1, 9)) / 8
+        ours, plain = ours + (r.forecast - r.actual) ** 2, plain + (mean - r.actual) ** 2
+    assert ours <= 1.05 * plain
