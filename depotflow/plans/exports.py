@@ -43,13 +43,13 @@ def inventory_rows(inventory: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_first("Location"), F.asc_nulls_first("Product"), "inventory_id"))
 
 
-def export_sales_csv(orders: DataFrame, users: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+def export_sales_csv(orders: DataFrame, users: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     rows = sales_rows(orders, users)
     write_csv(rows, path, single_file)
     return rows
 
 
-def export_inventory_csv(inventory: DataFrame, products: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+def export_inventory_csv(inventory: DataFrame, products: DataFrame, path: str, single_file: bool = False) -> DataFrame:
     rows = inventory_rows(inventory, products)
     write_csv(rows.drop("inventory_id"), path, single_file)
     return rows

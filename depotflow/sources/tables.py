@@ -1,13 +1,17 @@
 """Strict readers for the raw tables.
 
 Every table is read with its declared schema, never with inferred types. The
-file's own schema (from Parquet footers) is compared with the declaration
-first, so a file whose columns or types differ fails the job instead of being
-read as nulls or with guessed types.
+stored schema (from a Parquet footer) is compared with the declaration
+first, so a table whose columns or types differ fails the job instead of being
+read as nulls or with guessed types. ``load_raw_tables``, which takes in tables
+from elsewhere, compares the footer of every file.
 """
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,16 +69,31 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def check_files(table: DataFrame, name: str, at_once: int = 32) -> None:
+    """Compare each file of ``table`` with the declaration of ``name``; only footers are read, ``at_once`` at a time."""
+    spark, files = table.sparkSession, table.inputFiles()
+
+    def check(file: str) -> None:
+        check_schema(spark.read.parquet(unquote(file)).schema, TABLES[name], f"{name} ({file})")
+
+    if len(files) > 1:  # the only file of a table was checked when it was read
+        with ThreadPool(at_once) as pool:
+            pool.map(check, files)
+
+
 RAW_TABLES = tuple(TABLES)
 
 
 def load_raw_tables(spark: SparkSession, root: str, names=RAW_TABLES) -> tuple[DataFrame, dict]:
     """Read every raw table strictly; return row counts per table and the typed frames.
+    A file whose columns or types differ from the declaration fails the job.
 
     The counts come from one job: each table contributes a one-row partial count
     and the rows are unioned, so nothing but counts reaches the driver.
     """
     frames = {n: read_table(spark, root, n) for n in names}
+    for n, df in frames.items():
+        check_files(df, n)
     counts = None
     for n, df in frames.items():
         one = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")

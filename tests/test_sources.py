@@ -19,6 +19,16 @@ def test_mismatched_table_fails(spark, sf001, scratch):
         read_table(spark, root, "products")
 
 
+def test_one_mismatched_file_of_a_table_fails(spark, sf001, scratch):
+    products = read_table(spark, sf001, "products")
+    products.write.parquet(f"{scratch}/a part/products.parquet")
+    products.write.mode("append").parquet(f"{scratch}/a part/products.parquet")
+    assert load_raw_tables(spark, f"{scratch}/a part", ["products"])[0].first().rows == 2 * products.count()
+    products.drop("price").write.mode("append").parquet(f"{scratch}/a part/products.parquet")
+    with pytest.raises(SchemaMismatch):
+        load_raw_tables(spark, f"{scratch}/a part", ["products"])
+
+
 def test_raw_table_counts(spark, sf001):
     import duckdb
     counts, _ = load_raw_tables(spark, sf001)
