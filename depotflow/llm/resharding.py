@@ -83,21 +83,25 @@ def reshard(docs: DataFrame, old_shard: str, n_shards: int) -> tuple[DataFrame,
 
     room = [total // n_shards + (i < total % n_shards) for i in range(n_shards)]
     limit = int(total / n_shards * LARGE)
-    placed = {}
-    large = rows.where(F.col("size") > limit).groupBy("_row", "_home").agg(F.sum("size").alias("n")).collect()
-    for r in sorted(large, key=lambda r: (-r.n, r._row)):
-        stays = r._home < n_shards and room[r._home] >= r.n
-        placed[r._row] = r._home if stays else max(range(n_shards), key=room.__getitem__)
-        room[placed[r._row]] -= r.n
+    placed = []
+    large = rows.where(F.col("size") > limit).groupBy("_row", "_home", "size").agg(F.count("*").alias("copies")).collect()
+    for r in sorted(large, key=lambda r: (-r.size, r._row, r._home)):
+        for copy in range(r.copies):  # equal rows may go to different shards
+            stays = r._home < n_shards and room[r._home] >= r.size
+            shard = r._home if stays else max(range(n_shards), key=room.__getitem__)
+            placed.append((r._row, r._home, copy + 1, shard))
+            room[shard] -= r.size
     if placed:
-        table = spark.createDataFrame(list(placed.items()), "_row long, _placed int")
-        rows = rows.join(F.broadcast(table), "_row", "left")
+        table = spark.createDataFrame(placed, "_row long, _home int, _copy int, _placed int")
+        copy = F.row_number().over(Window.partitionBy("_home", "_block", "doc_id", "_row").orderBy("size"))
+        rows = (rows.withColumn("_copy", F.when(F.col("size") > limit, copy))
+                .join(F.broadcast(table), ["_row", "_home", "_copy"], "left"))
     else:
         rows = rows.withColumn("_placed", F.lit(None).cast("int"))
 
     # Where each block of small documents starts among those of its source.
     starts, supply = [], [0] * (n_shards + 1)
-    for r in (rows.where("_placed is null").groupBy("_home", "_block").agg(F.sum("size").alias("n"))
+    for r in (rows.where(F.col("size") <= limit).groupBy("_home", "_block").agg(F.sum("size").alias("n"))
               .orderBy("_home", "_block").collect()):
         starts.append((r._home, r._block, supply[r._home]))
         supply[r._home] += r.n

@@ -100,7 +100,8 @@ def nearest(vectors: DataFrame, is_query, k: int, factor: float = 1.0) -> DataFr
 
     Returns query_id, rank (from 1), vec_id, score. Ties go to the smaller vec_id. Rows with
     an unusable vector or no vec_id take no part, nor do vectors of another length than
-    the query's. Rows that share a vec_id are the same item: none is the other's neighbour.
+    the query's. Rows that share a vec_id are the same item: none is the other's neighbour, and
+    they are one query, with the least of their vectors.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -109,7 +110,8 @@ def nearest(vectors: DataFrame, is_query, k: int, factor: float = 1.0) -> DataFr
     total, longest = stored.agg(F.count("*"), F.max(length)).first()
     n_shards = max(1, -(-total // SHARD_ROWS))
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int")
-    queries = (stored.where(is_query).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
+    queries = (stored.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+               .withColumn("size", F.size("embedding")).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
                .withColumn("is_query", F.lit(1)))
     rows = stored.withColumn("shard", shard).withColumn("is_query", F.lit(0)).unionByName(queries)
 

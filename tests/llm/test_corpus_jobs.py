@@ -192,6 +192,23 @@ def test_shards_are_even_and_whole(spark, docs, empty, scratch):
     assert resharding.reshard(empty.withColumn("old", F.lit("a")), "old", 3)[0].count() == 0
 
 
+def test_equal_large_rows_are_spread_over_the_shards(spark):
+    small = [(i, prose(i, 10), "ab"[i % 2]) for i in range(2_000)]
+    large = [(-1, "x" * 20_000, "a")] * 13 + [(-1, "x" * 20_000, "b")] * 7 + [(-2, "y" * 30_000, "b")] * 4
+    table = spark.createDataFrame(small + large, "doc_id long, text string, old string")
+    got = resharding.reshard(table, "old", 4)[0].collect()
+    assert sorted((r.doc_id, r.text, r.old) for r in got) == sorted(small + large)
+    sizes, slots = [sum(r["size"] for r in got if r.shard == s) for s in range(4)], [sorted(r.slot for r in got if r.shard == s) for s in range(4)]
+    assert max(sizes) - min(sizes) < 1_000 and all(found == list(range(len(found))) for found in slots)
+
+
+def test_a_repeated_query_row_is_answered_once(spark):
+    vectors = np.random.default_rng(3).normal(size=(60, 4)).round(2).tolist()
+    table = spark.createDataFrame([*enumerate(vectors), (0, vectors[0]), (20, vectors[1])], "vec_id long, embedding array<double>")
+    got = vantage_trees.nearest(table, F.col("vec_id") % 20 == 0, 10).where("query_id = 0").orderBy("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 11)) and len({r.vec_id for r in got}) >= 9
+
+
 def test_cheapest_flow_moves_only_the_surplus():
     flow = resharding.cheapest_flow([90, 10, 20], [40, 40, 40], [[int(i != j) for j in range(3)] for i in range(3)])
     assert [sum(f) for f in flow] == [90, 10, 20] and [sum(f) for f in zip(*flow)] == [40, 40, 40]
