@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotflow.session import ship_package
+from depotflow.session import ship_package, work_dir
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
                    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
@@ -311,7 +311,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     ship_package(pages.sparkSession)
     rows = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    joined = rows.join(frame_nodes(pages), "host", "left").select("page_id", "url", "html", "paths", "blocks")
+    # Stored first, so that its size is known: Spark then broadcasts a small table instead of shuffling whole pages.
+    path = work_dir(pages.sparkSession, "site-frames") + "/frames"
+    frames = frame_nodes(pages)
+    frames.write.parquet(path)
+    frames = pages.sparkSession.read.schema(frames.schema).parquet(path)
+    joined = rows.join(frames, "host", "left").select("page_id", "url", "html", "paths", "blocks")
 
     def extracted(batches):
         for batch in batches:
