@@ -116,19 +116,26 @@ def validate_requests(parsed: DataFrame) -> DataFrame:
                          F.when(ok, address).alias("delivery_address"))
 
 
-def resolve_customers(accepted: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach ``customer_id``, ``new_customer`` and, for new customers, the email and
-    name to create. Existing matches use the lowest id sharing the identifier."""
+def resolve_customers(accepted: DataFrame, users: DataFrame, created: DataFrame | None = None) -> DataFrame:
+    """Attach ``_branch``, how each request finds its customer, with the account that its email matches (``_match``, the
+    lowest id sharing the identifier) and, given ``created`` (``_email``, ``_new_uid``), the one made for a new email.
+
+    Only requests whose customer depends on their email are joined by it. Many others have none and would all
+    meet in one task.
+    """
     given = F.when(F.col("customer_id").isNotNull() & (F.col("customer_id") != 0), F.col("customer_id"))
-    email = blank_to_null("customer_email")
-    staged = accepted.withColumn("_given", given).withColumn("_email", email)
-    lookup = identifiers(users).groupBy("identifier").agg(F.min("id").alias("_match"))
-    staged = staged.join(lookup, staged["_email"] == lookup["identifier"], "left").drop("identifier")
+    staged = accepted.withColumn("_given", given).withColumn("_email", blank_to_null("customer_email"))
+    lookup, ids = identifiers(users).select(F.col("identifier").alias("_email"), F.col("id").alias("_match")), ["_match"]
+    if created is not None:
+        lookup, ids = lookup.unionByName(created, allowMissingColumns=True), ["_match", "_new_uid"]
+    lookup = lookup.groupBy("_email").agg(*[F.min(c).alias(c) for c in ids])
+    by_email = F.col("_given").isNull() & F.col("_email").isNotNull()
     branch = (F.when(F.col("_given").isNotNull(), F.lit("given"))
-              .when(F.col("_email").isNotNull() & F.col("_match").isNotNull(), F.lit("match"))
+              .when(F.col("_match").isNotNull(), F.lit("match"))
               .when(F.col("_email").isNotNull(), F.lit("new"))
               .otherwise(F.lit("counter")))
-    return staged.withColumn("_branch", branch)
+    return (staged.where(by_email).join(lookup, "_email", "left")
+            .unionByName(staged.where(~by_email), allowMissingColumns=True).withColumn("_branch", branch))
 
 
 def delivery_codes(new_orders: DataFrame, existing: DataFrame, digits: int = 10, draws: int = 8,
@@ -220,7 +227,6 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     parsed = parsed.checkpoint()
     quarantine = parsed.filter("malformed").select("seq", "ts", "body")
     accepted = parsed.filter(F.col("reason").isNull())
-    resolved = resolve_customers(accepted, users)
 
     def last(table, key, referring=None) -> F.Column:
         """The last issued id: given by the caller, else the highest that any table holds (one scalar)."""
@@ -228,7 +234,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
         return F.lit(value).cast("bigint")
 
     # New customers: one per new email, created in order of its first request.
-    new_rows = resolved.filter(F.col("_branch") == "new")
+    new_rows = resolve_customers(accepted, users).filter(F.col("_branch") == "new")
     if created is not None:
         known = created.select(F.col("email").alias("_email"), F.col("id").alias("_new_uid"))
         new_rows = new_rows.join(known, "_email", "left_anti")
@@ -240,7 +246,7 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
     all_new = new_users.select("_email", "_new_uid")
     if created is not None:
         all_new = all_new.unionByName(known)
-    resolved = resolved.join(all_new, "_email", "left")
+    resolved = resolve_customers(accepted, users, all_new)
     cust = (F.when(F.col("_branch") == "given", F.col("_given"))
             .when(F.col("_branch") == "match", F.col("_match"))
             .when(F.col("_branch") == "new", F.col("_new_uid"))

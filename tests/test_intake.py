@@ -160,3 +160,23 @@ def test_channel_checks_refuse_and_fill_defaults(spark):
     order = result.orders.collect()[0]
     assert (order.payment_method, order.payment_status, order.delivery_address) == ("Cash", "Pending",
                                                                                     "Counter Pickup")
+
+
+def test_requests_without_email_do_not_meet_in_one_task(spark):
+    requests = spark.range(0, 400, 1, 4).select(
+        F.col("id").alias("seq"), F.when(F.col("id") % 4 == 0, F.lit(2)).cast("long").alias("customer_id"),
+        F.when(F.col("id") % 4 == 1, F.concat(F.lit("someone"), F.col("id"), F.lit("@example.test")))
+        .when(F.col("id") % 4 == 2, F.lit("")).alias("customer_email"))
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        found = intake.resolve_customers(requests, _users(spark)).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted(r.seq for r in found) == list(range(400))
+    assert {(r.seq % 4, r._branch) for r in found} == {(0, "given"), (1, "new"), (2, "counter"), (3, "counter")}
+    counters = [r.part for r in found if r._branch == "counter"]
+    assert max(map(counters.count, set(counters))) <= 100
