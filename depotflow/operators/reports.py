@@ -150,17 +150,29 @@ def product_sales(orders: DataFrame, items: DataFrame, products: DataFrame) -> D
     """
     dated = orders.select(F.col("id").alias("order_id"), F.trunc("created_at", "month").alias("month"))
     known = products.select(F.col("id").alias("product_id"), name_key("category").alias("category"))
-    lines = items.select("order_id", "product_id", "quantity", "price").join(dated, "order_id").join(known, "product_id")
-    lines = lines.withColumn("revenue", F.col("price") * F.col("quantity").cast("decimal(19,0)"))
-    # An order counts once at each level, so sums are first taken for each order.
+    lines = items.select("order_id", "product_id", "quantity", "price").join(known, "product_id")
+    # With a given count Spark does not merge parts that look small only because lines compress well.
+    parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(parts, "order_id").join(dated, "order_id")
+    # An order counts once at each level: with its first line there. So no task has to hold every order of a level.
+    order = Window.partitionBy("order_id", "month").orderBy("category", "product_id")
+    first = F.row_number().over(order) == 1
+    first_of_category = first | ~F.lag("category").over(order).eqNullSafe(F.col("category"))
+    first_of_product = first_of_category | (F.lag("product_id").over(order) != F.col("product_id"))
+    lines = lines.select("month", "category", "product_id", "quantity", (F.col("price") * F.col("quantity").cast("decimal(19,0)")).alias("revenue"),
+                         first.alias("_month"), first_of_category.alias("_category"), first_of_product.alias("_product"))
     levels = [["month", "category", "product_id"], ["month", "category"], ["month"]]
-    sums = (lines.groupingSets([[F.col(c) for c in [*level, "order_id"]] for level in levels], "month", "category", "product_id", "order_id")
-            .agg(F.grouping_id().alias("_level"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue")))
-    level = F.when(F.col("_level") == 0, "product").when(F.col("_level") == 0b10, "category").otherwise("month")
-    return (sums.groupBy(level.alias("level"), "month", "category", "product_id")
-            .agg(F.count("*").alias("orders"), F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
+    sums = (lines.groupingSets([[F.col(c) for c in level] for level in levels], "month", "category", "product_id")
+            .agg(F.grouping_id().alias("_level"), *[F.count_if(c).alias(c) for c in ("_month", "_category", "_product")],
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
                  F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("revenue")))
 
+    def by_level(product, category, month) -> F.Column:
+        return F.when(F.col("_level") == 0, product).when(F.col("_level") == 1, category).otherwise(month)
+
+    return sums.select(by_level(F.lit("product"), F.lit("category"), F.lit("month")).alias("level"), "month", "category", "product_id",
+                       by_level(F.col("_product"), F.col("_category"), F.col("_month")).alias("orders"), "units", "revenue")
+
 
 PRODUCT_SALES_SQL = """
 WITH l AS (SELECT CAST(date_trunc('month', o.created_at) AS DATE) AS month, i.product_id, i.order_id, i.quantity, i.price,

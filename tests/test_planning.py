@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from depotflow.functions.requests import sum_before
-from depotflow.operators import allocation, planning
+from depotflow.operators import allocation, planning, reports
 from depotflow.operators.quality import find_orphans
 from depotflow.operators.stock import key_rows, stock_after_events, stock_event_outcomes
 from depotflow.plans import jobs, messages, migration, publish
@@ -154,3 +154,17 @@ def test_forecasts_are_about_as_good_as_the_mean_of_eight_weeks(spark, sf01):
         mean = sum(sold[r.product_id, weeks[0] - timedelta(weeks=i)] for i in range(1, 9)) / 8
         ours, plain = ours + (r.forecast - r.actual) ** 2, plain + (mean - r.actual) ** 2
     assert ours <= 1.05 * plain
+
+
+def test_sales_count_an_order_once_at_each_level_without_a_row_for_each(spark):
+    orders = spark.sql("select id, timestamp'2026-02-03 04:05:06' as created_at from range(1, 4)")
+    products = spark.createDataFrame([(1, " Rice"), (2, "rice"), (3, None)], "id long, category string")
+    items = spark.createDataFrame([(1, 1, 2, 5), (1, 1, 1, 5), (1, 2, 1, 1), (1, 3, 4, None), (2, 2, None, 7), (2, 3, 1, 1), (9, 1, 1, 1), (3, 8, 1, 1)],
+                                  "order_id long, product_id long, quantity long, price int").withColumn("price", F.col("price").cast("decimal(18,2)"))
+    sales = reports.product_sales(orders, items, products)
+    assert {(r.level, r.category, r.product_id, r.orders, r.units, int(r.revenue)) for r in sales.collect()} == {
+        ("product", "rice", 1, 1, 3, 15), ("product", "rice", 2, 2, 1, 1), ("product", None, 3, 2, 5, 1),
+        ("category", "rice", None, 2, 4, 16), ("category", None, None, 2, 5, 1), ("month", None, None, 2, 9, 17)}
+    # Groups of single orders would fill a task's memory.
+    groups = [line for line in sales._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert groups and not any("order_id" in line for line in groups)
