@@ -34,6 +34,8 @@ class Limits:
     features: int = 60_000
     #: An unseen text of this many words has its full weight in the score.
     certain_words: int = 20
+    #: So many unseen words are remembered with their scores; then a worker starts afresh.
+    remembered: int = 100_000
 
 
 def ngrams(word: str) -> list[str]:
@@ -76,7 +78,7 @@ class Model:
 
     def _back_off(self, words: list[str]) -> None:
         """Score unseen words by the mean of their longest n-grams."""
-        if len(self._rows) > 400_000 + len(self._known):
+        if len(self._rows) > self.limits.remembered + len(self._known):
             self._forget()
         found = [self._longest_grams(w) for w in words]
         sizes = np.array([len(f) for f in found])
@@ -169,8 +171,8 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def identified(batches):
         for batch in batches:
-            for i in range(0, len(batch), 2000):
-                part = batch.slice(i, 2000)
+            for i in range(0, len(batch), 500):  # the words of so many texts are held at once
+                part = batch.slice(i, 500)
                 langs, scores = zip(*shared.value.predict(part.column(text_at).to_pylist()))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(langs, pa.string()), pa.array(scores, pa.float64())], schema.names)

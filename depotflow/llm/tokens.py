@@ -12,8 +12,8 @@ import re
 from array import array
 from functools import lru_cache
 
-#: Distinct runs a worker remembers before it starts afresh (about 200 MB).
-REMEMBERED = 700_000
+#: Distinct runs a worker remembers before it starts afresh (about 50 MB, which it keeps between tasks of any kind).
+REMEMBERED = 150_000
 
 
 def read_vocabulary(path: str) -> str:

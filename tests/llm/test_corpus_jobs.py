@@ -405,3 +405,17 @@ def test_pipeline_stages_keep_columns(spark, docs, empty):
             rows = stage(spark, rows, "")
             assert rows.columns == table.columns
         assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() >= rows.count()
+
+
+def test_encoder_remembers_a_bounded_amount():
+    import tracemalloc
+
+    from depotflow.llm.tokens import RunEncoder
+
+    encoder = RunEncoder(lambda unit: b"1234", lambda run: b"1234")
+    tracemalloc.start()
+    for i in range(0, 600_000, 10_000):
+        encoder([" ".join(f"x{k}y" for k in range(i, i + 10_000))])
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 50e6
