@@ -180,3 +180,11 @@ def test_requests_without_email_do_not_meet_in_one_task(spark):
     assert {(r.seq % 4, r._branch) for r in found} == {(0, "given"), (1, "new"), (2, "counter"), (3, "counter")}
     counters = [r.part for r in found if r._branch == "counter"]
     assert max(map(counters.count, set(counters))) <= 100
+
+
+def test_placed_orders_without_email_are_confirmed_to_the_counter_account(spark):
+    bodies = [{"customer_email": e, "items": [{"product_id": 1, "quantity": 1, "price": 5}]} for e in (None, "", "new@example.test", None)]
+    placed = intake.place_orders(_requests(spark, map(json.dumps, bodies)), _users(spark), _empty(spark, SHOP_ORDERS), _empty(spark, ORDER_ITEMS))
+    got = {(r.seq, r.order_id, r.recipient) for r in messages.placed_confirmations(placed, _users(spark)).collect()}
+    counter = "customer1@example.test"
+    assert got == {(1, 1, counter), (2, 2, counter), (3, 3, "new@example.test"), (4, 4, counter)}
