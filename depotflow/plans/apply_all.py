@@ -52,8 +52,6 @@ def apply_requests(spark: SparkSession, root: str, out_root: str) -> str:
     before = {name: read_table(spark, root, name) for name in STORED}
     asked = {name: read_table(spark, root, name) for name in REQUESTS}
     done = _applied(spark, root)
-    waiting = {name: distinct_requests(asked[name]).join(done.where(F.col("table") == name).select("seq"), "seq", "left_anti")
-               .select(*asked[name].columns) for name in REQUESTS}
     inventory, accounts, orders, items, deliveries, transfers = (before[name] for name in STORED[1:])
     folder = work_dir(spark, "apply-requests")
 
@@ -61,6 +59,9 @@ def apply_requests(spark: SparkSession, root: str, out_root: str) -> str:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
+    # Many steps read the requests, so what waits is worked out once.
+    waiting = {name: save(name, distinct_requests(asked[name]).join(done.where(F.col("table") == name).select("seq"), "seq", "left_anti")
+                          .select(*asked[name].columns)) for name in REQUESTS}
     in_bodies = asked["order_requests"].select(F.get_json_object("body", "$.customer_id").try_cast("bigint").alias("id"))
     last_user = last_named_id((accounts, "id"), (orders, "customer_id"), (deliveries, "driver_id"), (in_bodies, "id"),
                               (asked["user_requests"], "user_id"), (asked["order_events"], "driver_id"))
@@ -115,14 +116,16 @@ def compare_roots(spark: SparkSession, root: str, new_root: str) -> DataFrame:
         rows = [df.select("id", F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in df.columns]).alias("row"), F.lit(i).alias("side"))
                 for i, df in enumerate(sides)]
         old, new = (F.col("side") == i for i in (0, 1))
+        # The halves of the hashes are summed apart: neither sum can overflow.
+        halves = [F.shiftright("row", 32), F.col("row").bitwiseAND(F.lit(2**32 - 1))]
         by_id = rows[0].unionByName(rows[1]).groupBy("id").agg(
             F.count_if(old).alias("old"), F.count_if(new).alias("new"),
-            F.sum(F.when(old, F.col("row").cast("decimal(38,0)")).otherwise(-F.col("row").cast("decimal(38,0)"))).alias("difference"))
+            F.array(*[F.sum(F.when(old, half).otherwise(-half)) for half in halves]).alias("difference"))
         counts.append(by_id.agg(
             F.lit(name).alias("table"), F.coalesce(F.sum("old"), F.lit(0)).alias("rows_before"),
             F.coalesce(F.sum(F.greatest(F.col("new") - F.col("old"), F.lit(0))), F.lit(0)).alias("added"),
             F.coalesce(F.sum(F.greatest(F.col("old") - F.col("new"), F.lit(0))), F.lit(0)).alias("removed"),
-            F.coalesce(F.sum(F.when((F.col("old") > 0) & (F.col("new") > 0) & (F.col("difference") != 0), F.least("old", "new"))), F.lit(0)).alias("changed")))
+            F.coalesce(F.sum(F.when((F.col("old") > 0) & (F.col("new") > 0) & (F.col("difference") != F.array(F.lit(0), F.lit(0)).cast("array<long>")), F.least("old", "new"))), F.lit(0)).alias("changed")))
     return reduce(DataFrame.unionByName, counts)
 
 

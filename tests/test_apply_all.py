@@ -82,3 +82,10 @@ def test_requests_see_what_was_applied_before(spark, made_up, scratch):
                        ("stock_events", 1, "insufficient_stock"), ("stock_events", 5, "not_found")}
     assert spark.read.parquet(f"{now}/applied_requests.parquet").where(F.col("table") == "user_requests").count() == 6
     assert counts(compare_roots(spark, now, now))["app_users"] == (2, 0, 0, 0)
+
+
+def test_tables_are_compared_without_wide_numbers(spark, sf001):
+    compared = compare_roots(spark, sf001, sf001)
+    assert {(r.table, r.added, r.removed, r.changed) for r in compared.collect()} == {(t, 0, 0, 0) for t in STORED}
+    # Numbers of 38 digits for each row are slow and take most of an aggregation's memory.
+    assert "decimal(38" not in compared._jdf.queryExecution().optimizedPlan().toString()
