@@ -226,7 +226,8 @@ def place_orders(requests: DataFrame, users: DataFrame, orders: DataFrame, items
         parsed = parsed.withColumn("reason", _base_reason())
     parsed = parsed.checkpoint()
     quarantine = parsed.filter("malformed").select("seq", "ts", "body")
-    accepted = parsed.filter(F.col("reason").isNull())
+    # Placing an order takes the parsed fields; the raw text would double what each step moves.
+    accepted = parsed.filter(F.col("reason").isNull()).drop("body", "channel", "malformed", "reason")
 
     def last(table, key, referring=None) -> F.Column:
         """The last issued id: given by the caller, else the highest that any table holds (one scalar)."""

@@ -66,6 +66,22 @@ def test_assign_ids_continue_after_last(spark):
     assert sorted((r.seq, r.id) for r in got.collect()) == [(3, 101), (5, 102), (17, 103), (40, 104), (99, 105)]
 
 
+def test_assign_ids_leaves_rows_evenly_dealt(spark):
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    before = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        got = assign_ids(spark.range(1200).withColumnRenamed("id", "seq"), [F.col("seq").asc()], F.lit(0))
+        found = got.withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert all(r.id == r.seq + 1 for r in found) and len(found) == 1200
+    parts = [r.part for r in found]
+    assert max(map(parts.count, set(parts))) <= 200
+
+
 def test_cluster_settings_scale_with_input():
     from depotflow.session import cluster_settings
     small = cluster_settings(1 << 30, 8)
